@@ -171,7 +171,7 @@ def match_embedded_topics(spark: SparkSession, base_dir: str, percent: float = P
     """Each embedded text's in-band labels, best first."""
     scored, matrix = _embedded_scores(spark, base_dir)
     thr = band_stats(F.col("scores"), percent)["threshold"]
-    matches = select_band(scored_topics(F.col("scores"), matrix), thr, matrix.label_type)
+    matches = select_band(F.col("scores"), matrix, thr)
     return scored.select("text_id", F.posexplode(matches).alias("pos", "m")).select(
         F.col("text_id").alias("vec_id"), F.col("m.label").alias("label"), F.col("m.score").alias("score"),
         (F.col("pos") + 1).cast("int").alias("rank"),

@@ -54,11 +54,53 @@ class TopicMatrix:
     def size(self) -> int:
         return len(self.topic_ids)
 
+    def __post_init__(self) -> None:
+        self._columns: dict[str, Column] = {}
+
+    def _constant(self, name: str, sql: str) -> Column:
+        # Built once per taxonomy from one SQL expression (one call into the JVM).
+        if name not in self._columns:
+            self._columns[name] = F.expr(sql)
+        return self._columns[name]
+
+    def _label_sql(self, value) -> str:
+        return _sql_literal(value, self.label_type)
+
     def ids_column(self) -> Column:
-        return F.array(*[F.lit(i).cast("bigint") for i in self.topic_ids])
+        """Constant ``array<bigint>`` of the topic ids, in score order."""
+        body = ", ".join(f"{int(i)}L" for i in self.topic_ids)
+        return self._constant("ids", f"array({body})")
 
     def labels_column(self) -> Column:
-        return F.array(*[F.lit(v).cast(self.label_type) for v in self.labels])
+        """Constant array of the topic labels, in score order."""
+        body = ", ".join(self._label_sql(v) for v in self.labels)
+        return self._constant("labels", f"array({body})")
+
+    def label_groups_column(self) -> Column:
+        """Constant ``array<struct<label, ids, pos>>``: each distinct label with the
+        topic ids and 0-based score positions of its topics, by ascending topic id."""
+        groups: dict = {}
+        for pos, (tid, label) in enumerate(zip(self.topic_ids, self.labels)):
+            groups.setdefault(label, []).append((tid, pos))
+        items = []
+        for label, members in groups.items():
+            members.sort()
+            ids = ", ".join(f"{int(t)}L" for t, _ in members)
+            pos = ", ".join(str(p) for _, p in members)
+            items.append(
+                f"named_struct('label', {self._label_sql(label)}, 'ids', array({ids}), 'pos', array({pos}))"
+            )
+        return self._constant("groups", f"array({', '.join(items)})")
+
+
+def _sql_literal(value, data_type: T.DataType) -> str:
+    """A Spark SQL literal of ``value`` with type ``data_type``."""
+    if value is None:
+        return f"CAST(NULL AS {data_type.simpleString()})"
+    if isinstance(data_type, T.StringType):
+        escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
+        return f"'{escaped}'"
+    return f"CAST({int(value)} AS {data_type.simpleString()})"
 
 
 def topic_matrix(
@@ -100,7 +142,10 @@ def topic_matrix(
 
 
 def _cosine_rows(vectors: list, total: int, groups) -> np.ndarray:
-    """Scores of each vector against every topic; NaN where undefined."""
+    """Scores of each vector against every topic; NaN where undefined.
+
+    Arrow turns NaN into null on the way back to the JVM.
+    """
     n = len(vectors)
     out = np.full((n, total), np.nan)
     lengths = np.asarray([len(v) if v is not None else -1 for v in vectors])
@@ -119,10 +164,6 @@ def _cosine_rows(vectors: list, total: int, groups) -> np.ndarray:
     return out
 
 
-def _nan_to_null(scores: Column) -> Column:
-    return F.transform(scores, lambda x: F.when(F.isnan(x), F.lit(None)).otherwise(x))
-
-
 def vector_scores(matrix: TopicMatrix, vector: Column | str) -> Column:
     """``array<double>`` of cosine scores of a vector column against every topic.
 
@@ -138,7 +179,7 @@ def vector_scores(matrix: TopicMatrix, vector: Column | str) -> Column:
             yield pd.Series(list(_cosine_rows(list(vecs), total, groups)))
 
     c = F.col(vector) if isinstance(vector, str) else vector
-    return _nan_to_null(score(c))
+    return score(c)
 
 
 def text_scores(matrix: TopicMatrix, encoder: Encoder, text: Column | str) -> Column:
@@ -156,7 +197,7 @@ def text_scores(matrix: TopicMatrix, encoder: Encoder, text: Column | str) -> Co
             yield pd.Series(list(_cosine_rows(list(vecs), total, groups)))
 
     c = F.col(text) if isinstance(text, str) else text
-    return _nan_to_null(score(c))
+    return score(c)
 
 
 def variant_scores(matrix: TopicMatrix, encoder: Encoder, title: Column, content: Column) -> Column:
@@ -187,8 +228,7 @@ def variant_scores(matrix: TopicMatrix, encoder: Encoder, title: Column, content
                 tcs[i] = s[n + k + j]
             yield pd.DataFrame({"t": list(s[:n]), "c": cs, "tc": tcs})
 
-    out = score(title, content)
-    return F.struct(*[_nan_to_null(out[k]).alias(k) for k in ("t", "c", "tc")])
+    return score(title, content)
 
 
 # ---------------------------------------------------------------------------
@@ -219,73 +259,91 @@ def scored_topics(scores: Column, matrix: TopicMatrix) -> Column:
     labels = matrix.labels_column()
     return F.transform(
         scores,
-        lambda s, i: F.struct(
-            labels.getItem(i).alias("label"), s.alias("score"), ids.getItem(i).alias("topic_id")
-        ),
+        lambda s, i: F.struct(F.get(labels, i).alias("label"), s.alias("score"), F.get(ids, i).alias("topic_id")),
     )
 
 
-def select_band(scored: Column, threshold: Column, label_type: T.DataType = T.StringType()) -> Column:
-    """Ranked in-band labels of one text.
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` (a one-element higher-order call).
+
+    An expression referenced inside a lambda is re-evaluated for every element;
+    binding it first keeps per-text work linear in the number of topics.
+    """
+    return F.get(F.transform(F.array(value), body), 0)
+
+
+def label_best(scores: Column, matrix: TopicMatrix) -> Column:
+    """Each label's best score and the smallest topic id giving it.
+
+    ``array<struct<label, score, topic_id>>`` with one element per distinct
+    label of the taxonomy; score is null when none of its topics scored. The
+    label grouping is a constant of the taxonomy, so this is one pass over the
+    score array per text.
+    """
+    def best_of(g: Column) -> Column:
+        zero = F.struct(
+            g["label"].alias("label"), F.lit(None).cast("double").alias("score"),
+            F.lit(None).cast("bigint").alias("topic_id"),
+        )
+
+        def step(acc: Column, k: Column) -> Column:
+            s = F.get(scores, F.get(g["pos"], k))
+            better = s > F.coalesce(acc["score"], F.lit(float("-inf")))
+            pick = F.struct(g["label"].alias("label"), s.alias("score"), F.get(g["ids"], k).alias("topic_id"))
+            return F.when(better, pick).otherwise(acc)
+
+        return F.aggregate(F.sequence(F.lit(0), F.size(g["pos"]) - 1), zero, step)
+
+    return F.transform(matrix.label_groups_column(), best_of)
 
-    Keeps topics scoring strictly above ``threshold``, merges topics of one
-    label into its best score (smallest topic id among equal scores), and
-    orders labels by score descending, ties by topic id. Returns
+
+def rank_labels(best: Column, threshold: Column) -> Column:
+    """Labels whose best score is strictly above ``threshold``, ranked.
+
+    Order: score descending, ties by topic id. Returns
     ``array<struct<label, score, topic_id>>`` in rank order.
     """
-    in_band = F.filter(scored, lambda x: x["score"] > threshold)
-    # Sorted by label, then score descending, then topic id: the first element
-    # of each label run is that label's best topic.
-    by_label = F.array_sort(
-        F.transform(
-            in_band,
-            lambda x: F.struct(
-                x["label"].alias("label"), (-x["score"]).alias("neg"),
-                x["topic_id"].alias("topic_id"), x["score"].alias("score"),
-            ),
+
+    def ranked(thr: Column) -> Column:
+        in_band = F.filter(best, lambda x: x["score"] > thr)
+        keyed = F.array_sort(
+            F.transform(
+                in_band,
+                lambda x: F.struct(
+                    (-x["score"]).alias("neg"), x["topic_id"].alias("topic_id"),
+                    x["label"].alias("label"), x["score"].alias("score"),
+                ),
+            )
         )
-    )
-    run_type = T.ArrayType(
-        T.StructType([
-            T.StructField("label", label_type), T.StructField("neg", T.DoubleType()),
-            T.StructField("topic_id", T.LongType()), T.StructField("score", T.DoubleType()),
-        ])
-    )
-    best = F.aggregate(
-        by_label,
-        F.array().cast(run_type),
-        lambda acc, x: F.when(
-            (F.size(acc) > 0) & F.element_at(acc, -1)["label"].eqNullSafe(x["label"]), acc
-        ).otherwise(F.concat(acc, F.array(x))),
-    )
-    ranked = F.array_sort(
-        F.transform(
-            best,
+        return F.transform(
+            keyed,
             lambda x: F.struct(
-                x["neg"].alias("neg"), x["topic_id"].alias("topic_id"),
-                x["label"].alias("label"), x["score"].alias("score"),
+                x["label"].alias("label"), x["score"].alias("score"), x["topic_id"].alias("topic_id")
             ),
         )
-    )
-    return F.transform(
-        ranked,
-        lambda x: F.struct(
-            x["label"].alias("label"), x["score"].alias("score"), x["topic_id"].alias("topic_id")
-        ),
-    )
+
+    return let(threshold, ranked)
+
+
+def select_band(scores: Column, matrix: TopicMatrix, threshold: Column) -> Column:
+    """Ranked in-band labels of one text's score array.
+
+    A label is in band when some topic of it scores strictly above
+    ``threshold``; it keeps its best score (smallest topic id among equal
+    scores). Labels are ordered by score descending, ties by topic id.
+    """
+    return rank_labels(label_best(scores, matrix), threshold)
 
 
-def count_band_labels(scored: Column, threshold: Column) -> Column:
-    """Number of distinct labels with some topic strictly above ``threshold``."""
-    in_band = F.filter(scored, lambda x: x["score"] > threshold)
-    return F.size(F.array_distinct(F.transform(in_band, lambda x: x["label"])))
+def count_above(best: Column, threshold: Column) -> Column:
+    """Number of labels whose best score is strictly above ``threshold``."""
+    return let(threshold, lambda thr: F.size(F.filter(best, lambda x: x["score"] > thr)))
 
 
 def match_columns(scores: Column, matrix: TopicMatrix, percent: float) -> dict[str, Column]:
     """Band statistics and ranked matches of a score array column."""
     stats = band_stats(scores, percent)
-    matches = select_band(scored_topics(scores, matrix), stats["threshold"], matrix.label_type)
-    return {**stats, "matches": matches}
+    return {**stats, "matches": select_band(scores, matrix, stats["threshold"])}
 
 
 def explode_matches(df: DataFrame, keys: Sequence[str], matches: str = "matches") -> DataFrame:

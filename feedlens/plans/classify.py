@@ -21,8 +21,8 @@ from feedlens.operators.similarity import (
     DEFAULT_MAX_BROADCAST_BYTES,
     TopicMatrix,
     band_stats,
-    count_band_labels,
-    scored_topics,
+    label_best,
+    let,
     select_band,
     variant_scores,
     topic_matrix,
@@ -71,7 +71,7 @@ def score_variants(cleaned: DataFrame, matrix: TopicMatrix, encoder: Encoder) ->
 def _matches(matrix: TopicMatrix, p: str, percent: float) -> Column:
     scores = F.col(f"{p}_scores")
     stats = band_stats(scores, percent)
-    sel = select_band(scored_topics(scores, matrix), stats["threshold"], matrix.label_type)
+    sel = select_band(scores, matrix, stats["threshold"])
     return F.when(F.col(f"{p}_scored"), sel).otherwise(
         F.array().cast("array<struct<label:string,score:double,topic_id:bigint>>")
     )
@@ -145,26 +145,34 @@ def classify(
 def band_sweep(
     scored: DataFrame, matrix: TopicMatrix, percents: Sequence[int] = (0, 5, 10, 20, 50, 100)
 ) -> DataFrame:
-    """Per entry, scored variant and percent: the threshold and distinct labels kept."""
-    rows = []
-    for name, p in VARIANTS:
-        scores = F.col(f"{p}_scores")
-        lo, hi = F.array_min(scores), F.array_max(scores)
-        items = scored_topics(scores, matrix)
-        for pc in percents:
-            thr = hi - (hi - lo) * F.lit(pc) / F.lit(100)
-            rows.append(
-                F.when(
-                    F.col(f"{p}_scored"),
-                    F.struct(
-                        F.lit(name).alias("content_type"),
-                        F.lit(pc).cast("int").alias("percent"),
-                        F.coalesce(count_band_labels(items, thr), F.lit(0)).cast("int").alias("n_labels"),
-                        thr.alias("threshold"),
-                    ),
-                )
-            )
-    return (
-        scored.select("entry_id", F.filter(F.array(*rows), lambda x: x.isNotNull()).alias("r"))
-        .select("entry_id", F.inline("r"))
-    )
+    """Per entry, scored variant and percent: the threshold and distinct labels kept.
+
+    Each variant's per-label best scores and score range are computed once,
+    then counted against each percent's threshold.
+    """
+    pcts = F.array(*[F.lit(int(pc)) for pc in percents])
+
+    def sweep(name: str, scores: Column) -> Column:
+        def with_best(best: Column) -> Column:
+            def with_range(r: Column) -> Column:
+                def row(pc: Column) -> Column:
+                    thr = r["hi"] - (r["hi"] - r["lo"]) * pc / F.lit(100)
+                    n = F.size(F.filter(best, lambda x: x["score"] > thr))
+                    return F.struct(
+                        F.lit(name).alias("content_type"), pc.cast("int").alias("percent"),
+                        n.cast("int").alias("n_labels"), thr.alias("threshold"),
+                    )
+
+                return F.transform(pcts, row)
+
+            rng = F.struct(F.array_min(scores).alias("lo"), F.array_max(scores).alias("hi"))
+            return let(rng, with_range)
+
+        return let(label_best(scores, matrix), with_best)
+
+    per_variant = [
+        F.when(F.col(f"{p}_scored"), sweep(name, F.col(f"{p}_scores")))
+        .otherwise(F.array().cast("array<struct<content_type:string,percent:int,n_labels:int,threshold:double>>"))
+        for name, p in VARIANTS
+    ]
+    return scored.select("entry_id", F.inline(F.concat(*per_variant)))
