@@ -39,7 +39,8 @@ from feedlens.operators.vault import (
     unseen_models,
 )
 from feedlens.plans import classify as cls
-from feedlens.plans import reports, tagging
+from feedlens.plans import graph, learn, reports, tagging
+from feedlens.streaming import jobs as streams
 from feedlens.sources.schemas import VARIANT_COLUMNS
 from feedlens.sources.tables import read_entries, read_input, read_topics
 
@@ -574,3 +575,94 @@ def check_vault_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Violations of keys, references and required values in a fully built vault."""
     vault, _ = build_vault(spark, base_dir)
     return check_constraints(vault)
+
+
+# --- graph, learning and streams --------------------------------------------
+
+
+def topic_cooccurrence_components(spark: SparkSession, base_dir: str, min_entries: int = 3) -> DataFrame:
+    """Families of labels repeatedly selected together (connected components)."""
+    arrays = graph.label_arrays(_matched(spark, base_dir)[0])
+    arrays = _checkpointed(arrays)
+    return graph.connected_components(graph.graph_nodes(arrays), graph.co_selection_edges(arrays, min_entries))
+
+
+def topic_cooccurrence_rank(spark: SparkSession, base_dir: str, min_entries: int = 3) -> DataFrame:
+    """Hub labels of the co-selection graph, by weighted PageRank."""
+    arrays = _checkpointed(graph.label_arrays(_matched(spark, base_dir)[0]))
+    return graph.page_rank(graph.graph_nodes(arrays), graph.co_selection_edges(arrays, min_entries))
+
+
+def _checkpointed(df: DataFrame) -> DataFrame:
+    runtime.work_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def cluster_unmatched_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clusters of the entries whose title matches no label, as candidate new topics."""
+    matched, _ = _matched(spark, base_dir)
+    unmatched = reports.unmatched_titles(matched)
+    texts = matched.join(unmatched, "entry_id").select(
+        "entry_id", "reason", F.concat_ws(" ", "title_text", "content_text").alias("text")
+    )
+    return learn.cluster_vectors(_checkpointed(texts)).select(
+        "entry_id", "reason", "cluster", "cluster_size"
+    )
+
+
+def _labelled(spark: SparkSession, base_dir: str) -> DataFrame:
+    entries = clean_entries(read_entries(spark, base_dir, ("entry_id", "feed_id", "title", "content")))
+    return learn.labelled_entries(entries, read_input(spark, base_dir, "feed_sources"))
+
+
+def train_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Held-out predictions of a feed-category model trained on entry text; the model is saved."""
+    labelled = _checkpointed(_labelled(spark, base_dir))
+    _, held = learn.train_category_model(labelled, runtime.run_folder(spark, "category_model"))
+    return held
+
+
+def predict_entry_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted category of entries whose feed has none, from a freshly trained model."""
+    labelled = _checkpointed(_labelled(spark, base_dir))
+    model, _ = learn.train_category_model(labelled, runtime.run_folder(spark, "category_model"))
+    return learn.predict_uncategorised(model, labelled)
+
+
+def stream_dedupe_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the entry export, passing each entry version once."""
+    folder = runtime.run_folder(spark, "stream_dedupe")
+    return streams.stream_dedupe(spark, base_dir, f"{folder}/entries", f"{folder}/checkpoint")
+
+
+def stream_classify_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the entry export and classify each new entry version once."""
+    folder = runtime.run_folder(spark, "stream_classify")
+    return streams.stream_classify(
+        spark, base_dir, read_topics(spark, base_dir), f"{folder}/scored_staging", f"{folder}/checkpoint"
+    )
+
+
+def stream_topic_counts_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the entry export and count, per hour and label, entries whose title selects it."""
+    folder = runtime.run_folder(spark, "stream_hourly")
+    return streams.stream_hourly_counts(
+        spark, base_dir, read_topics(spark, base_dir), f"{folder}/keys", f"{folder}/checkpoint"
+    )
+
+
+def stream_tag_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream model replies and keep each entry's current generated topics."""
+    folder = runtime.run_folder(spark, "stream_tag")
+    return streams.stream_tag(spark, base_dir, f"{folder}/replies", f"{folder}/checkpoint")
+
+
+def stream_load_vault(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream both staging tables into a new vault."""
+    vault = _new_vault(spark)
+    return streams.stream_load(
+        spark, base_dir,
+        lambda batch: load_scored(spark, vault, batch),
+        lambda batch: load_general(spark, vault, batch),
+        f"{vault.root}/_loaded", f"{vault.root}/_stream_checkpoint",
+    )
