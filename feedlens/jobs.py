@@ -188,7 +188,7 @@ def _matched(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | None =
     entries = read_entries(spark, base_dir, _CLASSIFY_COLUMNS)
     if n is not None:
         entries = newest_entries(entries, n).drop("rank")
-    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir), encoder)
+    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir, check=False), encoder)
     scored = cls.score_variants(clean_entries(entries), matrix, encoder)
     return cls.with_matches(scored, matrix, PERCENT), matrix
 
@@ -234,7 +234,7 @@ def classify_entries_long(spark: SparkSession, base_dir: str) -> DataFrame:
 def band_percent_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels each entry text selects as the band widens from 0 to 100 percent."""
     entries = read_entries(spark, base_dir, ("entry_id", "title", "content"))
-    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir), HASHED)
+    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir, check=False), HASHED)
     scored = cls.score_variants(clean_entries(entries), matrix, HASHED)
     return cls.band_sweep(scored, matrix)
 

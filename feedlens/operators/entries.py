@@ -46,17 +46,20 @@ def text_variants(cleaned: DataFrame) -> DataFrame:
     return cleaned.select("entry_id", F.inline(F.array(*structs)))
 
 
-def newest_entries(entries: DataFrame, n: int) -> DataFrame:
+def newest_entries(entries: DataFrame, n: int, rows_per_partition: int = 1000) -> DataFrame:
     """The ``n`` newest entries with their 1-based ``rank`` (all when fewer exist).
 
     Order: ``created_at`` descending with nulls first (they count as newest),
     then ``entry_id`` descending. Spark plans the limit as a top-N per
     partition, so at most ``n`` rows per partition reach the final merge and
-    the ranking window sees only ``n`` rows.
+    the ranking window sees only ``n`` rows. The chosen rows are then
+    redistributed: this keeps later per-row work (cleaning, scoring) from being
+    moved below the limit by the optimizer, and spreads it over tasks.
     """
     order = [F.col("created_at").desc_nulls_first(), F.col("entry_id").desc()]
     top = entries.orderBy(*order).limit(n)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.repartition(max(1, -(-n // rows_per_partition)))
 
 
 def topic_labels(topics: DataFrame) -> DataFrame:

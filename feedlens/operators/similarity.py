@@ -110,20 +110,22 @@ def topic_matrix(
     label_col: str = "label",
     vector_col: str = "vector",
     max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    width: int | None = None,
+    count: int | None = None,
 ) -> TopicMatrix:
     """Collect and broadcast the topic vectors after checking their total size.
 
-    Raises ``TaxonomyTooLargeForBroadcast`` when ``count * width * 8`` exceeds
+    ``width`` (the vector length, when the encoder fixes it) and ``count``
+    spare the scans that would otherwise measure them. Raises
+    ``TaxonomyTooLargeForBroadcast`` when ``count * width * 8`` exceeds
     ``max_bytes``; callers then use the blocked plan.
     """
-    stats = topics.agg(
-        F.count(F.lit(1)).alias("n"), F.max(F.size(vector_col)).alias("w")
-    ).first()
-    width = max(int(stats["w"] or 0), 1)
-    if int(stats["n"]) * width * 8 > max_bytes:
-        raise TaxonomyTooLargeForBroadcast(
-            f"{stats['n']} topics of width {width} exceed {max_bytes} bytes"
-        )
+    if count is None:
+        count = topics.count()
+    if width is None:
+        width = topics.agg(F.max(F.size(vector_col))).first()[0] or 0
+    if count * max(int(width), 1) * 8 > max_bytes:
+        raise TaxonomyTooLargeForBroadcast(f"{count} topics of width {width} exceed {max_bytes} bytes")
     label_type = topics.schema[label_col].dataType
     rows = topics.select(id_col, label_col, vector_col).orderBy(id_col).collect()
     ids = [r[0] for r in rows]

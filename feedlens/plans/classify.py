@@ -28,7 +28,7 @@ from feedlens.operators.similarity import (
     topic_matrix,
 )
 from feedlens.sources.schemas import VARIANT_COLUMNS
-from feedlens.sources.tables import require_topics
+from feedlens.sources.tables import EmptyTaxonomyError
 
 HASHED = HashedBagOfWords()
 DEFAULT_PERCENT = 10
@@ -42,11 +42,16 @@ def taxonomy_matrix(
 ) -> TopicMatrix:
     """Embed every whole topic string and broadcast the labelled matrix.
 
-    Raises ``EmptyTaxonomyError`` on an empty taxonomy.
+    Raises ``EmptyTaxonomyError`` on an empty taxonomy and
+    ``TaxonomyTooLargeForBroadcast`` when the matrix exceeds ``max_bytes``.
     """
-    require_topics(topics)
+    count = topics.count()
+    if count == 0:
+        raise EmptyTaxonomyError("the taxonomy is empty: at least one topic is needed")
     labelled = topic_labels(topics).withColumn("vector", embedding("topic", encoder))
-    return topic_matrix(topics.sparkSession, labelled, "topic_id", "label", "vector", max_bytes)
+    return topic_matrix(
+        topics.sparkSession, labelled, "topic_id", "label", "vector", max_bytes, width=encoder.dim, count=count
+    )
 
 
 def score_variants(cleaned: DataFrame, matrix: TopicMatrix, encoder: Encoder) -> DataFrame:

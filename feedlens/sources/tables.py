@@ -108,13 +108,15 @@ def read_entries(
     return latest_versions(exports, columns)
 
 
-def read_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+def read_topics(spark: SparkSession, base_dir: str, check: bool = True) -> DataFrame:
     """The whole taxonomy, repeated and retired topics kept.
 
-    Raises ``EmptyTaxonomyError`` when it holds no row.
+    Raises ``EmptyTaxonomyError`` when it holds no row (unless ``check`` is off,
+    for callers that check it themselves).
     """
     topics = read_input(spark, base_dir, "taxonomy_topics", ["topic_id", "topic", "status"])
-    require_topics(topics)
+    if check:
+        require_topics(topics)
     return topics
 
 
