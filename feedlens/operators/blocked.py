@@ -1,0 +1,158 @@
+"""Scoring against a taxonomy too large to broadcast: a blocked, shuffled plan.
+
+Topics are split into blocks by a hash of their label (so all topics of one
+label share a block and label merges stay inside it), each block bounded in
+bytes. Texts are split into salt groups of bounded size. Both sides are
+replicated onto (block, salt) keys and co-grouped; each group is one bounded
+matrix product in numpy. Two passes give the exact band selection:
+
+1. per (text, block): count, least and greatest score; reduced per text to
+   the range and threshold;
+2. per (text, block): each label whose best score clears the text's
+   threshold, then ranked per text.
+
+Only in-band (text, label) rows are shuffled after scoring; the full score
+matrix is never materialised.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedlens.operators.similarity import band_threshold
+
+DEFAULT_BLOCK_BYTES = 64 * 1024 * 1024
+DEFAULT_TEXTS_PER_GROUP = 20_000
+
+
+def _scores(text_vecs: pd.Series, topic_vecs: pd.Series) -> np.ndarray:
+    """Cosine matrix (texts x topics); NaN where either vector is empty, zero or of another length."""
+    out = np.full((len(text_vecs), len(topic_vecs)), np.nan)
+    tl = np.asarray([len(v) if v is not None else -1 for v in text_vecs])
+    pl = np.asarray([len(v) if v is not None else -1 for v in topic_vecs])
+    for dim in set(tl[tl > 0]) & set(pl[pl > 0]):
+        ti, pi = np.nonzero(tl == dim)[0], np.nonzero(pl == dim)[0]
+        x = np.stack([np.asarray(text_vecs.iloc[i], dtype=np.float64) for i in ti])
+        y = np.stack([np.asarray(topic_vecs.iloc[i], dtype=np.float64) for i in pi])
+        denom = np.sqrt(np.einsum("ij,ij->i", x, x))[:, None] * np.sqrt(np.einsum("ij,ij->i", y, y))[None, :]
+        with np.errstate(divide="ignore", invalid="ignore"):
+            s = (x @ y.T) / denom
+        s[denom == 0] = np.nan
+        out[np.ix_(ti, pi)] = s
+    return out
+
+
+def blocked_match(
+    texts: DataFrame,
+    keys: Sequence[str],
+    vector_col: str,
+    topics: DataFrame,
+    percent: float = 10,
+    block_bytes: int = DEFAULT_BLOCK_BYTES,
+    texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
+    id_col: str = "topic_id",
+    label_col: str = "label",
+    topic_vector_col: str = "vector",
+) -> DataFrame:
+    """Band selection of every text against every topic without a broadcast.
+
+    Returns ``keys..., n_scored, min_score, max_score, threshold, matches``
+    with ``matches`` the ranked ``array<struct<label, score, topic_id>>``,
+    identical to the broadcast plan.
+    """
+    keys = list(keys)
+    label_type = topics.schema[label_col].dataType
+    stats = topics.agg(F.count(F.lit(1)).alias("n"), F.max(F.size(topic_vector_col)).alias("w")).first()
+    n_blocks = max(1, math.ceil(stats["n"] * max(stats["w"] or 1, 1) * 8 / block_bytes))
+    n_salts = max(1, math.ceil(texts.count() / texts_per_group))
+
+    key_struct = F.struct(*[F.col(k) for k in keys])
+    t = texts.select(key_struct.alias("k"), F.col(vector_col).alias("vec")).withColumn(
+        "salt", F.pmod(F.xxhash64("k"), F.lit(n_salts)).cast("int")
+    )
+    t_rep = t.select("k", "vec", "salt", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
+    p = topics.select(
+        F.col(id_col).cast("bigint").alias("topic_id"), F.col(label_col).alias("label"),
+        F.col(topic_vector_col).alias("vec"),
+    ).withColumn("block", F.pmod(F.xxhash64("label"), F.lit(n_blocks)).cast("int"))
+    p_rep = p.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))).alias("salt"))
+
+    key_type = t.schema["k"].dataType
+    range_schema = T.StructType([
+        T.StructField("k", key_type), T.StructField("n", T.LongType()),
+        T.StructField("lo", T.DoubleType()), T.StructField("hi", T.DoubleType()),
+    ])
+
+    def ranges(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty:
+            return pd.DataFrame(columns=["k", "n", "lo", "hi"])
+        s = _scores(left["vec"], right["vec"]) if not right.empty else np.full((len(left), 0), np.nan)
+        n = np.sum(~np.isnan(s), axis=1)
+        with np.errstate(all="ignore"):
+            lo = np.where(n > 0, np.nanmin(np.where(np.isnan(s), np.inf, s), axis=1, initial=np.inf), np.nan)
+            hi = np.where(n > 0, np.nanmax(np.where(np.isnan(s), -np.inf, s), axis=1, initial=-np.inf), np.nan)
+        return pd.DataFrame({"k": left["k"], "n": n.astype("int64"), "lo": lo, "hi": hi})
+
+    per_block = t_rep.groupBy("block", "salt").cogroup(p_rep.groupBy("block", "salt")).applyInPandas(
+        ranges, range_schema
+    )
+    band = per_block.groupBy("k").agg(
+        F.sum("n").alias("n_scored"), F.min("lo").alias("min_score"), F.max("hi").alias("max_score")
+    ).withColumn("threshold", band_threshold(F.col("min_score"), F.col("max_score"), percent))
+
+    hit_schema = T.StructType([
+        T.StructField("k", key_type), T.StructField("label", label_type),
+        T.StructField("score", T.DoubleType()), T.StructField("topic_id", T.LongType()),
+    ])
+
+    def hits(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame(columns=["k", "label", "score", "topic_id"])
+        order = np.argsort(right["topic_id"].to_numpy(), kind="stable")
+        right = right.iloc[order].reset_index(drop=True)
+        s = _scores(left["vec"], right["vec"])
+        thr = left["threshold"].to_numpy(dtype=np.float64)
+        rows = []
+        labels = right["label"].tolist()
+        ids = right["topic_id"].to_numpy()
+        with np.errstate(invalid="ignore"):
+            above = s > thr[:, None]
+        for i, j in zip(*np.nonzero(above)):
+            rows.append((i, labels[j], s[i, j], ids[j]))
+        if not rows:
+            return pd.DataFrame(columns=["k", "label", "score", "topic_id"])
+        df = pd.DataFrame(rows, columns=["i", "label", "score", "topic_id"])
+        # Best topic per (text, label): highest score, then smallest topic id.
+        df = df.sort_values(["i", "score", "topic_id"], ascending=[True, False, True], kind="stable")
+        df = df.drop_duplicates(["i", "label"], keep="first")
+        return pd.DataFrame({"k": left["k"].iloc[df["i"].to_numpy()].to_numpy(), "label": df["label"],
+                             "score": df["score"], "topic_id": df["topic_id"]})
+
+    t_thr = t_rep.join(band.select("k", "threshold"), "k").filter(F.col("threshold").isNotNull())
+    matched = t_thr.groupBy("block", "salt").cogroup(p_rep.groupBy("block", "salt")).applyInPandas(hits, hit_schema)
+    ranked = matched.groupBy("k").agg(
+        F.array_sort(F.collect_list(F.struct(
+            (-F.col("score")).alias("neg"), F.col("topic_id"), F.col("label"), F.col("score")
+        ))).alias("r")
+    ).select("k", F.transform("r", lambda x: F.struct(
+        x["label"].alias("label"), x["score"].alias("score"), x["topic_id"].alias("topic_id")
+    )).alias("matches"))
+
+    empty = F.array().cast(T.ArrayType(T.StructType([
+        T.StructField("label", label_type), T.StructField("score", T.DoubleType()),
+        T.StructField("topic_id", T.LongType()),
+    ])))
+    out = t.select("k").join(band, "k", "left").join(ranked, "k", "left")
+    return out.select(
+        *[F.col(f"k.{c}").alias(c) for c in keys],
+        F.coalesce(F.col("n_scored"), F.lit(0)).cast("int").alias("n_scored"),
+        "min_score", "max_score", "threshold",
+        F.coalesce(F.col("matches"), empty).alias("matches"),
+    )

@@ -16,9 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.encoders import Encoder, HashedBagOfWords, embedding
-from feedlens.operators.entries import topic_labels, variant_texts
+from feedlens.operators.blocked import DEFAULT_BLOCK_BYTES, DEFAULT_TEXTS_PER_GROUP, blocked_match
+from feedlens.operators.entries import text_variants, topic_labels, variant_texts
 from feedlens.operators.similarity import (
     DEFAULT_MAX_BROADCAST_BYTES,
+    TaxonomyTooLargeForBroadcast,
     TopicMatrix,
     band_stats,
     label_best,
@@ -136,17 +138,61 @@ def classify(
     percent: float = DEFAULT_PERCENT,
     run_date: dt.date | None = None,
     max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
+    block_bytes: int = DEFAULT_BLOCK_BYTES,
+    texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
 ) -> DataFrame:
     """Classify cleaned entries against the whole taxonomy: one wide staging row per entry.
 
     Unscored variants (cleaned content '') get empty arrays. ``model_name`` is
     the encoder's name and ``created_at`` the run date (today by default).
+    The taxonomy is broadcast when its matrix fits ``max_broadcast_bytes``;
+    otherwise the blocked plan scores texts against shuffled topic blocks.
     """
-    matrix = taxonomy_matrix(topics, encoder, max_broadcast_bytes)
+    try:
+        matrix = taxonomy_matrix(topics, encoder, max_broadcast_bytes)
+    except TaxonomyTooLargeForBroadcast:
+        return classify_blocked(cleaned, topics, encoder, percent, run_date, block_bytes, texts_per_group)
     matched = with_matches(score_variants(cleaned, matrix, encoder), matrix, percent)
     return wide_results(matched, encoder.name, run_date)
 
 
+def classify_blocked(
+    cleaned: DataFrame,
+    topics: DataFrame,
+    encoder: Encoder = HASHED,
+    percent: float = DEFAULT_PERCENT,
+    run_date: dt.date | None = None,
+    block_bytes: int = DEFAULT_BLOCK_BYTES,
+    texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
+) -> DataFrame:
+    """The classifier for taxonomies too large to broadcast (same result as ``classify``).
+
+    Scored variants are embedded as rows, matched with ``blocked_match`` and
+    folded back to one row per entry.
+    """
+    variants = text_variants(cleaned).filter("scored").select(
+        "entry_id", "content_type", embedding("embedded_text", encoder).alias("vector")
+    )
+    labelled = topic_labels(topics).withColumn("vector", embedding("topic", encoder))
+    matched = blocked_match(
+        variants, ["entry_id", "content_type"], "vector", labelled, percent, block_bytes, texts_per_group
+    )
+    folded = matched.groupBy("entry_id").agg(*[
+        F.first(F.when(F.col("content_type") == name, F.col("matches")), ignorenulls=True).alias(f"{p}_matches")
+        for name, p in VARIANTS
+    ])
+    texts = variant_texts()
+    base = cleaned.select(
+        "entry_id", *[texts[name][1].alias(f"{p}_stored") for name, p in VARIANTS]
+    )
+    empty = F.array().cast("array<struct<label:string,score:double,topic_id:bigint>>")
+    joined = base.join(folded, "entry_id", "left").select(
+        "entry_id", *[f"{p}_stored" for _, p in VARIANTS],
+        *[F.coalesce(F.col(f"{p}_matches"), empty).alias(f"{p}_matches") for _, p in VARIANTS],
+    )
+    return wide_results(joined, encoder.name, run_date)
+
+
 def band_sweep(
     scored: DataFrame, matrix: TopicMatrix, percents: Sequence[int] = (0, 5, 10, 20, 50, 100)
 ) -> DataFrame:

@@ -1,0 +1,45 @@
+"""The blocked plan (no broadcast) against the broadcast plan."""
+
+from __future__ import annotations
+
+import datetime as dt
+
+import pytest
+from pyspark.sql import functions as F
+
+from feedlens.operators.blocked import blocked_match
+from feedlens.operators.entries import clean_entries
+from feedlens.operators.similarity import band_stats, select_band, topic_matrix, vector_scores
+from feedlens.plans.classify import classify
+from feedlens.sources.tables import read_entries, read_input, read_topics
+
+DAY = dt.date(2026, 9, 1)
+
+
+def test_classifier_plans_agree(spark, sf0001):
+    entries = clean_entries(read_entries(spark, sf0001, ("entry_id", "title", "content")))
+    topics = read_topics(spark, sf0001)
+    broadcast = {r["entry_id"]: r.asDict() for r in classify(entries, topics, run_date=DAY).collect()}
+    blocked = classify(entries, topics, run_date=DAY, max_broadcast_bytes=1, block_bytes=20_000, texts_per_group=40)
+    got = {r["entry_id"]: r.asDict() for r in blocked.collect()}
+    assert got.keys() == broadcast.keys()
+    for eid, row in broadcast.items():
+        for col, value in row.items():
+            if col.startswith("prediction_score"):
+                assert got[eid][col] == pytest.approx(value, rel=1e-12), (eid, col)
+            else:
+                assert got[eid][col] == value, (eid, col)
+
+
+def test_blocked_match_on_vectors(spark, sf0001):
+    emb = read_input(spark, sf0001, "embeddings")
+    topics = emb.filter(F.col("vec_id") < 40)
+    texts = emb.filter(F.col("vec_id") >= 40)
+    matrix = topic_matrix(spark, topics, "vec_id", "label", "embedding")
+    s = texts.select("vec_id", vector_scores(matrix, "embedding").alias("s"))
+    ref = s.select("vec_id", select_band(F.col("s"), matrix, band_stats(F.col("s"), 10)["threshold"]).alias("m"))
+    expected = {r["vec_id"]: [(m["label"], m["topic_id"]) for m in r["m"]] for r in ref.collect()}
+    out = blocked_match(texts, ["vec_id"], "embedding", topics, 10, block_bytes=2_000, texts_per_group=100,
+                        id_col="vec_id", label_col="label", topic_vector_col="embedding")
+    got = {r["vec_id"]: [(m["label"], m["topic_id"]) for m in r["matches"]] for r in out.collect()}
+    assert got == expected
