@@ -65,3 +65,19 @@ def newest_entries(entries: DataFrame, n: int, rows_per_partition: int = 1000) -
 def topic_labels(topics: DataFrame) -> DataFrame:
     """Topics with their display label."""
     return topics.select("topic_id", "topic", topic_label("topic").alias("label"))
+
+
+# Reference SQL (DuckDB) for topic labels and the newest-30 batch.
+TOPIC_LABELS_SQL = """
+SELECT topic_id, topic, CASE WHEN contains(topic, ':') THEN split_part(topic, ':', 2) ELSE topic END AS label
+FROM taxonomy_topics
+"""
+
+NEWEST_30_SQL = """
+WITH e AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY changed_at DESC) AS rn
+                 FROM feed_entries) WHERE rn = 1)
+SELECT entry_id, created_at,
+       CAST(row_number() OVER (ORDER BY created_at DESC NULLS FIRST, entry_id DESC) AS INTEGER) AS rank
+FROM e ORDER BY created_at DESC NULLS FIRST, entry_id DESC LIMIT 30
+"""

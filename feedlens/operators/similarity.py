@@ -357,3 +357,51 @@ def explode_matches(df: DataFrame, keys: Sequence[str], matches: str = "matches"
         F.col("m.score").alias("score"),
         F.col("m.topic_id").alias("topic_id"),
     )
+
+
+# Reference SQL (DuckDB) for scoring the embeddings table: vectors with an id
+# below 40 are topics named by their label, the others are texts.
+_PAIRS = """
+pairs AS (
+  SELECT x.vec_id AS text_id, t.vec_id AS topic_id, t.label,
+         CASE WHEN x.embedding IS NULL OR t.embedding IS NULL OR len(x.embedding) = 0
+                   OR len(x.embedding) <> len(t.embedding) THEN NULL
+              ELSE list_sum(list_transform(list_zip(x.embedding, t.embedding),
+                                           lambda z: CAST(z[1] AS DOUBLE) * CAST(z[2] AS DOUBLE))) END AS dot,
+         list_sum(list_transform(x.embedding, lambda v: CAST(v AS DOUBLE) * CAST(v AS DOUBLE))) AS aa,
+         list_sum(list_transform(t.embedding, lambda v: CAST(v AS DOUBLE) * CAST(v AS DOUBLE))) AS bb
+  FROM (SELECT * FROM embeddings WHERE vec_id >= 40) x CROSS JOIN (SELECT * FROM embeddings WHERE vec_id < 40) t),
+scores AS (
+  SELECT text_id, topic_id, label,
+         CASE WHEN dot IS NULL OR aa = 0 OR bb = 0 THEN NULL ELSE dot / (sqrt(aa) * sqrt(bb)) END AS score
+  FROM pairs)
+"""
+
+PAIR_SCORES_SQL = f"WITH {_PAIRS} SELECT text_id, topic_id, label, score FROM scores"
+
+SCORE_BANDS_SQL = f"""
+WITH {_PAIRS}
+SELECT text_id, CAST(count(score) AS INTEGER) AS n_scored, min(score) AS min_score, max(score) AS max_score,
+       max(score) - (max(score) - min(score)) * 10 / 100 AS threshold
+FROM scores GROUP BY text_id
+"""
+
+RANKED_SCORES_SQL = f"""
+WITH {_PAIRS},
+bands AS (SELECT text_id, max(score) - (max(score) - min(score)) * 10 / 100 AS threshold FROM scores GROUP BY text_id)
+SELECT s.text_id, s.topic_id, s.label, s.score,
+       CAST(row_number() OVER (PARTITION BY s.text_id ORDER BY s.score DESC, s.topic_id) AS INTEGER) AS rank,
+       s.score > b.threshold AS in_band
+FROM scores s JOIN bands b USING (text_id) WHERE s.score IS NOT NULL
+"""
+
+EMBEDDED_MATCHES_SQL = f"""
+WITH {_PAIRS},
+bands AS (SELECT text_id, max(score) - (max(score) - min(score)) * 10 / 100 AS threshold FROM scores GROUP BY text_id),
+best AS (
+  SELECT s.text_id, s.label, max(s.score) AS score, arg_min(s.topic_id, (-s.score, s.topic_id)) AS topic_id
+  FROM scores s JOIN bands b USING (text_id) WHERE s.score > b.threshold GROUP BY s.text_id, s.label)
+SELECT text_id AS vec_id, label, score,
+       CAST(row_number() OVER (PARTITION BY text_id ORDER BY score DESC, topic_id) AS INTEGER) AS rank
+FROM best
+"""

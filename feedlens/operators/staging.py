@@ -267,3 +267,31 @@ def export_flat_text(valid: DataFrame) -> DataFrame:
     for _, _, topics, scores in VARIANT_COLUMNS:
         cols += [labels_to_flat_text(topics).alias(topics), scores_to_flat_text(scores).alias(scores)]
     return valid.select("run_id", "entry_id", "model_name", *cols)
+
+
+# Reference SQL (DuckDB, input tables as views).
+UNPIVOT_SCORED_SQL = """
+SELECT run_id, entry_id, model_name, 'feed_title' AS content_type, feed_title AS content,
+       related_topic_with_title AS classification, prediction_score_title AS scores FROM scored_staging
+UNION ALL
+SELECT run_id, entry_id, model_name, 'feed_content', feed_content, related_topic_with_content,
+       prediction_score_content FROM scored_staging
+UNION ALL
+SELECT run_id, entry_id, model_name, 'feed_title_and_content', feed_title_and_content,
+       related_topic_with_title_and_content, prediction_score_title_content FROM scored_staging
+"""
+
+QUARANTINE_GENERAL_SQL = """
+WITH rows AS (SELECT DISTINCT ON (run_id, entry_id) * FROM general_staging),
+checked AS (
+  SELECT run_id, entry_id,
+         CASE WHEN feed_title IS NULL THEN 'null_title'
+              WHEN related_topic_with_title IS NULL THEN 'null_result'
+              WHEN NOT coalesce(json_valid(related_topic_with_title), false)
+                   OR json_type(related_topic_with_title) <> 'ARRAY' THEN 'not_json'
+              WHEN NOT coalesce(list_bool_and(list_transform(
+                   json_type(related_topic_with_title, '$[*]'), lambda t: t = 'VARCHAR')), true) THEN 'bad_element'
+         END AS reason
+  FROM rows)
+SELECT run_id, entry_id, reason FROM checked WHERE reason IS NOT NULL
+"""

@@ -219,3 +219,72 @@ def taxonomy_vs_generated(matched: DataFrame, replies: DataFrame) -> DataFrame:
         "entry_id", n_x.cast("int").alias("n_taxonomy"), n_y.cast("int").alias("n_generated"),
         n_c.cast("int").alias("n_common"), F.when(denom > 0, n_c / denom).alias("jaccard"),
     )
+
+
+# Reference SQL (DuckDB, input tables as views) for reports that need no
+# HTML cleaning or scoring. ``latest`` is each entry's latest exported version.
+_LATEST = """
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY changed_at DESC) AS rn
+                 FROM feed_entries) WHERE rn = 1)
+"""
+
+# Python's str.strip() white space, for normalising status text.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+
+SYNDICATED_ARTICLES_SQL = f"""
+WITH {_LATEST}
+SELECT hash, count(*) AS n_entries, count(DISTINCT feed_id) AS n_feeds,
+       first(entry_id ORDER BY created_at ASC NULLS LAST, entry_id) AS first_entry_id,
+       first(created_at ORDER BY created_at ASC NULLS LAST, entry_id) AS first_seen
+FROM latest GROUP BY hash HAVING count(*) >= 2
+"""
+
+TAXONOMY_LABEL_CONFLICTS_SQL = """
+WITH l AS (SELECT topic_id, topic,
+                  CASE WHEN contains(topic, ':') THEN split_part(topic, ':', 2) ELSE topic END AS label
+           FROM taxonomy_topics),
+     c AS (SELECT lower(label) AS folded, count(DISTINCT label) AS n_case_variants FROM l GROUP BY 1)
+SELECT label, count(*) AS n_topics, count(DISTINCT topic) AS n_distinct_topics,
+       list_sort(list(topic_id)) AS topic_ids, any_value(c.n_case_variants) AS n_case_variants
+FROM l JOIN c ON lower(l.label) = c.folded
+GROUP BY label HAVING count(*) >= 2
+"""
+
+FAILED_RUNS_SQL = f"""
+WITH last AS (
+  SELECT run_id, arg_max(job_name, attempt) AS job_name, arg_max(model_name, attempt) AS model_name,
+         arg_max(status, attempt) AS status, arg_max(started_at, attempt) AS started_at,
+         CAST(count(DISTINCT attempt) AS INTEGER) AS attempts
+  FROM job_runs GROUP BY run_id)
+SELECT run_id, job_name, model_name, attempts,
+       lower(regexp_replace(status, '^{_WS}+|{_WS}+$', '', 'g')) AS last_status,
+       started_at AS last_started_at
+FROM last
+WHERE status IS NULL OR lower(regexp_replace(status, '^{_WS}+|{_WS}+$', '', 'g')) <> 'succeeded'
+"""
+
+LINEAGE_GAPS_SQL = """
+WITH staged AS (
+  SELECT DISTINCT 'scored_staging' AS table_name, run_id, entry_id FROM scored_staging
+  UNION SELECT DISTINCT 'general_staging', run_id, entry_id FROM general_staging)
+SELECT table_name, run_id, entry_id,
+       CASE WHEN run_id NOT IN (SELECT run_id FROM job_runs) THEN 'unknown_run' ELSE 'unknown_entry' END AS reason
+FROM staged
+WHERE run_id NOT IN (SELECT run_id FROM job_runs) OR entry_id NOT IN (SELECT entry_id FROM feed_entries)
+"""
+
+FEED_ACTIVITY_COUNTS_SQL = f"""
+WITH per_entry AS (
+  SELECT entry_id, arg_max(feed_id, changed_at) AS feed_id, count(*) AS n_rows,
+         count(DISTINCT changed_at) AS n_versions, arg_max(created_at, changed_at) AS created_at
+  FROM feed_entries GROUP BY entry_id),
+per_feed AS (
+  SELECT feed_id, count(*) AS n_entries, count(*) FILTER (WHERE n_versions > 1) AS n_revised,
+         sum(n_rows) - sum(n_versions) AS n_repeated_exports,
+         min(created_at) AS first_created_at, max(created_at) AS last_created_at
+  FROM per_entry GROUP BY feed_id)
+SELECT s.feed_id, s.category, coalesce(n_entries, 0) AS n_entries, coalesce(n_revised, 0) AS n_revised,
+       coalesce(n_repeated_exports, 0) AS n_repeated_exports, first_created_at, last_created_at
+FROM feed_sources s LEFT JOIN per_feed USING (feed_id)
+"""

@@ -202,3 +202,57 @@ def generate_topics(
         parse_reply("text").alias("related_topic_with_title"),
         date_col.cast("date").alias("created_at"),
     )
+
+
+# Reference SQL (DuckDB, input tables as views) for reply handling.
+_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_PARSE = (
+    "list_filter(list_transform(string_split(text, ','), "
+    f"lambda p: regexp_replace(trim(p, ':'), '^{_WS}+|{_WS}+$', '', 'g')), lambda p: p <> '')"
+)
+
+PARSE_REPLIES_SQL = f"""
+SELECT reply_id, any_value(entry_id) AS entry_id, any_value({_PARSE}) AS topics
+FROM model_replies WHERE text IS NOT NULL GROUP BY reply_id
+"""
+
+FLATTEN_REPLIES_SQL = """
+SELECT reply_id, any_value(entry_id) AS entry_id, any_value(replace(text, chr(10), '') || ',') AS flat_text
+FROM model_replies WHERE text IS NOT NULL GROUP BY reply_id
+"""
+
+_CHOSEN = """
+chosen AS (
+  SELECT entry_id, arg_max(text, (attempt, requested_at, reply_id)) AS text,
+         arg_max(reply_id, (attempt, requested_at, reply_id)) AS reply_id
+  FROM model_replies WHERE text IS NOT NULL GROUP BY entry_id)
+"""
+
+GENERATED_TOPIC_COUNTS_SQL = f"""
+WITH {_CHOSEN},
+topics AS (SELECT entry_id, unnest({_PARSE}) AS topic FROM chosen)
+SELECT topic, count(DISTINCT entry_id) AS n_entries, count(*) AS n_mentions FROM topics GROUP BY topic
+"""
+
+PENDING_REQUESTS_SQL = """
+WITH e AS (SELECT DISTINCT entry_id FROM feed_entries),
+r AS (SELECT entry_id, count(DISTINCT reply_id) AS attempts, bool_or(text IS NOT NULL) AS answered
+      FROM model_replies GROUP BY entry_id)
+SELECT e.entry_id, CASE WHEN r.attempts IS NULL THEN 'never_requested' ELSE 'failed' END AS reason,
+       CAST(coalesce(r.attempts, 0) AS INTEGER) AS attempts
+FROM e LEFT JOIN r USING (entry_id) WHERE NOT coalesce(r.answered, false)
+"""
+
+TAG_FROM_REPLIES_SQL = f"""
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY changed_at DESC) AS rn
+                 FROM feed_entries) WHERE rn = 1),
+winners AS (
+  SELECT coalesce(title, '') AS feed_title,
+         first(entry_id ORDER BY created_at ASC NULLS LAST, entry_id) AS entry_id
+  FROM latest GROUP BY coalesce(title, '')),
+{_CHOSEN}
+SELECT w.feed_title, w.entry_id, 'OpenAI' AS model_name, {_PARSE} AS related_topic_with_title,
+       current_date AS created_at
+FROM winners w JOIN chosen c USING (entry_id)
+"""

@@ -125,3 +125,13 @@ def require_topics(topics: DataFrame) -> None:
     if topics.isEmpty():
         raise EmptyTaxonomyError("the taxonomy is empty: at least one topic is needed")
 
+
+
+# Reference SQL (DuckDB, input tables as views) for the readers.
+LATEST_ENTRIES_SQL = """
+SELECT entry_id, feed_id, hash, title, content, created_at, changed_at
+FROM (SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY changed_at DESC) AS rn FROM feed_entries)
+WHERE rn = 1
+"""
+
+TAXONOMY_SQL = "SELECT topic_id, topic, status FROM taxonomy_topics"
