@@ -58,7 +58,7 @@ def test_interrupted_load_converges(spark, scratch):
     part = v.Vault(spark, f"{scratch}/part").create()
     keyed = jobs._keyed_scored(jobs.stg.valid_scored(staged(spark)))
     # Stop after the first two tables, as if the load had crashed there.
-    a = v.audit(dt.datetime(2026, 3, 1), "u", "taxonomy")
+    a = [*v.audit(dt.datetime(2026, 3, 1), "u", "taxonomy"), F.col("run_id")]
     part.append_new("hub_content", keyed.select("hub_content_id", *a))
     part.append_new("sat_content_content_attribute",
                     keyed.select("sat_content_id", "hub_content_id", "content", "content_type", *a))
