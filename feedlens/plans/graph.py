@@ -77,16 +77,26 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
 
 
 def page_rank(
-    nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 10_000
+    nodes: DataFrame,
+    edges: DataFrame,
+    damping: float = 0.85,
+    tol: float = 1e-12,
+    max_rounds: int = 10_000,
+    check_every: int = 10,
 ) -> DataFrame:
     """``(label, rank_score)``: weighted PageRank, dangling mass spread evenly.
 
     ``r(v) = (1 - d) / N + d * (D / N + sum_u r(u) * w(u, v) / W(u))`` where
     ``W(u)`` is the edge weight at ``u`` and ``D`` the score of nodes without
-    edges; iterated until no score moves by more than ``tol``.
+    edges, iterated until no score moves by more than ``tol``.
+
+    The graph is undirected, so a node without edges also receives nothing:
+    all ``k`` such nodes share one score ``r0`` with ``r0 = (1 - d) / N +
+    d * k * r0 / N``, which fixes ``D = k * r0`` in closed form. The linked
+    nodes then iterate with a constant base; convergence is checked, and the
+    lineage cut with ``checkpoint()``, every ``check_every`` rounds.
     """
-    spark = nodes.sparkSession
-    runtime.work_dir(spark)
+    runtime.work_dir(nodes.sparkSession)
     n = nodes.count()
     if n == 0:
         return nodes.select("label", F.lit(None).cast("double").alias("rank_score"))
@@ -97,26 +107,26 @@ def page_rank(
     transitions = both.join(out_weight, "a").select(
         "a", "b", (F.col("weight") / F.col("total")).alias("share")
     ).checkpoint()
-    linked = out_weight.select(F.col("a").alias("label"), F.lit(True).alias("linked"))
-    rank = nodes.join(linked, "label", "left").select(
-        "label", F.coalesce("linked", F.lit(False)).alias("linked"), F.lit(1.0 / n).alias("r")
-    ).checkpoint()
-    dangling = rank.filter(~F.col("linked")).agg(F.coalesce(F.sum("r"), F.lit(0.0))).first()[0]
-    for _ in range(max_rounds):
-        incoming = transitions.join(rank.select(F.col("label").alias("a"), "r"), "a").groupBy("b").agg(
-            F.sum(F.col("r") * F.col("share")).alias("inflow")
-        )
-        base = (1.0 - damping) / n + damping * dangling / n
-        nxt = rank.join(incoming, rank["label"] == incoming["b"], "left").select(
-            "label", "linked", (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("r"),
-            F.col("r").alias("previous"),
-        ).checkpoint()
-        stats = nxt.agg(
-            F.max(F.abs(F.col("r") - F.col("previous"))).alias("delta"),
-            F.coalesce(F.sum(F.when(~F.col("linked"), F.col("r"))), F.lit(0.0)).alias("dangling"),
-        ).first()
-        rank = nxt.drop("previous")
-        dangling = stats["dangling"]
-        if stats["delta"] <= tol:
+    linked = out_weight.select(F.col("a").alias("label")).checkpoint()
+    k = n - linked.count()
+    isolated_score = (1.0 - damping) / n / (1.0 - damping * k / n)
+    base = (1.0 - damping) / n + damping * k * isolated_score / n
+    rank = linked.select("label", F.lit(1.0 / n).alias("r")).checkpoint()
+    for done in range(1, max_rounds + 1):
+        # Every linked node has a neighbour, so its new score is its inflow alone;
+        # the previous scores are referenced once, keeping each round's plan linear.
+        nxt = transitions.join(rank.select(F.col("label").alias("a"), F.col("r")), "a").groupBy("b").agg(
+            (F.lit(base) + F.lit(damping) * F.sum(F.col("r") * F.col("share"))).alias("r")
+        ).select(F.col("b").alias("label"), "r")
+        if done % check_every:
+            rank = nxt
+            continue
+        nxt = nxt.checkpoint()
+        delta = nxt.join(rank.withColumnRenamed("r", "previous"), "label").agg(
+            F.max(F.abs(F.col("r") - F.col("previous")))
+        ).first()[0]
+        rank = nxt
+        if delta is None or delta <= tol:
             break
-    return rank.select("label", F.col("r").alias("rank_score"))
+    isolated = nodes.join(linked, "label", "left_anti").select("label", F.lit(isolated_score).alias("r"))
+    return rank.unionByName(isolated).select("label", F.col("r").alias("rank_score"))
