@@ -41,6 +41,7 @@ from feedlens.operators.vault import (
 from feedlens.plans import classify as cls
 from feedlens.plans import graph, learn, reports, tagging
 from feedlens.streaming import jobs as streams
+from feedlens.sources import sinks
 from feedlens.sources.schemas import VARIANT_COLUMNS
 from feedlens.sources.tables import read_entries, read_input, read_topics
 
@@ -50,10 +51,6 @@ PERCENT = 10
 EMBEDDED_TOPIC_IDS_BELOW = 40
 
 
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    """Append ``df`` to the Parquet table at ``folder`` and return the table."""
-    df.write.mode("append").parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 # --- reading and cleaning ---------------------------------------------------
@@ -201,19 +198,19 @@ def _classified(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | Non
 def classify_entries_hashed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every entry and append one wide row per entry to scored staging."""
     out = _classified(spark, base_dir)
-    return _written(out, runtime.run_folder(spark, "scored_staging"))
+    return sinks.append_scored(out, runtime.run_folder(spark, "scored_staging"))
 
 
 def classify_latest_entries(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
     """Classify the ``n`` newest entries and append them to scored staging."""
     out = _classified(spark, base_dir, n=n)
-    return _written(out, runtime.run_folder(spark, "scored_staging"))
+    return sinks.append_scored(out, runtime.run_folder(spark, "scored_staging"))
 
 
 def classify_entries_random_baseline(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every entry with seeded random vectors, a chance-level baseline."""
     out = _classified(spark, base_dir, SeededRandom())
-    return _written(out, runtime.run_folder(spark, "scored_staging"))
+    return sinks.append_scored(out, runtime.run_folder(spark, "scored_staging"))
 
 
 def classify_entries_flat_text(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -336,13 +333,13 @@ def _general_staging(spark: SparkSession, base_dir: str) -> DataFrame:
 def quarantine_scored_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid taxonomy staging rows with the reason, written to a side table."""
     q = stg.quarantine(stg.validate_scored(_scored_staging(spark, base_dir)))
-    return _written(q, runtime.run_folder(spark, "quarantine_scored"))
+    return sinks.append_rows(q, runtime.run_folder(spark, "quarantine_scored"))
 
 
 def quarantine_general_staging(spark: SparkSession, base_dir: str) -> DataFrame:
     """Invalid generated-topics staging rows with the reason, written to a side table."""
     q = stg.quarantine(stg.validate_general(_general_staging(spark, base_dir)))
-    return _written(q, runtime.run_folder(spark, "quarantine_general"))
+    return sinks.append_rows(q, runtime.run_folder(spark, "quarantine_general"))
 
 
 def unpivot_scored_staging(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -412,14 +409,14 @@ def tag_entries_from_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     """One generated-topics row per raw title, appended to general staging."""
     entries = read_entries(spark, base_dir, ("entry_id", "title", "created_at"))
     out = tagging.tag_from_replies(entries, _replies(spark, base_dir), runtime.run_date())
-    return _written(out, runtime.run_folder(spark, "general_staging"))
+    return sinks.append_general(out, runtime.run_folder(spark, "general_staging"))
 
 
 def tag_entries_flat_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """One flat-text topics row per cleaned title, appended to general staging."""
     entries = read_entries(spark, base_dir, ("entry_id", "title", "created_at"))
     out = tagging.tag_flat_text(entries, _replies(spark, base_dir), runtime.run_date())
-    return _written(out, runtime.run_folder(spark, "general_staging"))
+    return sinks.append_rows(out, runtime.run_folder(spark, "general_staging"))
 
 
 def title_topic_map(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -531,7 +528,7 @@ def upsert_algorithms(spark: SparkSession, base_dir: str) -> DataFrame:
     registry, rejected = apply_algorithm_changes(read_input(spark, base_dir, "algorithm_changes"))
     folder = runtime.run_folder(spark, "algorithm_registry")
     rejected.write.mode("append").parquet(f"{folder}/rejected_batches")
-    return _written(registry, f"{folder}/snapshot")
+    return sinks.append_rows(registry, f"{folder}/snapshot")
 
 
 def register_unseen_models(spark: SparkSession, base_dir: str) -> DataFrame:
