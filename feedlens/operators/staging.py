@@ -295,3 +295,20 @@ checked AS (
   FROM rows)
 SELECT run_id, entry_id, reason FROM checked WHERE reason IS NOT NULL
 """
+
+EXPLODE_GENERAL_SQL = """
+WITH rows AS (SELECT DISTINCT ON (run_id, entry_id) * FROM general_staging),
+valid AS (
+  SELECT * FROM rows
+  WHERE feed_title IS NOT NULL AND related_topic_with_title IS NOT NULL
+    AND coalesce(json_valid(related_topic_with_title), false)
+    AND json_type(related_topic_with_title) = 'ARRAY'
+    AND coalesce(list_bool_and(list_transform(json_type(related_topic_with_title, '$[*]'),
+                                               lambda t: t = 'VARCHAR')), true)),
+items AS (
+  SELECT run_id, entry_id, feed_title, model_name,
+         unnest(json_extract_string(related_topic_with_title, '$[*]')) AS topic,
+         unnest(range(1, CAST(json_array_length(related_topic_with_title) AS BIGINT) + 1)) AS rank
+  FROM valid)
+SELECT run_id, entry_id, feed_title, model_name, CAST(rank AS INTEGER) AS rank, topic FROM items
+"""

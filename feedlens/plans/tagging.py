@@ -256,3 +256,8 @@ SELECT w.feed_title, w.entry_id, 'OpenAI' AS model_name, {_PARSE} AS related_top
        current_date AS created_at
 FROM winners w JOIN chosen c USING (entry_id)
 """
+
+CURRENT_REPLIES_SQL = f"""
+WITH {_CHOSEN}
+SELECT entry_id, reply_id, {_PARSE} AS topics FROM chosen
+"""

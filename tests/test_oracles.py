@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import pandas as pd
 import pytest
 
 from feedlens import jobs
@@ -16,6 +17,7 @@ from feedlens.operators import staging as stg
 from feedlens.operators import vault
 from feedlens.plans import reports, tagging
 from feedlens.sources import tables
+from feedlens.streaming import jobs as streams
 
 TABLES = ("feed_entries", "feed_sources", "taxonomy_topics", "model_replies", "scored_staging",
           "general_staging", "job_runs", "algorithm_changes", "embeddings")
@@ -41,11 +43,17 @@ CASES = {
     "text_score_bands": (jobs.text_score_bands, sim.SCORE_BANDS_SQL),
     "rank_topic_scores": (jobs.rank_topic_scores, sim.RANKED_SCORES_SQL),
     "match_embedded_topics": (jobs.match_embedded_topics, sim.EMBEDDED_MATCHES_SQL),
+    "stream_dedupe_entries": (jobs.stream_dedupe_entries, streams.DISTINCT_EXPORTS_SQL),
+    "stream_tag_entries": (jobs.stream_tag_entries, tagging.CURRENT_REPLIES_SQL),
+    "record_job_runs": (jobs.record_job_runs, vault.JOB_RECORDS_SQL),
+    "explode_general_topics": (jobs.explode_general_topics, stg.EXPLODE_GENERAL_SQL),
 }
 
 
 def _norm(v):
-    if v is None or (not isinstance(v, (list, tuple, str)) and not hasattr(v, "__len__") and v != v):
+    if v is None or v is pd.NA or v is pd.NaT:
+        return None
+    if isinstance(v, float) and math.isnan(v):
         return None
     if hasattr(v, "to_pydatetime"):
         v = v.to_pydatetime()
