@@ -461,29 +461,29 @@ _LOADED = ("run_id", "entry_id", "content_type", "model_name", "content", "class
 _KEYS = ("provenance", "hub_content_id", "hub_classification_id", "link_content_classification_id")
 
 
-def _materialised(vault: Vault, keyed: DataFrame) -> DataFrame:
-    """Write the keyed rows once and read them back, so the six table writes
-    share one validation pass and a lost executor never recomputes them."""
-    folder = f"{vault.root}/_keyed/{uuid.uuid4().hex}"
-    keyed.write.parquet(folder)
-    return keyed.sparkSession.read.schema(keyed.schema).parquet(folder)
+def _materialised(vault: Vault, rows: DataFrame) -> DataFrame:
+    """Write ``rows`` once under the vault and read them back, so the quarantine,
+    the keys and the six table writes share one validation pass and a lost
+    executor never recomputes it."""
+    folder = f"{vault.root}/_validated/{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def load_scored(spark: SparkSession, vault: Vault, staging: DataFrame) -> DataFrame:
     """Quarantine, then load valid taxonomy rows (three per row) into ``vault``."""
-    validated = stg.validate_scored(staging)
-    folder = f"{vault.root}/_quarantine_scored"
-    stg.quarantine(validated).write.mode("append").parquet(folder)
-    keyed = _materialised(vault, _keyed_scored(validated.filter(F.col("reason").isNull()).drop("reason")))
+    validated = _materialised(vault, stg.validate_scored(staging))
+    stg.quarantine(validated).write.mode("append").parquet(f"{vault.root}/_quarantine_scored")
+    keyed = _keyed_scored(validated.filter(F.col("reason").isNull()).drop("reason"))
     load_keyed(vault, keyed, "taxonomy", runtime.load_clock(), runtime.current_user(spark))
     return keyed
 
 
 def load_general(spark: SparkSession, vault: Vault, staging: DataFrame) -> DataFrame:
     """Quarantine, then load valid generated-topics rows (one per row) into ``vault``."""
-    validated = stg.validate_general(staging)
+    validated = _materialised(vault, stg.validate_general(staging))
     stg.quarantine(validated).write.mode("append").parquet(f"{vault.root}/_quarantine_general")
-    keyed = _materialised(vault, _keyed_general(validated.filter(F.col("reason").isNull()).drop("reason")))
+    keyed = _keyed_general(validated.filter(F.col("reason").isNull()).drop("reason"))
     load_keyed(vault, keyed, "general", runtime.load_clock(), runtime.current_user(spark))
     return keyed
 
