@@ -42,7 +42,7 @@ from feedlens.plans import classify as cls
 from feedlens.plans import graph, learn, reports, tagging
 from feedlens.streaming import jobs as streams
 from feedlens.sources import sinks
-from feedlens.sources.schemas import VARIANT_COLUMNS
+from feedlens.sources.schemas import RESULT_COLUMNS, VARIANT_COLUMNS
 from feedlens.sources.tables import read_entries, read_input, read_topics
 
 HASHED = HashedBagOfWords()
@@ -213,6 +213,22 @@ def classify_entries_random_baseline(spark: SparkSession, base_dir: str) -> Data
     return sinks.append_scored(out, runtime.run_folder(spark, "scored_staging"))
 
 
+def classify_entries_json(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
+    """Classify every entry and stage it in the stored text form the loaders read.
+
+    Rows follow the scored-staging table (results as JSON array text, skipped
+    variants as ``[]``), stamped with ``run_id`` (by default the run's start
+    time in milliseconds), and are appended to a scored-staging folder.
+    """
+    wide = _classified(spark, base_dir)
+    run = run_id if run_id is not None else int(runtime.load_clock().timestamp() * 1000)
+    staged = wide.select(
+        F.lit(run).cast("bigint").alias("run_id"), "entry_id", "feed_title", "model_name", "feed_content",
+        "feed_title_and_content", *[F.to_json(c).alias(c) for c in RESULT_COLUMNS], "created_at",
+    )
+    return sinks.append_rows(staged, runtime.run_folder(spark, "scored_staging"))
+
+
 def classify_entries_flat_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every entry and write results as flat comma-separated text."""
     wide = _classified(spark, base_dir)
