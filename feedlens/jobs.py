@@ -19,7 +19,9 @@ from feedlens.functions.text import clean_html
 from feedlens.operators import staging as stg
 from feedlens.operators.encoders import HashedBagOfWords, SeededRandom, embedding
 from feedlens.operators.entries import clean_entries, newest_entries, text_variants, topic_labels
+from feedlens.operators.blocked import blocked_match
 from feedlens.operators.similarity import (
+    TaxonomyTooLargeForBroadcast,
     band_stats,
     scored_topics,
     select_band,
@@ -121,10 +123,8 @@ def embed_baseline(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFra
 
 
 def _embedded_scores(spark: SparkSession, base_dir: str) -> tuple[DataFrame, object]:
-    emb = read_input(spark, base_dir, "embeddings")
-    topics = emb.filter(F.col("vec_id") < EMBEDDED_TOPIC_IDS_BELOW)
+    topics, texts = _embedded_split(spark, base_dir)
     matrix = topic_matrix(spark, topics, "vec_id", "label", "embedding")
-    texts = emb.filter(F.col("vec_id") >= EMBEDDED_TOPIC_IDS_BELOW)
     scored = texts.select(F.col("vec_id").alias("text_id"), vector_scores(matrix, "embedding").alias("scores"))
     return scored, matrix
 
@@ -138,9 +138,24 @@ def topic_similarity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _embedded_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
+    emb = read_input(spark, base_dir, "embeddings")
+    return emb.filter(F.col("vec_id") < EMBEDDED_TOPIC_IDS_BELOW), emb.filter(F.col("vec_id") >= EMBEDDED_TOPIC_IDS_BELOW)
+
+
+def _embedded_blocked(spark: SparkSession, base_dir: str, percent: float) -> DataFrame:
+    topics, texts = _embedded_split(spark, base_dir)
+    return blocked_match(texts, ["vec_id"], "embedding", topics, percent, id_col="vec_id", label_col="label",
+                         topic_vector_col="embedding").withColumnRenamed("vec_id", "text_id")
+
+
 def text_score_bands(spark: SparkSession, base_dir: str, percent: float = PERCENT) -> DataFrame:
     """Each text's score count, range and selection threshold."""
-    scored, _ = _embedded_scores(spark, base_dir)
+    try:
+        scored, _ = _embedded_scores(spark, base_dir)
+    except TaxonomyTooLargeForBroadcast:
+        return _embedded_blocked(spark, base_dir, percent).select(
+            "text_id", "n_scored", "min_score", "max_score", "threshold")
     stats = band_stats(F.col("scores"), percent)
     return scored.select(
         "text_id", stats["n_scored"].cast("int").alias("n_scored"),
@@ -166,11 +181,14 @@ def rank_topic_scores(spark: SparkSession, base_dir: str, percent: float = PERCE
 
 
 def match_embedded_topics(spark: SparkSession, base_dir: str, percent: float = PERCENT) -> DataFrame:
-    """Each embedded text's in-band labels, best first."""
-    scored, matrix = _embedded_scores(spark, base_dir)
-    thr = band_stats(F.col("scores"), percent)["threshold"]
-    matches = select_band(F.col("scores"), matrix, thr)
-    return scored.select("text_id", F.posexplode(matches).alias("pos", "m")).select(
+    """Each embedded text's in-band labels, best first (blocked plan past the broadcast bound)."""
+    try:
+        scored, matrix = _embedded_scores(spark, base_dir)
+        thr = band_stats(F.col("scores"), percent)["threshold"]
+        matched = scored.select("text_id", select_band(F.col("scores"), matrix, thr).alias("matches"))
+    except TaxonomyTooLargeForBroadcast:
+        matched = _embedded_blocked(spark, base_dir, percent).select("text_id", "matches")
+    return matched.select("text_id", F.posexplode("matches").alias("pos", "m")).select(
         F.col("text_id").alias("vec_id"), F.col("m.label").alias("label"), F.col("m.score").alias("score"),
         (F.col("pos") + 1).cast("int").alias("rank"),
     )

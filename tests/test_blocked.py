@@ -43,3 +43,23 @@ def test_blocked_match_on_vectors(spark, sf0001):
                         id_col="vec_id", label_col="label", topic_vector_col="embedding")
     got = {r["vec_id"]: [(m["label"], m["topic_id"]) for m in r["matches"]] for r in out.collect()}
     assert got == expected
+
+
+def test_embedding_jobs_fall_back_past_the_broadcast_bound(spark, sf0001, monkeypatch):
+    from feedlens import jobs
+    from feedlens.operators.similarity import TaxonomyTooLargeForBroadcast
+
+    broadcast_matches = sorted(tuple(r) for r in jobs.match_embedded_topics(spark, sf0001).collect())
+    broadcast_bands = {r.text_id: r for r in jobs.text_score_bands(spark, sf0001).collect()}
+
+    def refuse(*args, **kwargs):
+        raise TaxonomyTooLargeForBroadcast("forced for the test")
+
+    monkeypatch.setattr(jobs, "topic_matrix", refuse)
+    blocked_matches = sorted(tuple(r) for r in jobs.match_embedded_topics(spark, sf0001).collect())
+    assert [(a, b, c) for a, b, _, c in blocked_matches] == [(a, b, c) for a, b, _, c in broadcast_matches]
+    assert [s for *_, s, _ in blocked_matches] == pytest.approx([s for *_, s, _ in broadcast_matches])
+    for r in jobs.text_score_bands(spark, sf0001).collect():
+        b = broadcast_bands[r.text_id]
+        assert r.n_scored == b.n_scored
+        assert (r.min_score, r.max_score) == pytest.approx((b.min_score, b.max_score))
