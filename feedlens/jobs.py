@@ -200,10 +200,15 @@ _CLASSIFY_COLUMNS = ("entry_id", "feed_id", "title", "content", "created_at")
 
 
 def _matched(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | None = None) -> tuple[DataFrame, object]:
+    """Cleaned entries with their per-variant matches; the matrix is None on the blocked plan."""
     entries = read_entries(spark, base_dir, _CLASSIFY_COLUMNS)
     if n is not None:
         entries = newest_entries(entries, n).drop("rank")
-    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir, check=False), encoder)
+    topics = read_topics(spark, base_dir, check=False)
+    try:
+        matrix = cls.taxonomy_matrix(topics, encoder)
+    except TaxonomyTooLargeForBroadcast:
+        return cls.matched_blocked(clean_entries(entries), topics, encoder, PERCENT), None
     scored = cls.score_variants(clean_entries(entries), matrix, encoder)
     return cls.with_matches(scored, matrix, PERCENT), matrix
 

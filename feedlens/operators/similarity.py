@@ -30,6 +30,10 @@ from feedlens.operators.encoders import Encoder
 # Default bound on the broadcast topic matrix (float64 bytes). Above it the
 # blocked, shuffled plan is used.
 DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
+# Each text's score array holds one value per topic and crosses from Python
+# to the JVM; above this many topics the blocked plan, which returns only
+# in-band labels, moves less data.
+DEFAULT_MAX_ROW_TOPICS = 16_384
 
 
 class TaxonomyTooLargeForBroadcast(RuntimeError):
@@ -112,20 +116,24 @@ def topic_matrix(
     max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
     width: int | None = None,
     count: int | None = None,
+    max_topics: int = DEFAULT_MAX_ROW_TOPICS,
 ) -> TopicMatrix:
     """Collect and broadcast the topic vectors after checking their total size.
 
     ``width`` (the vector length, when the encoder fixes it) and ``count``
     spare the scans that would otherwise measure them. Raises
     ``TaxonomyTooLargeForBroadcast`` when ``count * width * 8`` exceeds
-    ``max_bytes``; callers then use the blocked plan.
+    ``max_bytes`` or there are more than ``max_topics`` topics; callers then
+    use the blocked plan.
     """
     if count is None:
         count = topics.count()
     if width is None:
         width = topics.agg(F.max(F.size(vector_col))).first()[0] or 0
-    if count * max(int(width), 1) * 8 > max_bytes:
-        raise TaxonomyTooLargeForBroadcast(f"{count} topics of width {width} exceed {max_bytes} bytes")
+    if count * max(int(width), 1) * 8 > max_bytes or count > max_topics:
+        raise TaxonomyTooLargeForBroadcast(
+            f"{count} topics of width {width}: over {max_bytes} bytes or {max_topics} topics"
+        )
     label_type = topics.schema[label_col].dataType
     rows = topics.select(id_col, label_col, vector_col).orderBy(id_col).collect()
     ids = [r[0] for r in rows]

@@ -85,9 +85,11 @@ def _matches(matrix: TopicMatrix, p: str, percent: float) -> Column:
 
 
 def with_matches(scored: DataFrame, matrix: TopicMatrix, percent: float = DEFAULT_PERCENT) -> DataFrame:
-    """Add ``p_matches``: ranked ``array<struct<label, score, topic_id>>`` per variant."""
+    """Add ``p_matches`` (ranked ``array<struct<label, score, topic_id>>``) per
+    variant, and ``t_n_scored``: how many topics scored the title."""
     return scored.select(
-        "*", *[_matches(matrix, p, percent).alias(f"{p}_matches") for _, p in VARIANTS]
+        "*", *[_matches(matrix, p, percent).alias(f"{p}_matches") for _, p in VARIANTS],
+        F.size(F.filter("t_scores", lambda x: x.isNotNull())).alias("t_n_scored"),
     )
 
 
@@ -156,19 +158,19 @@ def classify(
     return wide_results(matched, encoder.name, run_date)
 
 
-def classify_blocked(
+def matched_blocked(
     cleaned: DataFrame,
     topics: DataFrame,
     encoder: Encoder = HASHED,
     percent: float = DEFAULT_PERCENT,
-    run_date: dt.date | None = None,
     block_bytes: int = DEFAULT_BLOCK_BYTES,
     texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
 ) -> DataFrame:
-    """The classifier for taxonomies too large to broadcast (same result as ``classify``).
+    """The blocked plan's counterpart of ``with_matches(score_variants(...))``.
 
     Scored variants are embedded as rows, matched with ``blocked_match`` and
-    folded back to one row per entry.
+    folded back to one row per entry with ``p_scored``, ``p_stored``,
+    ``p_matches`` and ``t_n_scored`` beside the cleaned entry's columns.
     """
     variants = text_variants(cleaned).filter("scored").select(
         "entry_id", "content_type", embedding("embedded_text", encoder).alias("vector")
@@ -177,20 +179,36 @@ def classify_blocked(
     matched = blocked_match(
         variants, ["entry_id", "content_type"], "vector", labelled, percent, block_bytes, texts_per_group
     )
-    folded = matched.groupBy("entry_id").agg(*[
-        F.first(F.when(F.col("content_type") == name, F.col("matches")), ignorenulls=True).alias(f"{p}_matches")
-        for name, p in VARIANTS
-    ])
+    folded = matched.groupBy("entry_id").agg(
+        *[F.first(F.when(F.col("content_type") == name, F.col("matches")), ignorenulls=True).alias(f"{p}_matches")
+          for name, p in VARIANTS],
+        F.first(F.when(F.col("content_type") == "feed_title", F.col("n_scored")), ignorenulls=True).alias("t_n_scored"),
+    )
     texts = variant_texts()
     base = cleaned.select(
-        "entry_id", *[texts[name][1].alias(f"{p}_stored") for name, p in VARIANTS]
+        "*", *[c for name, p in VARIANTS for c in (texts[name][2].alias(f"{p}_scored"), texts[name][1].alias(f"{p}_stored"))]
     )
     empty = F.array().cast("array<struct<label:string,score:double,topic_id:bigint>>")
-    joined = base.join(folded, "entry_id", "left").select(
-        "entry_id", *[f"{p}_stored" for _, p in VARIANTS],
+    joined = base.join(folded.withColumnRenamed("entry_id", "_e"), base["entry_id"] == F.col("_e"), "left")
+    return joined.select(
+        *base.columns,
         *[F.coalesce(F.col(f"{p}_matches"), empty).alias(f"{p}_matches") for _, p in VARIANTS],
+        F.coalesce(F.col("t_n_scored"), F.lit(0)).alias("t_n_scored"),
     )
-    return wide_results(joined, encoder.name, run_date)
+
+
+def classify_blocked(
+    cleaned: DataFrame,
+    topics: DataFrame,
+    encoder: Encoder = HASHED,
+    percent: float = DEFAULT_PERCENT,
+    run_date: dt.date | None = None,
+    block_bytes: int = DEFAULT_BLOCK_BYTES,
+    texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
+) -> DataFrame:
+    """The classifier for taxonomies too large to broadcast (same result as ``classify``)."""
+    matched = matched_blocked(cleaned, topics, encoder, percent, block_bytes, texts_per_group)
+    return wide_results(matched, encoder.name, run_date)
 
 
 def band_sweep(

@@ -195,9 +195,8 @@ def score_quantiles(matched: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 def unmatched_titles(matched: DataFrame) -> DataFrame:
     """Entries whose title selects no label: no token at all, or equal scores throughout."""
-    scored = F.size(F.filter("t_scores", lambda x: x.isNotNull()))
     return matched.filter(F.size("t_matches") == 0).select(
-        "entry_id", F.when(scored == 0, "no_tokens").otherwise("no_spread").alias("reason")
+        "entry_id", F.when(F.col("t_n_scored") == 0, "no_tokens").otherwise("no_spread").alias("reason")
     )
 
 

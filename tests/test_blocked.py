@@ -63,3 +63,22 @@ def test_embedding_jobs_fall_back_past_the_broadcast_bound(spark, sf0001, monkey
         b = broadcast_bands[r.text_id]
         assert r.n_scored == b.n_scored
         assert (r.min_score, r.max_score) == pytest.approx((b.min_score, b.max_score))
+
+
+def test_reports_agree_on_the_blocked_plan(spark, sf0001, monkeypatch):
+    from feedlens import jobs
+    from feedlens.plans import classify as cls
+    from feedlens.operators.similarity import TaxonomyTooLargeForBroadcast
+
+    reports = (jobs.unmatched_entries, jobs.topic_trends_daily, jobs.feed_topic_profile, jobs.label_score_summary)
+    before = [sorted(tuple(r) for r in job(spark, sf0001).collect()) for job in reports]
+
+    def refuse(*args, **kwargs):
+        raise TaxonomyTooLargeForBroadcast("forced for the test")
+
+    monkeypatch.setattr(cls, "taxonomy_matrix", refuse)
+    after = [sorted(tuple(r) for r in job(spark, sf0001).collect()) for job in reports]
+    for b, a in zip(before, after):
+        assert len(a) == len(b)
+        for rb, ra in zip(b, a):
+            assert ra == pytest.approx(rb) if any(isinstance(x, float) for x in rb) else ra == rb
