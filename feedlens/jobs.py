@@ -269,10 +269,13 @@ def classify_entries_long(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def band_percent_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels each entry text selects as the band widens from 0 to 100 percent."""
-    entries = read_entries(spark, base_dir, ("entry_id", "title", "content"))
-    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir, check=False), HASHED)
-    scored = cls.score_variants(clean_entries(entries), matrix, HASHED)
-    return cls.band_sweep(scored, matrix)
+    entries = clean_entries(read_entries(spark, base_dir, ("entry_id", "title", "content")))
+    topics = read_topics(spark, base_dir, check=False)
+    try:
+        matrix = cls.taxonomy_matrix(topics, HASHED)
+    except TaxonomyTooLargeForBroadcast:
+        return cls.band_sweep_blocked(entries, topics, HASHED)
+    return cls.band_sweep(cls.score_variants(entries, matrix, HASHED), matrix)
 
 
 def unmatched_entries(spark: SparkSession, base_dir: str) -> DataFrame:

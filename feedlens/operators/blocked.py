@@ -156,3 +156,82 @@ def blocked_match(
         "min_score", "max_score", "threshold",
         F.coalesce(F.col("matches"), empty).alias("matches"),
     )
+
+
+def blocked_band_counts(
+    texts: DataFrame,
+    keys: Sequence[str],
+    vector_col: str,
+    topics: DataFrame,
+    percents: Sequence[int],
+    block_bytes: int = DEFAULT_BLOCK_BYTES,
+    texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
+) -> DataFrame:
+    """Per text and percent: the threshold and the number of labels strictly above it.
+
+    Labels never span blocks, so per-block label counts add up exactly.
+    Returns ``keys..., percent, n_labels, threshold``.
+    """
+    keys = list(keys)
+    stats = topics.agg(F.count(F.lit(1)).alias("n"), F.max(F.size("vector")).alias("w")).first()
+    n_blocks = max(1, math.ceil(stats["n"] * max(stats["w"] or 1, 1) * 8 / block_bytes))
+    n_salts = max(1, math.ceil(texts.count() / texts_per_group))
+    t = texts.select(F.struct(*[F.col(k) for k in keys]).alias("k"), F.col(vector_col).alias("vec")).withColumn(
+        "salt", F.pmod(F.xxhash64("k"), F.lit(n_salts)).cast("int"))
+    t_rep = t.select("k", "vec", "salt", F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("block"))
+    p = topics.select(F.col("topic_id").cast("bigint").alias("topic_id"), "label", F.col("vector").alias("vec")) \
+        .withColumn("block", F.pmod(F.xxhash64("label"), F.lit(n_blocks)).cast("int"))
+    p_rep = p.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_salts - 1))).alias("salt"))
+    key_type = t.schema["k"].dataType
+
+    def ranges(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        s = _scores(left["vec"], right["vec"]) if not right.empty else np.full((len(left), 0), np.nan)
+        with np.errstate(all="ignore"):
+            lo = np.nanmin(np.where(np.isnan(s), np.inf, s), axis=1, initial=np.inf)
+            hi = np.nanmax(np.where(np.isnan(s), -np.inf, s), axis=1, initial=-np.inf)
+        return pd.DataFrame({"k": left["k"], "lo": np.where(np.isinf(lo), np.nan, lo),
+                             "hi": np.where(np.isinf(hi), np.nan, hi)})
+
+    range_schema = T.StructType([T.StructField("k", key_type), T.StructField("lo", T.DoubleType()),
+                                 T.StructField("hi", T.DoubleType())])
+    band = t_rep.groupBy("block", "salt").cogroup(p_rep.groupBy("block", "salt")).applyInPandas(ranges, range_schema) \
+        .groupBy("k").agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    pcts = F.array(*[F.lit(int(x)) for x in percents])
+    thresholds = band.select(
+        "k", F.transform(pcts, lambda pc: F.col("hi") - (F.col("hi") - F.col("lo")) * pc / F.lit(100)).alias("thr")
+    )
+
+    count_schema = T.StructType([T.StructField("k", key_type), T.StructField("i", T.IntegerType()),
+                                 T.StructField("n", T.LongType())])
+
+    def counts(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        if left.empty or right.empty:
+            return pd.DataFrame(columns=["k", "i", "n"])
+        s = _scores(left["vec"], right["vec"])
+        labels = pd.Series(right["label"].tolist())
+        codes, _ = pd.factorize(labels, use_na_sentinel=False)
+        n_labels = codes.max() + 1
+        best = np.full((len(left), n_labels), -np.inf)
+        filled = np.where(np.isnan(s), -np.inf, s)
+        for j in range(s.shape[1]):
+            best[:, codes[j]] = np.maximum(best[:, codes[j]], filled[:, j])
+        thr = np.stack([np.asarray(x, dtype=np.float64) for x in left["thr"]])
+        rows = []
+        for i in range(thr.shape[1]):
+            with np.errstate(invalid="ignore"):
+                n = np.sum(best > thr[:, i][:, None], axis=1)
+            rows.append(pd.DataFrame({"k": left["k"], "i": i, "n": n.astype("int64")}))
+        return pd.concat(rows, ignore_index=True)
+
+    t_thr = t_rep.join(thresholds, "k")
+    per_block = t_thr.groupBy("block", "salt").cogroup(p_rep.groupBy("block", "salt")).applyInPandas(counts, count_schema)
+    summed = per_block.groupBy("k", "i").agg(F.sum("n").alias("n_labels"))
+    rows = t.select("k").join(thresholds, "k", "left").select(
+        "k", F.posexplode(F.coalesce("thr", F.array_repeat(F.lit(None).cast("double"), len(percents)))).alias("i", "threshold"))
+    out = rows.join(summed, ["k", "i"], "left")
+    return out.select(
+        *[F.col(f"k.{c}").alias(c) for c in keys],
+        F.get(pcts, F.col("i")).alias("percent"),
+        F.coalesce(F.col("n_labels"), F.lit(0)).cast("int").alias("n_labels"),
+        "threshold",
+    )

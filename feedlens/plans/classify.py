@@ -16,7 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.encoders import Encoder, HashedBagOfWords, embedding
-from feedlens.operators.blocked import DEFAULT_BLOCK_BYTES, DEFAULT_TEXTS_PER_GROUP, blocked_match
+from feedlens.operators.blocked import (
+    DEFAULT_BLOCK_BYTES,
+    DEFAULT_TEXTS_PER_GROUP,
+    blocked_band_counts,
+    blocked_match,
+)
 from feedlens.operators.entries import text_variants, topic_labels, variant_texts
 from feedlens.operators.similarity import (
     DEFAULT_MAX_BROADCAST_BYTES,
@@ -245,3 +250,17 @@ def band_sweep(
         for name, p in VARIANTS
     ]
     return scored.select("entry_id", F.inline(F.concat(*per_variant)))
+
+
+def band_sweep_blocked(
+    cleaned: DataFrame,
+    topics: DataFrame,
+    encoder: Encoder = HASHED,
+    percents: Sequence[int] = (0, 5, 10, 20, 50, 100),
+) -> DataFrame:
+    """``band_sweep`` for taxonomies too large to broadcast, on the blocked plan."""
+    variants = text_variants(cleaned).filter("scored").select(
+        "entry_id", "content_type", embedding("embedded_text", encoder).alias("vector")
+    )
+    labelled = topic_labels(topics).withColumn("vector", embedding("topic", encoder))
+    return blocked_band_counts(variants, ["entry_id", "content_type"], "vector", labelled, percents)

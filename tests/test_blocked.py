@@ -82,3 +82,23 @@ def test_reports_agree_on_the_blocked_plan(spark, sf0001, monkeypatch):
         assert len(a) == len(b)
         for rb, ra in zip(b, a):
             assert ra == pytest.approx(rb) if any(isinstance(x, float) for x in rb) else ra == rb
+
+
+def test_band_sweep_agrees_on_the_blocked_plan(spark, sf0001, monkeypatch):
+    from feedlens import jobs
+    from feedlens.plans import classify as cls
+    from feedlens.operators.similarity import TaxonomyTooLargeForBroadcast
+
+    before = {(r.entry_id, r.content_type, r.percent): (r.n_labels, r.threshold)
+              for r in jobs.band_percent_sweep(spark, sf0001).collect()}
+
+    def refuse(*args, **kwargs):
+        raise TaxonomyTooLargeForBroadcast("forced for the test")
+
+    monkeypatch.setattr(cls, "taxonomy_matrix", refuse)
+    after = {(r.entry_id, r.content_type, r.percent): (r.n_labels, r.threshold)
+             for r in jobs.band_percent_sweep(spark, sf0001).collect()}
+    assert after.keys() == before.keys()
+    for key, (n, thr) in before.items():
+        assert after[key][0] == n, key
+        assert (after[key][1] is None) == (thr is None) and (thr is None or after[key][1] == pytest.approx(thr))
