@@ -63,9 +63,9 @@ def blocked_match(
 ) -> DataFrame:
     """Band selection of every text against every topic without a broadcast.
 
-    Returns ``keys..., n_scored, min_score, max_score, threshold, matches``
-    with ``matches`` the ranked ``array<struct<label, score, topic_id>>``,
-    identical to the broadcast plan.
+    ``keys`` must identify one text row. Returns ``keys..., n_scored,
+    min_score, max_score, threshold, matches`` with ``matches`` the ranked
+    ``array<struct<label, score, topic_id>>``, identical to the broadcast plan.
     """
     keys = list(keys)
     label_type = topics.schema[label_col].dataType

@@ -32,8 +32,8 @@ def variant_texts(title_text: str = "title_text", content_text: str = "content_t
     }
 
 
-def text_variants(cleaned: DataFrame) -> DataFrame:
-    """Three rows per entry: ``(entry_id, content_type, embedded_text, stored_text, scored)``."""
+def text_variants(cleaned: DataFrame, keys: tuple[str, ...] = ("entry_id",)) -> DataFrame:
+    """Three rows per entry: ``(keys..., content_type, embedded_text, stored_text, scored)``."""
     structs = [
         F.struct(
             F.lit(name).alias("content_type"),
@@ -43,7 +43,7 @@ def text_variants(cleaned: DataFrame) -> DataFrame:
         )
         for name, (emb, stored, scored) in variant_texts().items()
     ]
-    return cleaned.select("entry_id", F.inline(F.array(*structs)))
+    return cleaned.select(*keys, F.inline(F.array(*structs)))
 
 
 def newest_entries(entries: DataFrame, n: int, rows_per_partition: int = 1000) -> DataFrame:

@@ -170,21 +170,26 @@ def matched_blocked(
     percent: float = DEFAULT_PERCENT,
     block_bytes: int = DEFAULT_BLOCK_BYTES,
     texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
+    keys: tuple[str, ...] = ("entry_id",),
 ) -> DataFrame:
     """The blocked plan's counterpart of ``with_matches(score_variants(...))``.
 
+    ``keys`` identify one text row (for example entry and export time when
+    several versions of an entry are classified together).
+
     Scored variants are embedded as rows, matched with ``blocked_match`` and
     folded back to one row per entry with ``p_scored``, ``p_stored``,
     ``p_matches`` and ``t_n_scored`` beside the cleaned entry's columns.
     """
-    variants = text_variants(cleaned).filter("scored").select(
-        "entry_id", "content_type", embedding("embedded_text", encoder).alias("vector")
+    keys = tuple(keys)
+    variants = text_variants(cleaned, keys).filter("scored").select(
+        *keys, "content_type", embedding("embedded_text", encoder).alias("vector")
     )
     labelled = topic_labels(topics).withColumn("vector", embedding("topic", encoder))
     matched = blocked_match(
-        variants, ["entry_id", "content_type"], "vector", labelled, percent, block_bytes, texts_per_group
+        variants, [*keys, "content_type"], "vector", labelled, percent, block_bytes, texts_per_group
     )
-    folded = matched.groupBy("entry_id").agg(
+    folded = matched.groupBy(*keys).agg(
         *[F.first(F.when(F.col("content_type") == name, F.col("matches")), ignorenulls=True).alias(f"{p}_matches")
           for name, p in VARIANTS],
         F.first(F.when(F.col("content_type") == "feed_title", F.col("n_scored")), ignorenulls=True).alias("t_n_scored"),
@@ -194,9 +199,9 @@ def matched_blocked(
         "*", *[c for name, p in VARIANTS for c in (texts[name][2].alias(f"{p}_scored"), texts[name][1].alias(f"{p}_stored"))]
     )
     empty = F.array().cast("array<struct<label:string,score:double,topic_id:bigint>>")
-    joined = base.join(folded.withColumnRenamed("entry_id", "_e"), base["entry_id"] == F.col("_e"), "left")
+    joined = base.alias("b").join(folded.alias("f"), [F.col(f"b.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys], "left")
     return joined.select(
-        *base.columns,
+        *[F.col(f"b.{c}") for c in base.columns],
         *[F.coalesce(F.col(f"{p}_matches"), empty).alias(f"{p}_matches") for _, p in VARIANTS],
         F.coalesce(F.col("t_n_scored"), F.lit(0)).alias("t_n_scored"),
     )

@@ -102,3 +102,19 @@ def test_band_sweep_agrees_on_the_blocked_plan(spark, sf0001, monkeypatch):
     for key, (n, thr) in before.items():
         assert after[key][0] == n, key
         assert (after[key][1] is None) == (thr is None) and (thr is None or after[key][1] == pytest.approx(thr))
+
+
+def test_stream_classifier_on_the_blocked_plan(spark, sf0001, scratch):
+
+    from feedlens.plans import classify as cls
+    from feedlens.streaming import jobs as streams
+
+    exports = read_input(spark, sf0001, "feed_entries").dropDuplicates(["entry_id", "changed_at"]).orderBy("entry_id", "changed_at").limit(40)
+    topics = read_topics(spark, sf0001)
+    matrix = cls.taxonomy_matrix(topics, cls.HASHED)
+    broadcast = {(r.entry_id, r.changed_at): r for r in streams.classify_batch(exports, matrix, cls.HASHED, 1).collect()}
+    blocked = {(r.entry_id, r.changed_at): r for r in streams.classify_batch(exports, None, cls.HASHED, 1, topics).collect()}
+    assert blocked.keys() == broadcast.keys()
+    for eid, row in broadcast.items():
+        assert blocked[eid].related_topic_with_title == row.related_topic_with_title
+        assert blocked[eid].related_topic_with_title_and_content == row.related_topic_with_title_and_content
