@@ -20,6 +20,7 @@ def scored_row(run, entry, title="T", content="x", t=("a",), ts=(0.5,), c=("b",)
 
 
 def test_validation_reasons_in_order(spark):
+    # Staged rows made up for the test, several deliberately cut short or malformed.
     rows = [
         scored_row(1, 1),
         scored_row(1, 1),  # an exact repeat counts once
@@ -44,6 +45,7 @@ def test_validation_reasons_in_order(spark):
 
 
 def test_general_validation(spark):
+    # Made-up staged titles and replies, some deliberately not JSON.
     rows = [(1, 1, "T", "OpenAI", '["AI", "Data"]', D1), (1, 2, "T", "OpenAI", "AI, Data,", D1),
             (1, 3, None, "OpenAI", "[]", D1), (1, 4, "U", "OpenAI", None, D1), (1, 5, "V", "OpenAI", '["a", 2]', D1),
             (1, 6, "W", "OpenAI", "[]", D1)]
