@@ -118,3 +118,19 @@ def test_stream_classifier_on_the_blocked_plan(spark, sf0001, scratch):
     for eid, row in broadcast.items():
         assert blocked[eid].related_topic_with_title == row.related_topic_with_title
         assert blocked[eid].related_topic_with_title_and_content == row.related_topic_with_title_and_content
+
+
+def test_hourly_stream_on_the_blocked_plan(spark, sf0001, scratch, monkeypatch):
+    from feedlens.operators.similarity import TaxonomyTooLargeForBroadcast
+    from feedlens.plans import classify as cls
+    from feedlens.streaming import jobs as streams
+
+    topics = read_topics(spark, sf0001)
+    expected = streams.stream_hourly_counts(spark, sf0001, topics, f"{scratch}/a", f"{scratch}/ca")
+
+    def refuse(*args, **kwargs):
+        raise TaxonomyTooLargeForBroadcast("forced for the test")
+
+    monkeypatch.setattr(cls, "taxonomy_matrix", refuse)
+    got = streams.stream_hourly_counts(spark, sf0001, topics, f"{scratch}/b", f"{scratch}/cb")
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
