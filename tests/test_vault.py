@@ -109,3 +109,20 @@ def test_upsert_example(spark):
     registry, rejected = v.apply_algorithm_changes(changes)
     assert sorted((r.algorithm_id, r.algorithm_name) for r in registry.collect()) == [("m1", "new"), ("m2", "other")]
     assert [r.batch_id for r in rejected.collect()] == [3]
+
+
+def test_constraint_checks_find_planted_defects(spark, scratch):
+    vault = v.Vault(spark, f"{scratch}/vault").create()
+    jobs.load_scored(spark, vault, staged(spark))
+    # Rows made up for the test: a repeated hub key and a link naming no hub.
+    a = [*v.audit(dt.datetime(2026, 3, 1), "u", "taxonomy"), F.lit(1).cast("bigint").alias("run_id")]
+    hub = vault.read("hub_content").limit(1).select("hub_content_id", *a)
+    hub.write.mode("append").partitionBy("run_id").parquet(vault.path("hub_content"))
+    link = spark.createDataFrame([("L-made-up", "H-missing", None)],
+                                 "link_content_classification_id string, hub_content_id string, "
+                                 "hub_classification_id string").select("*", *a)
+    link.write.mode("append").partitionBy("run_id").parquet(vault.path("link_classified_content"))
+    got = {(r.table_name, r.check_name): r.violations for r in v.check_constraints(vault).collect() if r.violations}
+    assert got == {("hub_content", "duplicate_key"): 1,
+                   ("link_classified_content", "orphan_reference"): 1,
+                   ("link_classified_content", "null_required"): 1}
