@@ -50,28 +50,46 @@ def graph_nodes(arrays: DataFrame) -> DataFrame:
     return arrays.select(F.explode("labels").alias("label")).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """``(label, component)``: the smallest label reachable from each label.
+def component_edges(edges: DataFrame) -> DataFrame:
+    """``(node, component)``: each node of ``edges (a, b)`` that is not the smallest of its component, with that one.
 
-    Each round every node takes the smallest component id among itself and
-    its neighbours; it stops when a round changes nothing.
+    Alternates two steps that hang every node's neighbours on the smallest one
+    among them (Kiveris et al., Connected Components in MapReduce and Beyond,
+    2014) until nothing changes. Long chains shorten by half in each round.
     """
-    runtime.work_dir(nodes.sparkSession)
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    comp = nodes.select("label", F.col("label").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(comp, both["a"] == comp["label"]).groupBy("b").agg(
-            F.min("component").alias("offer")
+    runtime.work_dir(edges.sparkSession)
+
+    def hang(pairs: DataFrame, neighbours: DataFrame) -> DataFrame:
+        least = neighbours.groupBy("a").agg(F.min("b").alias("least"))
+        return pairs.join(least.withColumn("least", F.least("a", "least")), "a")
+
+    def total(links: DataFrame) -> tuple:
+        return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
+
+    # Links lead from the larger node to the smaller.
+    links = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a != b").distinct().checkpoint()
+    before, now = None, total(links)
+    while now != before and now[0]:
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        large = hang(both, both).where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        small = hang(large, large)
+        links = (
+            small.select(F.col("b").alias("a"), F.col("least").alias("b"))
+            .unionByName(small.select("a", F.col("least").alias("b")))
+            .where("a != b")
+            .distinct()
+            .checkpoint()
         )
-        nxt = comp.join(offers, comp["label"] == offers["b"], "left").select(
-            "label", F.least("component", F.coalesce("offer", "component")).alias("component")
-        ).checkpoint()
-        changed = nxt.join(comp.withColumnRenamed("component", "old"), "label").filter(
-            F.col("component") != F.col("old")
-        ).limit(1).count()
-        comp = nxt
-        if changed == 0:
-            break
+        before, now = now, total(links)
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(label, component, component_size)``: the smallest label reachable from each label."""
+    linked = component_edges(edges.select("a", "b"))
+    comp = nodes.join(linked, nodes["label"] == linked["node"], "left").select(
+        "label", F.coalesce("component", "label").alias("component")
+    )
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     return comp.join(sizes, "component").select("label", "component", "component_size")
 
