@@ -85,29 +85,67 @@ def _by_part(ids: list[int], sets: list[np.ndarray], parts: int) -> Iterator[pa.
 _PARTS = "part int, ids binary, counts binary, shingles binary"
 
 
-def _frequencies(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of one part: documents, the number of shingles each has in it, and in how many documents each of those is."""
+_BUCKETS = "bucket int, part int, ids binary, counts binary, found binary"
+
+
+def _frequencies(table: pa.Table, buckets: int, singles: bool) -> pa.Table:
+    """Of one part: in how many documents each shingle is, in one row for each bucket of documents.
+
+    With ``singles``, only how many of a document's shingles no other document has.
+    """
     joined = [b"".join(table.column(c).to_pylist()) for c in ("ids", "counts", "shingles")]
     ids, counts, shingles = (np.frombuffer(x, t) for x, t in zip(joined, (np.int64, np.int64, np.uint32)))
     order = np.argsort(shingles)
-    heads = np.flatnonzero(np.diff(shingles[order], prepend=-1) != 0) if len(order) else order
+    ordered = shingles[order]
+    heads = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
     lengths = np.diff(heads, append=len(order))
     found = np.empty(len(order), np.uint32)
     found[order] = np.repeat(lengths, lengths)
-    return ids, counts, found
+    starts = np.cumsum(counts) - counts
+    if singles:
+        found = np.add.reduceat(found == 1, starts, dtype=np.uint32)
+    bucket = ids % buckets
+    rows = {"bucket": [], "ids": [], "counts": [], "found": []}
+    for b in np.unique(bucket):
+        mine = bucket == b
+        values = found[mine if singles else np.repeat(mine, counts)]
+        for name, value in (("ids", ids[mine]), ("counts", counts[mine]), ("found", values)):
+            rows[name].append(value.tobytes())
+        rows["bucket"].append(b)
+    part = [table.column("part")[0].as_py()] * len(rows["bucket"])
+    binary = {k: pa.array(rows[k], pa.binary()) for k in ("ids", "counts", "found")}
+    return pa.table({"bucket": pa.array(rows["bucket"], pa.int32()), "part": pa.array(part, pa.int32()), **binary})
 
 
-def _count_single(table: pa.Table) -> pa.Table:
-    ids, counts, found = _frequencies(table)
-    single = np.add.reduceat((found == 1).astype(np.int64), np.cumsum(counts) - counts)
-    return pa.table({"doc_id": ids, "n": counts, "n_single": single})
+def _by_document(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Of one bucket: its documents in order, where each begins among the rows, and the rows' order, counts and values."""
+    table = table.sort_by("part")
+    joined = [b"".join(table.column(c).to_pylist()) for c in ("ids", "counts", "found")]
+    ids, counts, found = (np.frombuffer(x, t) for x, t in zip(joined, (np.int64, np.int64, np.uint32)))
+    order = np.argsort(ids, kind="stable")
+    docs, first = np.unique(ids[order], return_index=True)
+    return docs, first, order, counts, found
 
 
-def _count_all(table: pa.Table) -> pa.Table:
-    ids, counts, found = _frequencies(table)
+def _sum_singles(table: pa.Table) -> pa.Table:
+    docs, first, order, counts, found = _by_document(table)
+    sums = [np.add.reduceat(x[order].astype(np.int64), first) for x in (counts, found)]
+    return pa.table({"doc_id": docs, "n": sums[0], "n_single": sums[1]})
+
+
+def _join_found(table: pa.Table) -> pa.Table:
+    docs, first, order, counts, found = _by_document(table)
     pieces = np.split(found, np.cumsum(counts)[:-1])
-    part = pa.array([table.column("part")[0].as_py()] * len(ids), pa.int32())
-    return pa.table({"doc_id": ids, "part": part, "found": pa.array([p.tobytes() for p in pieces], pa.binary())})
+    joined = [b"".join(pieces[i].tobytes() for i in rows) for rows in np.split(order, first[1:])]
+    return pa.table({"doc_id": docs, "found": pa.array(joined, pa.binary())})
+
+
+def _counted(dealt: DataFrame, buckets: int, singles: bool) -> DataFrame:
+    """For every document of ``dealt``, ``n, n_single``, or ``found`` with the frequency of each of its shingles in order."""
+    found = dealt.groupBy("part").applyInArrow(lambda table: _frequencies(table, buckets, singles), _BUCKETS)
+    if singles:
+        return found.groupBy("bucket").applyInArrow(_sum_singles, "doc_id long, n long, n_single long")
+    return found.groupBy("bucket").applyInArrow(_join_found, "doc_id long, found binary")
 
 
 def _least_shared(n: int, percent: int) -> int:
@@ -129,9 +167,8 @@ def _in_global_order(sets: DataFrame, parts: int, percent: int) -> DataFrame:
     def order(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "shingles"):
             rows = {"n": [], "shingles": [], "found": [], "first": []}
-            for shingles, pieces in zip(batch.column("shingles").to_pylist(), batch.column("pieces").to_pylist()):
-                shingles = np.frombuffer(shingles, np.uint64)
-                found = np.frombuffer(b"".join(p["found"] for p in pieces), np.uint32)
+            for shingles, found in zip(batch.column("shingles").to_pylist(), batch.column("found").to_pylist()):
+                shingles, found = np.frombuffer(shingles, np.uint64), np.frombuffer(found, np.uint32)
                 by = np.lexsort((shingles, found))
                 shingles, found, n = shingles[by], found[by], len(by)
                 first = slice(int(np.searchsorted(found, 2)), n - _least_shared(n, percent) + 1)
@@ -142,12 +179,9 @@ def _in_global_order(sets: DataFrame, parts: int, percent: int) -> DataFrame:
                 {"doc_id": batch.column("doc_id"), **{k: pa.array(v, t) for (k, v), t in zip(rows.items(), types)}}
             )
 
-    found = sets.select("doc_id", "shingles").mapInArrow(deal, _PARTS).groupBy("part").applyInArrow(
-        _count_all, "doc_id long, part int, found binary"
-    )
-    pieces = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("part", "found"))).alias("pieces"))
+    found = _counted(sets.select("doc_id", "shingles").mapInArrow(deal, _PARTS), parts, singles=False)
     schema = "doc_id long, n long, shingles binary, found binary, first array<long>"
-    return sets.select("doc_id", "shingles").join(pieces, "doc_id").mapInArrow(order, schema)
+    return sets.select("doc_id", "shingles").join(found, "doc_id").mapInArrow(order, schema)
 
 
 def _links(ordered: DataFrame, percent: int) -> DataFrame:
@@ -203,8 +237,7 @@ def similar_documents(docs: DataFrame, n_words: int = 5, percent: int = 80) -> D
             digests = [xxhash.xxh3_128_digest(s) for s in sets]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "digest": digests, "shingles": pa.array(sets, pa.binary())})
 
-    counted = texts.mapInArrow(deal, _PARTS).groupBy("part").applyInArrow(_count_single, "doc_id long, n long, n_single long")
-    sizes = saved(counted.groupBy("doc_id").agg(F.sum("n").alias("n"), F.sum("n_single").alias("n_single")), "shingle-counts")
+    sizes = saved(_counted(texts.mapInArrow(deal, _PARTS), parts, singles=True), "shingle-counts")
 
     open_ids = sizes.where(100 * (F.col("n") - F.col("n_single")) >= percent * F.col("n")).select("doc_id")
     sets = saved(
