@@ -31,7 +31,7 @@ from tokenizers import Tokenizer
 from feedlens.llm.tables import read_table, slices
 
 #: Words, and transducer states, that a worker remembers before it starts afresh.
-MOST_WORDS, MOST_STATES = 1_000_000, 300_000
+MOST_WORDS, MOST_STATES = 500_000, 200_000
 
 #: Control characters that Python's str.split() takes for white space and the tokenizers don't.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -51,7 +51,7 @@ class TokenTransducer:
         self.made = {token: self.ranks[pair] for token, pair in self.parts.items()}
         stems = (t.removesuffix(self.end) for t in self.vocabulary)
         self.beginnings = {t[:i] for t in stems for i in range(1, len(t) + 1)}
-        self.adjacent = lru_cache(1_000_000)(self._adjacent)
+        self.adjacent = lru_cache(200_000)(self._adjacent)
         self._forget()
 
     def _forget(self) -> None:
