@@ -80,9 +80,9 @@ def fit(x: np.ndarray, y: np.ndarray, epochs: int = 30, rate: float = 0.02, deca
         return model
     balance = np.where(y == 1, len(y) / max(1, 2 * (y == 1).sum()), len(y) / max(1, 2 * (y == 0).sum()))
     moments = [[0.0, 0.0] for _ in range(3)]
-    step = 0
+    step, size = 0, min(256, max(8, len(y) // 32))
     for _ in range(epochs):
-        for rows in np.array_split(rng.permutation(len(y)), max(1, len(y) // 256)):
+        for rows in np.array_split(rng.permutation(len(y)), max(1, len(y) // size)):
             step += 1
             part = x[rows]
             error = (model.scores(part) - y[rows]) * balance[rows] / len(rows)
