@@ -8,8 +8,6 @@ vault, side tables, snapshots) write to a fresh folder under the session's
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +43,7 @@ from feedlens.plans import graph, learn, reports, tagging
 from feedlens.streaming import jobs as streams
 from feedlens.sources import sinks
 from feedlens.sources.schemas import RESULT_COLUMNS, VARIANT_COLUMNS
-from feedlens.sources.tables import read_entries, read_input, read_topics
+from feedlens.sources.tables import latest_versions, read_entries, read_input, read_topics
 
 HASHED = HashedBagOfWords()
 PERCENT = 10
@@ -201,9 +199,13 @@ _CLASSIFY_COLUMNS = ("entry_id", "feed_id", "title", "content", "created_at")
 
 def _matched(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | None = None) -> tuple[DataFrame, object]:
     """Cleaned entries with their per-variant matches; the matrix is None on the blocked plan."""
-    entries = read_entries(spark, base_dir, _CLASSIFY_COLUMNS)
-    if n is not None:
-        entries = newest_entries(entries, n).drop("rank")
+    if n is None:
+        entries = read_entries(spark, base_dir, _CLASSIFY_COLUMNS)
+    else:
+        # Chosen from narrow columns first, so only the chosen entries' texts leave the scan.
+        newest = newest_entries(read_entries(spark, base_dir, ("entry_id", "created_at")), n).select("entry_id")
+        exports = read_input(spark, base_dir, "feed_entries", (*_CLASSIFY_COLUMNS, "changed_at"))
+        entries = latest_versions(exports.join(F.broadcast(newest), "entry_id", "left_semi"), _CLASSIFY_COLUMNS)
     topics = read_topics(spark, base_dir, check=False)
     try:
         matrix = cls.taxonomy_matrix(topics, encoder)
@@ -213,6 +215,18 @@ def _matched(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | None =
     return cls.with_matches(scored, matrix, PERCENT), matrix
 
 
+def _matched_titles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """As ``_matched``, but only titles are read and scored."""
+    entries = read_entries(spark, base_dir, ("entry_id", "title")).withColumn("title_text", clean_html(F.col("title")))
+    entries = entries.withColumn("content_text", F.lit(""))
+    topics = read_topics(spark, base_dir, check=False)
+    try:
+        matrix = cls.taxonomy_matrix(topics, HASHED)
+    except TaxonomyTooLargeForBroadcast:
+        return cls.matched_blocked(entries, topics, HASHED, PERCENT)
+    return cls.with_matches(cls.score_variants(entries, matrix, HASHED), matrix, PERCENT)
+
+
 def _classified(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | None = None) -> DataFrame:
     matched, _ = _matched(spark, base_dir, encoder, n)
     return cls.wide_results(matched, encoder.name, runtime.run_date())
@@ -280,17 +294,17 @@ def band_percent_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unmatched_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries whose title selects no label, and why."""
-    return reports.unmatched_titles(_matched(spark, base_dir)[0])
+    return reports.unmatched_titles(_matched_titles(spark, base_dir))
 
 
 def label_score_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per label: how many titles select it and how strongly."""
-    return reports.label_scores(_matched(spark, base_dir)[0])
+    return reports.label_scores(_matched_titles(spark, base_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per label: approximate median and 90th percentile of its title scores."""
-    return reports.score_quantiles(_matched(spark, base_dir)[0])
+    return reports.score_quantiles(_matched_titles(spark, base_dir))
 
 
 def topic_trends_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -306,7 +320,7 @@ def feed_topic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def taxonomy_vs_generated_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per entry: overlap of taxonomy title labels and generated topics."""
     replies = read_input(spark, base_dir, "model_replies")
-    return reports.taxonomy_vs_generated(_matched(spark, base_dir)[0], replies)
+    return reports.taxonomy_vs_generated(_matched_titles(spark, base_dir), replies)
 
 
 # --- entry, feed and run reports ------------------------------------------
@@ -503,19 +517,19 @@ _LOADED = ("run_id", "entry_id", "content_type", "model_name", "content", "class
 _KEYS = ("provenance", "hub_content_id", "hub_classification_id", "link_content_classification_id")
 
 
-def _materialised(vault: Vault, rows: DataFrame) -> DataFrame:
-    """Write ``rows`` once under the vault and read them back, so the quarantine,
+def _materialised(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` once to the work folder and read them back, so the quarantine,
     the keys and the six table writes share one validation pass and a lost
     executor never recomputes it."""
-    folder = f"{vault.root}/_validated/{uuid.uuid4().hex}"
+    folder = runtime.run_folder(rows.sparkSession, "validated")
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def load_scored(spark: SparkSession, vault: Vault, staging: DataFrame) -> DataFrame:
     """Quarantine, then load valid taxonomy rows (three per row) into ``vault``."""
-    validated = _materialised(vault, stg.validate_scored(staging))
-    stg.quarantine(validated).write.mode("append").parquet(f"{vault.root}/_quarantine_scored")
+    validated = _materialised(stg.validate_scored(staging))
+    vault.append_quarantine("_quarantine_scored", stg.quarantine(validated))
     keyed = _keyed_scored(validated.filter(F.col("reason").isNull()).drop("reason"))
     load_keyed(vault, keyed, "taxonomy", runtime.load_clock(), runtime.current_user(spark))
     return keyed
@@ -523,8 +537,8 @@ def load_scored(spark: SparkSession, vault: Vault, staging: DataFrame) -> DataFr
 
 def load_general(spark: SparkSession, vault: Vault, staging: DataFrame) -> DataFrame:
     """Quarantine, then load valid generated-topics rows (one per row) into ``vault``."""
-    validated = _materialised(vault, stg.validate_general(staging))
-    stg.quarantine(validated).write.mode("append").parquet(f"{vault.root}/_quarantine_general")
+    validated = _materialised(stg.validate_general(staging))
+    vault.append_quarantine("_quarantine_general", stg.quarantine(validated))
     keyed = _keyed_general(validated.filter(F.col("reason").isNull()).drop("reason"))
     load_keyed(vault, keyed, "general", runtime.load_clock(), runtime.current_user(spark))
     return keyed

@@ -16,6 +16,7 @@ shuffled co-group instead.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -61,50 +62,32 @@ class TopicMatrix:
     def __post_init__(self) -> None:
         self._columns: dict[str, Column] = {}
 
-    def _constant(self, name: str, sql: str) -> Column:
-        # Built once per taxonomy from one SQL expression (one call into the JVM).
+    def _constant(self, name: str, values: list, kind: str) -> Column:
+        # Built once per taxonomy. The values travel as JSON text, so no label is ever read as SQL.
         if name not in self._columns:
-            self._columns[name] = F.expr(sql)
+            self._columns[name] = F.from_json(F.lit(json.dumps(values)), kind)
         return self._columns[name]
 
-    def _label_sql(self, value) -> str:
-        return _sql_literal(value, self.label_type)
-
     def ids_column(self) -> Column:
         """Constant ``array<bigint>`` of the topic ids, in score order."""
-        body = ", ".join(f"{int(i)}L" for i in self.topic_ids)
-        return self._constant("ids", f"array({body})")
+        return self._constant("ids", [int(i) for i in self.topic_ids], "array<bigint>")
 
     def labels_column(self) -> Column:
         """Constant array of the topic labels, in score order."""
-        body = ", ".join(self._label_sql(v) for v in self.labels)
-        return self._constant("labels", f"array({body})")
+        return self._constant("labels", self.labels, f"array<{self.label_type.simpleString()}>")
 
     def label_groups_column(self) -> Column:
         """Constant ``array<struct<label, ids, pos>>``: each distinct label with the
         topic ids and 0-based score positions of its topics, by ascending topic id."""
         groups: dict = {}
         for pos, (tid, label) in enumerate(zip(self.topic_ids, self.labels)):
-            groups.setdefault(label, []).append((tid, pos))
-        items = []
-        for label, members in groups.items():
-            members.sort()
-            ids = ", ".join(f"{int(t)}L" for t, _ in members)
-            pos = ", ".join(str(p) for _, p in members)
-            items.append(
-                f"named_struct('label', {self._label_sql(label)}, 'ids', array({ids}), 'pos', array({pos}))"
-            )
-        return self._constant("groups", f"array({', '.join(items)})")
-
-
-def _sql_literal(value, data_type: T.DataType) -> str:
-    """A Spark SQL literal of ``value`` with type ``data_type``."""
-    if value is None:
-        return f"CAST(NULL AS {data_type.simpleString()})"
-    if isinstance(data_type, T.StringType):
-        escaped = str(value).replace("\\", "\\\\").replace("'", "\\'")
-        return f"'{escaped}'"
-    return f"CAST({int(value)} AS {data_type.simpleString()})"
+            groups.setdefault(label, []).append((int(tid), pos))
+        items = [
+            {"label": label, "ids": [t for t, _ in sorted(members)], "pos": [p for _, p in sorted(members)]}
+            for label, members in groups.items()
+        ]
+        kind = f"array<struct<label: {self.label_type.simpleString()}, ids: array<bigint>, pos: array<int>>>"
+        return self._constant("groups", items, kind)
 
 
 def topic_matrix(

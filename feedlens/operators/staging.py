@@ -18,10 +18,15 @@ _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
 def _elements(text: Column) -> Column:
-    """``array<variant>`` of a JSON array text; null when not a JSON array."""
-    return F.call_function(
-        "try_variant_get", F.call_function("try_parse_json", text), F.lit("$"), F.lit("array<variant>")
-    )
+    """``array<variant>`` of a JSON array text; null when not a JSON array.
+
+    The parser ignores what follows a complete value. Only text that is one
+    whole value parses both as the element of an array and as an object's field.
+    """
+    element = F.call_function("try_parse_json", F.concat(F.lit("["), text, F.lit("]")))
+    field = F.call_function("try_parse_json", F.concat(F.lit('{"v":'), text, F.lit("}")))
+    array = F.call_function("try_variant_get", element, F.lit("$[0]"), F.lit("array<variant>"))
+    return F.when(field.isNotNull(), array)
 
 
 def _types(elements: Column) -> Column:

@@ -9,6 +9,8 @@ executor recomputes at most one round.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -99,7 +101,6 @@ def page_rank(
     edges: DataFrame,
     damping: float = 0.85,
     tol: float = 1e-12,
-    max_rounds: int = 10_000,
     check_every: int = 10,
 ) -> DataFrame:
     """``(label, rank_score)``: weighted PageRank, dangling mass spread evenly.
@@ -130,7 +131,7 @@ def page_rank(
     isolated_score = (1.0 - damping) / n / (1.0 - damping * k / n)
     base = (1.0 - damping) / n + damping * k * isolated_score / n
     rank = linked.select("label", F.lit(1.0 / n).alias("r")).checkpoint()
-    for done in range(1, max_rounds + 1):
+    for done in count(1):
         # Every linked node has a neighbour, so its new score is its inflow alone;
         # the previous scores are referenced once, keeping each round's plan linear.
         nxt = transitions.join(rank.select(F.col("label").alias("a"), F.col("r")), "a").groupBy("b").agg(

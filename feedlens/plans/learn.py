@@ -7,7 +7,6 @@ feature width and the category count) reach the driver.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -85,12 +84,13 @@ def predict_uncategorised(model: PipelineModel, labelled: DataFrame) -> DataFram
 
 
 def cluster_vectors(
-    texts: DataFrame, text_col: str = "text", encoder: Encoder = HashedBagOfWords(), k: int | None = None,
-    seed: int = 7,
+    texts: DataFrame, text_col: str = "text", encoder: Encoder = HashedBagOfWords(), k: int = 20,
+    seed: int = 7, max_iterations: int = 50,
 ) -> DataFrame:
     """K-means clusters of unit-length text vectors (cosine geometry).
 
-    ``k`` defaults to about ``sqrt(n / 2)``, at least 2 and at most 50.
+    There are ``k`` clusters, or as many as texts if these are fewer; k-means moves
+    the centres up to ``max_iterations`` times.
     Texts whose vector is all zeros form their own cluster, -1.
     """
     vec = texts.withColumn("vec", embedding(text_col, encoder))
@@ -102,12 +102,11 @@ def cluster_vectors(
     if n == 0:
         clustered = empty
     else:
-        k = k or max(2, min(50, int(math.sqrt(n / 2))))
         k = min(k, n)
         unit = Normalizer(inputCol="raw", outputCol="features", p=2.0).transform(
             nonzero.withColumn("raw", array_to_vector("vec"))
         )
-        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=50).fit(unit)
+        model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster", maxIter=max_iterations).fit(unit)
         clustered = model.transform(unit).select(*texts.columns, F.col("cluster").cast("int").alias("cluster"))
         clustered = clustered.unionByName(empty)
     sizes = clustered.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size"))

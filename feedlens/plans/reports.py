@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens.functions.times import utc_day
 from feedlens.functions.results import parse_reply
 from feedlens.functions.text import clean_html, normalize_status, strip_ws
 from feedlens.plans.tagging import chosen_replies
@@ -158,7 +159,7 @@ def entry_labels(matched: DataFrame) -> DataFrame:
 def topic_trends(matched: DataFrame) -> DataFrame:
     """Per UTC day of creation and label: entries the label was attached to."""
     rows = entry_labels(matched).filter(F.col("created_at").isNotNull())
-    return rows.groupBy(F.to_date("created_at").alias("day"), "label").agg(
+    return rows.groupBy(utc_day("created_at").alias("day"), "label").agg(
         F.count(F.lit(1)).alias("n_entries")
     )
 

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.functions.times import utc_day
 from feedlens.functions.results import flatten_reply, parse_reply
 from feedlens.functions.text import clean_html
 from feedlens.operators.entries import newest_entries
@@ -118,7 +119,7 @@ def tag_flat_text(
 
 def title_topic_map(entries: DataFrame, replies: DataFrame) -> DataFrame:
     """Per UTC day of ``created_at``: one map of cleaned title to flat-text topics."""
-    day = F.to_date(F.col("created_at")).alias("batch_date")
+    day = utc_day("created_at").alias("batch_date")
     winners = title_winners(entries, clean_html(F.col("title")), day)
     rows = winners.join(chosen_replies(replies), "entry_id").select(
         "batch_date", "feed_title", flatten_reply("text").alias("flat")

@@ -33,8 +33,11 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def load_clock() -> dt.datetime:
-    """The load time, taken once so every table of one load carries the same stamp."""
-    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    """The load time, taken once so every table of one load carries the same stamp.
+
+    It carries its time zone, so Spark stores the same instant wherever the driver runs.
+    """
+    return dt.datetime.now(dt.timezone.utc)
 
 
 def current_user(spark: SparkSession) -> str:

@@ -76,9 +76,8 @@ def latest_versions(exports: DataFrame, columns: Sequence[str] = ENTRY_COLUMNS)
     """Collapse repeated exports and revisions to each entry's latest version.
 
     One row per ``entry_id``: the export with the greatest ``changed_at``. Rows
-    equal in both are copies, so any of them is that version. ``max_by`` keeps
-    the aggregation partial on the map side, so repeated exports are merged
-    before the shuffle on ``entry_id``.
+    equal in both are copies, so any of them is that version. Rows are shuffled
+    once, by ``entry_id``; exports repeat too rarely for merging them earlier to pay.
     """
     payload = [c for c in columns if c not in ("entry_id",)]
     if "changed_at" not in payload:

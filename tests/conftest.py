@@ -21,8 +21,9 @@ def spark():
 
     checkpoints = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[4]")
         .appName("feedlens-tests")
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -142,3 +142,12 @@ def test_declared_schema_is_enforced(spark, scratch):
         os.path.join(scratch, "taxonomy_topics.parquet"))
     with pytest.raises(SchemaMismatchError):
         read_input(spark, scratch, "taxonomy_topics")
+
+
+def test_a_long_chain_is_one_component(spark):
+    from feedlens.plans import graph
+
+    nodes = spark.range(3000).selectExpr("id as label")
+    edges = spark.range(2999).selectExpr("id as a", "id + 1 as b")
+    found = graph.connected_components(nodes, edges).select("component", "component_size").distinct().collect()
+    assert [tuple(r) for r in found] == [(0, 3000)]

@@ -87,3 +87,13 @@ def test_empty_taxonomy_fails_clearly(spark):
     empty = spark.createDataFrame([], T.StructType([T.StructField("topic_id", T.LongType())]))
     with pytest.raises(EmptyTaxonomyError):
         require_topics(empty)
+
+
+def test_labels_are_never_read_as_sql(spark):
+    from feedlens.operators.similarity import topic_matrix
+
+    labels = ["x${env:HOME}y", "it's \\ \"quoted\"", "é 🎉", "", None]
+    topics = spark.createDataFrame([(i, s, [1.0, float(i)]) for i, s in enumerate(labels)], "topic_id long, label string, vector array<double>")
+    matrix = topic_matrix(spark, topics)
+    row = spark.range(1).select(matrix.labels_column().alias("all"), matrix.label_groups_column()["label"].alias("groups")).first()
+    assert row["all"] == labels == row["groups"]

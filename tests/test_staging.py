@@ -101,3 +101,14 @@ def test_exports(spark):
     flat = stg.export_flat_text(valid).first()
     assert flat.related_topic_with_title == "Womens health, AI ML"
     assert [float(x) for x in flat.prediction_score_title.split(", ")] == [0.5, 1e-05]
+
+
+def test_text_after_an_array_is_not_json(spark):
+    # Made-up corrupted results.
+    texts = ['["a"] x', '["a"],"b"', "[]]", "[]}", '["a"],"b":1', '["a"]', ' ["a", "b"] ', "[]"]
+    rows = [(1, i, "t", "m", text, None) for i, text in enumerate(texts)]
+    staged = spark.createDataFrame(
+        rows, "run_id long, entry_id long, feed_title string, model_name string, related_topic_with_title string, created_at date"
+    )
+    reasons = {r.entry_id: r.reason for r in stg.validate_general(staged).collect()}
+    assert [reasons[i] for i in range(8)] == ["not_json"] * 5 + [None] * 3

@@ -126,3 +126,37 @@ def test_constraint_checks_find_planted_defects(spark, scratch):
     assert got == {("hub_content", "duplicate_key"): 1,
                    ("link_classified_content", "orphan_reference"): 1,
                    ("link_classified_content", "null_required"): 1}
+
+
+def test_reloading_sets_rejected_rows_aside_once(spark, scratch):
+    vault = v.Vault(spark, f"{scratch}/vault").create()
+    rows = [(1, 1, "T", "OpenAI", '["AI"]', D1), (1, 2, "U", "OpenAI", "x,", D1), (1, 3, None, "OpenAI", "[]", D1)]
+    for _ in range(2):
+        jobs.load_general(spark, vault, spark.createDataFrame(rows, GENERAL_STAGING))
+    held = spark.read.parquet(vault.path("_quarantine_general"))
+    assert sorted((r.entry_id, r.reason) for r in held.collect()) == [(2, "not_json"), (3, "null_title")]
+
+
+def test_a_retried_run_records_its_new_status(spark, scratch):
+    vault = v.Vault(spark, f"{scratch}/vault").create()
+    loaded = spark.createDataFrame(
+        [], "run_id long, link_content_classification_id string, hub_content_id string, hub_classification_id string, model_name string"
+    )
+    for attempt, status in ((1, "failed"), (2, "success"), (2, "success")):
+        records = spark.createDataFrame([(7, "load", D1, status, attempt)],
+                                        "run_id long, hub_job_name string, run_date_time date, status string, attempts int")
+        v.record_jobs(vault, records, loaded, dt.datetime(2026, 3, attempt), "u")
+    details = vault.read("sat_job_job_detail").orderBy("created_at").collect()
+    assert [r.status for r in details] == ["failed", "success"]
+
+
+def test_repeated_rows_with_a_dangling_reference_all_count(spark, scratch):
+    vault = v.Vault(spark, f"{scratch}/vault").create()
+    a = [*v.audit(dt.datetime(2026, 3, 1), "u", "taxonomy"), F.lit(1).cast("bigint").alias("run_id")]
+    # Made up for the test: one satellite row, twice, that names no hub.
+    rows = spark.createDataFrame([("S", "H-missing", "text", "feed_title")] * 2,
+                                 "sat_content_id string, hub_content_id string, content string, content_type string")
+    rows.select("*", *a).write.mode("append").partitionBy("run_id").parquet(vault.path("sat_content_content_attribute"))
+    got = {(r.table_name, r.check_name): r.violations for r in v.check_constraints(vault).collect() if r.violations}
+    assert got == {("sat_content_content_attribute", "duplicate_key"): 1,
+                   ("sat_content_content_attribute", "orphan_reference"): 2}
