@@ -468,6 +468,20 @@ def tag_entries_from_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.append_general(out, runtime.run_folder(spark, "general_staging"))
 
 
+def tag_entries_json(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
+    """Tag entries from recorded replies and stage them in the stored text form the loader reads.
+
+    The counterpart of ``classify_entries_json``: topics as JSON array text, a
+    missing title as '', every row stamped with ``run_id``.
+    """
+    run = run_id if run_id is not None else int(runtime.load_clock().timestamp() * 1000)
+    staged = tag_entries_from_replies(spark, base_dir).select(
+        F.lit(run).cast("bigint").alias("run_id"), "entry_id", F.coalesce("feed_title", F.lit("")).alias("feed_title"),
+        "model_name", F.to_json("related_topic_with_title").alias("related_topic_with_title"), "created_at",
+    )
+    return sinks.append_rows(staged, runtime.run_folder(spark, "general_staging"))
+
+
 def tag_entries_flat_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """One flat-text topics row per cleaned title, appended to general staging."""
     entries = read_entries(spark, base_dir, ("entry_id", "title", "created_at"))
@@ -576,6 +590,23 @@ def general_topics_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return general_topics_view(vault)
 
 
+def publish_entry_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify and tag every entry, stage both results, and load them into a new vault; one row per loaded row.
+
+    Both model names are registered, and both reporting views read the new vault afterwards.
+    """
+    vault = _new_vault(spark)
+    run = int(runtime.load_clock().timestamp() * 1000)
+    loaded = load_scored(spark, vault, classify_entries_json(spark, base_dir, run)).unionByName(
+        load_general(spark, vault, tag_entries_json(spark, base_dir, run + 1))
+    )
+    scored_topics_view(vault)
+    general_topics_view(vault)
+    return loaded.select(
+        "provenance", "entry_id", "content_type", "model_name", "content", F.col("classification").alias("topics"), "scores"
+    )
+
+
 def upsert_algorithms(spark: SparkSession, base_dir: str) -> DataFrame:
     """Apply registry change batches; write the registry as a new snapshot.
 
