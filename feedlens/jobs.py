@@ -17,15 +17,7 @@ from feedlens.functions.text import clean_html
 from feedlens.operators import staging as stg
 from feedlens.operators.encoders import HashedBagOfWords, SeededRandom, embedding
 from feedlens.operators.entries import clean_entries, newest_entries, text_variants, topic_labels
-from feedlens.operators.blocked import blocked_match
-from feedlens.operators.similarity import (
-    TaxonomyTooLargeForBroadcast,
-    band_stats,
-    scored_topics,
-    select_band,
-    topic_matrix,
-    vector_scores,
-)
+from feedlens.operators.similarity import TopicMatrix, pair_scores, topic_matrix, vector_bands
 from feedlens.operators.vault import (
     Vault,
     apply_algorithm_changes,
@@ -51,8 +43,6 @@ PERCENT = 10
 EMBEDDED_TOPIC_IDS_BELOW = 40
 
 
-
-
 # --- reading and cleaning ---------------------------------------------------
 
 
@@ -120,74 +110,38 @@ def embed_baseline(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFra
 # --- scoring embedded vectors -----------------------------------------------
 
 
-def _embedded_scores(spark: SparkSession, base_dir: str) -> tuple[DataFrame, object]:
-    topics, texts = _embedded_split(spark, base_dir)
-    matrix = topic_matrix(spark, topics, "vec_id", "label", "embedding")
-    scored = texts.select(F.col("vec_id").alias("text_id"), vector_scores(matrix, "embedding").alias("scores"))
-    return scored, matrix
+def _embedded(spark: SparkSession, base_dir: str) -> tuple[DataFrame, TopicMatrix]:
+    """The texts of the embeddings table, and its topics."""
+    vectors = read_input(spark, base_dir, "embeddings")
+    is_topic = F.col("vec_id") < EMBEDDED_TOPIC_IDS_BELOW
+    return vectors.filter(~is_topic), topic_matrix(spark, vectors.filter(is_topic), "vec_id", "label", "embedding")
 
 
 def topic_similarity_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cosine score of every (text, topic) pair of the embeddings table."""
-    scored, matrix = _embedded_scores(spark, base_dir)
-    return scored.select("text_id", F.explode(scored_topics(F.col("scores"), matrix)).alias("p")).select(
-        "text_id", F.col("p.topic_id").alias("topic_id"), F.col("p.label").alias("label"),
-        F.col("p.score").alias("score"),
-    )
-
-
-def _embedded_split(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    emb = read_input(spark, base_dir, "embeddings")
-    return emb.filter(F.col("vec_id") < EMBEDDED_TOPIC_IDS_BELOW), emb.filter(F.col("vec_id") >= EMBEDDED_TOPIC_IDS_BELOW)
-
-
-def _embedded_blocked(spark: SparkSession, base_dir: str, percent: float) -> DataFrame:
-    topics, texts = _embedded_split(spark, base_dir)
-    return blocked_match(texts, ["vec_id"], "embedding", topics, percent, id_col="vec_id", label_col="label",
-                         topic_vector_col="embedding").withColumnRenamed("vec_id", "text_id")
+    texts, matrix = _embedded(spark, base_dir)
+    return pair_scores(texts, matrix, "vec_id", "embedding", PERCENT).select("text_id", "topic_id", "label", "score")
 
 
 def text_score_bands(spark: SparkSession, base_dir: str, percent: float = PERCENT) -> DataFrame:
     """Each text's score count, range and selection threshold."""
-    try:
-        scored, _ = _embedded_scores(spark, base_dir)
-    except TaxonomyTooLargeForBroadcast:
-        return _embedded_blocked(spark, base_dir, percent).select(
-            "text_id", "n_scored", "min_score", "max_score", "threshold")
-    stats = band_stats(F.col("scores"), percent)
-    return scored.select(
-        "text_id", stats["n_scored"].cast("int").alias("n_scored"),
-        stats["min_score"].alias("min_score"), stats["max_score"].alias("max_score"),
-        stats["threshold"].alias("threshold"),
-    )
+    texts, matrix = _embedded(spark, base_dir)
+    bands = texts.select(F.col("vec_id").alias("text_id"), vector_bands(matrix, "embedding", percent).alias("b"))
+    return bands.select("text_id", "b.n_scored", "b.min_score", "b.max_score", "b.threshold")
 
 
 def rank_topic_scores(spark: SparkSession, base_dir: str, percent: float = PERCENT) -> DataFrame:
     """Every scored topic of each text, ranked, with its in-band flag."""
-    scored, matrix = _embedded_scores(spark, base_dir)
-    thr = band_stats(F.col("scores"), percent)["threshold"]
-    items = F.filter(scored_topics(F.col("scores"), matrix), lambda x: x["score"].isNotNull())
-    ordered = F.array_sort(
-        F.transform(items, lambda x: F.struct((-x["score"]).alias("neg"), x["topic_id"].alias("topic_id"),
-                                              x["label"].alias("label"), x["score"].alias("score")))
-    )
-    return scored.select("text_id", thr.alias("thr"), F.posexplode(ordered).alias("pos", "x")).select(
-        "text_id", F.col("x.topic_id").alias("topic_id"), F.col("x.label").alias("label"),
-        F.col("x.score").alias("score"), (F.col("pos") + 1).cast("int").alias("rank"),
-        (F.col("x.score") > F.col("thr")).alias("in_band"),
-    )
+    texts, matrix = _embedded(spark, base_dir)
+    return pair_scores(texts, matrix, "vec_id", "embedding", percent).filter(F.col("score").isNotNull())
 
 
 def match_embedded_topics(spark: SparkSession, base_dir: str, percent: float = PERCENT) -> DataFrame:
-    """Each embedded text's in-band labels, best first (blocked plan past the broadcast bound)."""
-    try:
-        scored, matrix = _embedded_scores(spark, base_dir)
-        thr = band_stats(F.col("scores"), percent)["threshold"]
-        matched = scored.select("text_id", select_band(F.col("scores"), matrix, thr).alias("matches"))
-    except TaxonomyTooLargeForBroadcast:
-        matched = _embedded_blocked(spark, base_dir, percent).select("text_id", "matches")
-    return matched.select("text_id", F.posexplode("matches").alias("pos", "m")).select(
-        F.col("text_id").alias("vec_id"), F.col("m.label").alias("label"), F.col("m.score").alias("score"),
+    """Each embedded text's in-band labels, best first."""
+    texts, matrix = _embedded(spark, base_dir)
+    bands = texts.select("vec_id", vector_bands(matrix, "embedding", percent).alias("b"))
+    return bands.select("vec_id", F.posexplode(matrix.matches("b")).alias("pos", "m")).select(
+        "vec_id", F.col("m.label").alias("label"), F.col("m.score").alias("score"),
         (F.col("pos") + 1).cast("int").alias("rank"),
     )
 
@@ -197,8 +151,8 @@ def match_embedded_topics(spark: SparkSession, base_dir: str, percent: float = P
 _CLASSIFY_COLUMNS = ("entry_id", "feed_id", "title", "content", "created_at")
 
 
-def _matched(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | None = None) -> tuple[DataFrame, object]:
-    """Cleaned entries with their per-variant matches; the matrix is None on the blocked plan."""
+def _matched(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | None = None) -> DataFrame:
+    """Cleaned entries with their per-variant matches."""
     if n is None:
         entries = read_entries(spark, base_dir, _CLASSIFY_COLUMNS)
     else:
@@ -206,29 +160,20 @@ def _matched(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | None =
         newest = newest_entries(read_entries(spark, base_dir, ("entry_id", "created_at")), n).select("entry_id")
         exports = read_input(spark, base_dir, "feed_entries", (*_CLASSIFY_COLUMNS, "changed_at"))
         entries = latest_versions(exports.join(F.broadcast(newest), "entry_id", "left_semi"), _CLASSIFY_COLUMNS)
-    topics = read_topics(spark, base_dir, check=False)
-    try:
-        matrix = cls.taxonomy_matrix(topics, encoder)
-    except TaxonomyTooLargeForBroadcast:
-        return cls.matched_blocked(clean_entries(entries), topics, encoder, PERCENT), None
-    scored = cls.score_variants(clean_entries(entries), matrix, encoder)
-    return cls.with_matches(scored, matrix, PERCENT), matrix
+    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir, check=False), encoder)
+    return cls.match_variants(clean_entries(entries), matrix, encoder, PERCENT)
 
 
 def _matched_titles(spark: SparkSession, base_dir: str) -> DataFrame:
     """As ``_matched``, but only titles are read and scored."""
     entries = read_entries(spark, base_dir, ("entry_id", "title")).withColumn("title_text", clean_html(F.col("title")))
     entries = entries.withColumn("content_text", F.lit(""))
-    topics = read_topics(spark, base_dir, check=False)
-    try:
-        matrix = cls.taxonomy_matrix(topics, HASHED)
-    except TaxonomyTooLargeForBroadcast:
-        return cls.matched_blocked(entries, topics, HASHED, PERCENT)
-    return cls.with_matches(cls.score_variants(entries, matrix, HASHED), matrix, PERCENT)
+    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir, check=False), HASHED)
+    return cls.match_variants(entries, matrix, HASHED, PERCENT)
 
 
 def _classified(spark: SparkSession, base_dir: str, encoder=HASHED, n: int | None = None) -> DataFrame:
-    matched, _ = _matched(spark, base_dir, encoder, n)
+    matched = _matched(spark, base_dir, encoder, n)
     return cls.wide_results(matched, encoder.name, runtime.run_date())
 
 
@@ -277,19 +222,14 @@ def classify_entries_flat_text(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def classify_entries_long(spark: SparkSession, base_dir: str) -> DataFrame:
     """Taxonomy results in the long working form: one row per selected label."""
-    matched, _ = _matched(spark, base_dir)
+    matched = _matched(spark, base_dir)
     return cls.long_results(matched)
 
 
 def band_percent_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Labels each entry text selects as the band widens from 0 to 100 percent."""
     entries = clean_entries(read_entries(spark, base_dir, ("entry_id", "title", "content")))
-    topics = read_topics(spark, base_dir, check=False)
-    try:
-        matrix = cls.taxonomy_matrix(topics, HASHED)
-    except TaxonomyTooLargeForBroadcast:
-        return cls.band_sweep_blocked(entries, topics, HASHED)
-    return cls.band_sweep(cls.score_variants(entries, matrix, HASHED), matrix)
+    return cls.band_sweep(entries, cls.taxonomy_matrix(read_topics(spark, base_dir, check=False), HASHED))
 
 
 def unmatched_entries(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -309,12 +249,12 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_trends_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per day and label: entries the label is attached to."""
-    return reports.topic_trends(_matched(spark, base_dir)[0])
+    return reports.topic_trends(_matched(spark, base_dir))
 
 
 def feed_topic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each feed's five most frequent labels."""
-    return reports.feed_profile(_matched(spark, base_dir)[0])
+    return reports.feed_profile(_matched(spark, base_dir))
 
 
 def taxonomy_vs_generated_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -666,14 +606,14 @@ def check_vault_constraints(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def topic_cooccurrence_components(spark: SparkSession, base_dir: str, min_entries: int = 3) -> DataFrame:
     """Families of labels repeatedly selected together (connected components)."""
-    arrays = graph.label_arrays(_matched(spark, base_dir)[0])
+    arrays = graph.label_arrays(_matched(spark, base_dir))
     arrays = _checkpointed(arrays)
     return graph.connected_components(graph.graph_nodes(arrays), graph.co_selection_edges(arrays, min_entries))
 
 
 def topic_cooccurrence_rank(spark: SparkSession, base_dir: str, min_entries: int = 3) -> DataFrame:
     """Hub labels of the co-selection graph, by weighted PageRank."""
-    arrays = _checkpointed(graph.label_arrays(_matched(spark, base_dir)[0]))
+    arrays = _checkpointed(graph.label_arrays(_matched(spark, base_dir)))
     return graph.page_rank(graph.graph_nodes(arrays), graph.co_selection_edges(arrays, min_entries))
 
 
@@ -684,7 +624,7 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 def cluster_unmatched_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clusters of the entries whose title matches no label, as candidate new topics."""
-    matched, _ = _matched(spark, base_dir)
+    matched = _matched(spark, base_dir)
     unmatched = reports.unmatched_titles(matched)
     texts = matched.join(unmatched, "entry_id").select(
         "entry_id", "reason", F.concat_ws(" ", "title_text", "content_text").alias("text")

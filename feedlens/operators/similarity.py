@@ -1,93 +1,148 @@
 """Cosine scoring of texts against the taxonomy, and band selection.
 
-Scoring is the expensive step: every text is compared with every topic.
-The taxonomy is a dimension table, so the default plan broadcasts its vector
-matrix (after checking its size) and scores each text inside its own
-partition: one Arrow-batched pandas UDF does the matrix product for a batch of
-texts and returns the text's score array, aligned with the topic order.
-Everything after that (score range, threshold, label merge, ranking) is done
-with built-in array functions on that row, so no pair of (text, topic) is ever
-materialised as a row and no shuffle follows.
-
-When the matrix is larger than the broadcast bound, ``blocked_scores`` in
-``feedlens.operators.blocked`` scores texts against topic blocks with a
-shuffled co-group instead.
+Scoring is the expensive step: every text is compared with every topic. The
+taxonomy is a dimension table whose size is checked before it is broadcast.
+Texts are scored where they lie, by Arrow-batched pandas UDFs: a slice of texts
+at a time is multiplied with the topic vectors, and only the labels in the band
+return to Spark. Memory in a worker is the taxonomy and one slice of scores,
+whatever the number of topics, and no (text, topic) row is shuffled.
+
+The band of a text holds the topics that score strictly above
+``max - (max - min) * percent / 100`` of its own scores. Each label keeps its
+best score and the smallest topic id that gives it; labels rank by score, ties
+by topic id. A score is null when either vector is null, empty or all zeros, or
+when their lengths differ.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlens.operators.encoders import Encoder
 
-# Default bound on the broadcast topic matrix (float64 bytes). Above it the
-# blocked, shuffled plan is used.
-DEFAULT_MAX_BROADCAST_BYTES = 256 * 1024 * 1024
-# Each text's score array holds one value per topic and crosses from Python
-# to the JVM; above this many topics the blocked plan, which returns only
-# in-band labels, moves less data.
-DEFAULT_MAX_ROW_TOPICS = 16_384
+#: Largest taxonomy, in bytes of float64 vectors, that is sent to the workers. Raise it with their memory.
+MAX_TAXONOMY_BYTES = 512 * 1024 * 1024
+#: Scores that a worker holds at once (one text's scores at least).
+SLICE_SCORES = 1_000_000
+
+
+class TaxonomyTooLarge(RuntimeError):
+    """The topic vectors exceed the memory set aside for them in each worker."""
+
+
+class Topics:
+    """Topic ids, labels and vectors in the order of the ids."""
+
+    def __init__(self, ids: np.ndarray, labels: list, vectors: pa.ListArray):
+        self.ids = ids
+        self.labels = np.empty(len(labels), dtype=object)
+        self.labels[:] = labels
+        numbers: dict = {}
+        self.label_numbers = np.array([numbers.setdefault(x, len(numbers)) for x in labels], dtype=np.int64)
+        self.n_labels = len(numbers)
+        # Equal vectors are scored once, so that their scores are equal to the last bit.
+        self.groups = []
+        widths = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+        for width in np.unique(widths[widths > 0]).tolist():
+            positions = np.flatnonzero(widths == width)
+            values = vectors.take(pa.array(positions)).flatten().to_numpy(zero_copy_only=False)
+            distinct, which = np.unique(values.astype(np.float64).reshape(-1, width), axis=0, return_inverse=True)
+            self.groups.append((width, positions, which.reshape(-1), distinct, _lengths(distinct)))
+
+    def scores(self, vectors: Sequence) -> np.ndarray:
+        """One row for each vector with its score for every topic, NaN where there is none."""
+        out = np.full((len(vectors), len(self.ids)), np.nan)
+        widths = np.array([-1 if v is None else len(v) for v in vectors])
+        for width, positions, which, topics, topic_lengths in self.groups:
+            rows = np.flatnonzero(widths == width)
+            if rows.size:
+                x = np.stack([np.asarray(vectors[i], dtype=np.float64) for i in rows])
+                norms = _lengths(x)[:, None] * topic_lengths
+                norms[norms == 0] = np.nan
+                out[np.ix_(rows, positions)] = (x @ topics.T / norms)[:, which]
+        return out
+
+    def slices(self, items: Sequence, encode: Callable[[Sequence], Sequence]) -> Iterator[np.ndarray]:
+        """The scores of all items in order, a bounded number at a time."""
+        rows = max(1, SLICE_SCORES // max(1, len(self.ids)))
+        for start in range(0, len(items), rows):
+            yield self.scores(encode(items[start : start + rows]))
+
+    def bands(self, slices: Iterable[np.ndarray], percent: float) -> Iterator[tuple]:
+        """For each text the values of ``band_type``: its score range and the labels in its band."""
+        for s in slices:
+            low, high = _range(s)
+            threshold = band_threshold(low, high, percent)
+            text, topic = np.nonzero(s > threshold[:, None])
+            score = s[text, topic]
+            best_first = np.lexsort((-score, text))
+            text, topic, score = text[best_first], topic[best_first], score[best_first]
+            _, first = np.unique(text * self.n_labels + self.label_numbers[topic], return_index=True)
+            first.sort()
+            text, topic, score = text[first], topic[first], score[first]
+            ends = np.searchsorted(text, np.arange(1, len(s)))
+            yield from zip(
+                np.sum(~np.isnan(s), axis=1), low, high, threshold,
+                np.split(self.labels[topic], ends), np.split(score, ends), np.split(self.ids[topic], ends),
+            )
 
+    def label_counts(self, slices: Iterable[np.ndarray], percents: Sequence[float]) -> Iterator[tuple]:
+        """For each text the number of labels in its band, and the threshold, at every percent."""
+        by_label = np.argsort(self.label_numbers, kind="stable")
+        starts = np.searchsorted(self.label_numbers[by_label], np.arange(self.n_labels))
+        for s in slices:
+            low, high = _range(s)
+            best = np.fmax.reduceat(s[:, by_label], starts, axis=1)
+            thresholds = np.stack([band_threshold(low, high, p) for p in percents], axis=1)
+            counts = np.stack([np.sum(best > t[:, None], axis=1) for t in thresholds.T], axis=1)
+            yield from zip(counts, thresholds)
 
-class TaxonomyTooLargeForBroadcast(RuntimeError):
-    """The topic matrix exceeds the broadcast bound."""
 
+def _lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
-@dataclass
-class TopicMatrix:
-    """A broadcast taxonomy: topic ids and labels in order, and their vectors.
 
-    ``groups`` (held in the broadcast) maps each vector length to the positions
-    of the topics of that length, their float64 matrix and norms; topics with
-    a null or empty vector score null against everything.
-    """
+def _range(scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.fmin.reduce(scores, axis=1, initial=np.nan), np.fmax.reduce(scores, axis=1, initial=np.nan)
+
+
+def band_threshold(low, high, percent):
+    """``high - (high - low) * percent / 100``, in that order of operations."""
+    return high - (high - low) * percent / 100
+
+
+@dataclass(frozen=True)
+class TopicMatrix:
+    """A broadcast taxonomy and the type of its labels."""
 
-    topic_ids: list[int]
-    labels: list
     label_type: T.DataType
     broadcast: object
 
-    @property
-    def size(self) -> int:
-        return len(self.topic_ids)
-
-    def __post_init__(self) -> None:
-        self._columns: dict[str, Column] = {}
-
-    def _constant(self, name: str, values: list, kind: str) -> Column:
-        # Built once per taxonomy. The values travel as JSON text, so no label is ever read as SQL.
-        if name not in self._columns:
-            self._columns[name] = F.from_json(F.lit(json.dumps(values)), kind)
-        return self._columns[name]
-
-    def ids_column(self) -> Column:
-        """Constant ``array<bigint>`` of the topic ids, in score order."""
-        return self._constant("ids", [int(i) for i in self.topic_ids], "array<bigint>")
-
-    def labels_column(self) -> Column:
-        """Constant array of the topic labels, in score order."""
-        return self._constant("labels", self.labels, f"array<{self.label_type.simpleString()}>")
-
-    def label_groups_column(self) -> Column:
-        """Constant ``array<struct<label, ids, pos>>``: each distinct label with the
-        topic ids and 0-based score positions of its topics, by ascending topic id."""
-        groups: dict = {}
-        for pos, (tid, label) in enumerate(zip(self.topic_ids, self.labels)):
-            groups.setdefault(label, []).append((int(tid), pos))
-        items = [
-            {"label": label, "ids": [t for t, _ in sorted(members)], "pos": [p for _, p in sorted(members)]}
-            for label, members in groups.items()
+    def band_type(self) -> list[T.StructField]:
+        return [
+            T.StructField("n_scored", T.IntegerType()),
+            T.StructField("min_score", T.DoubleType()),
+            T.StructField("max_score", T.DoubleType()),
+            T.StructField("threshold", T.DoubleType()),
+            T.StructField("labels", T.ArrayType(self.label_type)),
+            T.StructField("scores", T.ArrayType(T.DoubleType())),
+            T.StructField("topic_ids", T.ArrayType(T.LongType())),
         ]
-        kind = f"array<struct<label: {self.label_type.simpleString()}, ids: array<bigint>, pos: array<int>>>"
-        return self._constant("groups", items, kind)
+
+    def matches(self, band: str, prefix: str = "") -> Column:
+        """The labels of a band column in rank order, as ``array<struct<label, score, topic_id>>``."""
+        kind = f"array<struct<label: {self.label_type.simpleString()}, score: double, topic_id: bigint>>"
+        parts = [F.col(f"{band}.{prefix}{name}") for name in ("labels", "scores", "topic_ids")]
+        return F.coalesce(F.arrays_zip(*parts).cast(kind), F.array().cast(kind))
 
 
 def topic_matrix(
@@ -96,258 +151,110 @@ def topic_matrix(
     id_col: str = "topic_id",
     label_col: str = "label",
     vector_col: str = "vector",
-    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    width: int | None = None,
-    count: int | None = None,
-    max_topics: int = DEFAULT_MAX_ROW_TOPICS,
+    max_bytes: int = MAX_TAXONOMY_BYTES,
 ) -> TopicMatrix:
-    """Collect and broadcast the topic vectors after checking their total size.
-
-    ``width`` (the vector length, when the encoder fixes it) and ``count``
-    spare the scans that would otherwise measure them. Raises
-    ``TaxonomyTooLargeForBroadcast`` when ``count * width * 8`` exceeds
-    ``max_bytes`` or there are more than ``max_topics`` topics; callers then
-    use the blocked plan.
-    """
-    if count is None:
-        count = topics.count()
-    if width is None:
-        width = topics.agg(F.max(F.size(vector_col))).first()[0] or 0
-    if count * max(int(width), 1) * 8 > max_bytes or count > max_topics:
-        raise TaxonomyTooLargeForBroadcast(
-            f"{count} topics of width {width}: over {max_bytes} bytes or {max_topics} topics"
-        )
-    label_type = topics.schema[label_col].dataType
-    rows = topics.select(id_col, label_col, vector_col).orderBy(id_col).collect()
-    ids = [r[0] for r in rows]
-    labels = [r[1] for r in rows]
-    by_dim: dict[int, list[int]] = {}
-    for pos, r in enumerate(rows):
-        if r[2] is not None and len(r[2]) > 0:
-            by_dim.setdefault(len(r[2]), []).append(pos)
-    groups = []
-    for dim, positions in by_dim.items():
-        mat = np.asarray([rows[p][2] for p in positions], dtype=np.float64)
-        norms = np.sqrt(np.einsum("ij,ij->i", mat, mat))
-        groups.append((dim, np.asarray(positions), mat, norms))
-    bc = spark.sparkContext.broadcast((len(rows), groups))
-    return TopicMatrix(ids, labels, label_type, bc)
-
-
-def _cosine_rows(vectors: list, total: int, groups) -> np.ndarray:
-    """Scores of each vector against every topic; NaN where undefined.
-
-    Arrow turns NaN into null on the way back to the JVM.
-    """
-    n = len(vectors)
-    out = np.full((n, total), np.nan)
-    lengths = np.asarray([len(v) if v is not None else -1 for v in vectors])
-    for dim, positions, mat, tnorm in groups:
-        rows = np.nonzero(lengths == dim)[0]
-        if rows.size == 0:
-            continue
-        x = np.stack([np.asarray(vectors[i], dtype=np.float64) for i in rows])
-        dots = x @ mat.T
-        xnorm = np.sqrt(np.einsum("ij,ij->i", x, x))
-        denom = xnorm[:, None] * tnorm[None, :]
-        with np.errstate(divide="ignore", invalid="ignore"):
-            s = dots / denom
-        s[denom == 0] = np.nan
-        out[np.ix_(rows, positions)] = s
-    return out
-
-
-def vector_scores(matrix: TopicMatrix, vector: Column | str) -> Column:
-    """``array<double>`` of cosine scores of a vector column against every topic.
-
-    Element ``i`` belongs to ``matrix.topic_ids[i]``; it is null when either
-    vector is null, empty or all zeros, or when the lengths differ.
-    """
-    bc = matrix.broadcast
+    """Broadcast the topics after a check of their size; ``TaxonomyTooLarge`` beyond ``max_bytes``."""
+    size = topics.agg(F.sum(F.greatest(F.size(vector_col), F.lit(1)).cast("long")) * 8).first()[0] or 0
+    if size > max_bytes:
+        raise TaxonomyTooLarge(f"topic vectors of {size} bytes, over the limit of {max_bytes}")
+    table = topics.select(
+        F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
+    ).orderBy("id").toArrow()
+    held = Topics(table["id"].to_numpy(), table["label"].to_pylist(), table["vector"].combine_chunks())
+    return TopicMatrix(topics.schema[label_col].dataType, spark.sparkContext.broadcast(held))
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        total, groups = bc.value
-        for vecs in batches:
-            yield pd.Series(list(_cosine_rows(list(vecs), total, groups)))
 
-    c = F.col(vector) if isinstance(vector, str) else vector
-    return score(c)
+def _frame(rows: Iterable[tuple], names: Sequence[str]) -> pd.DataFrame:
+    columns = list(zip(*rows)) or [()] * len(names)
+    return pd.DataFrame({name: pd.Series(list(values), dtype=object) for name, values in zip(names, columns)})
 
 
-def text_scores(matrix: TopicMatrix, encoder: Encoder, text: Column | str) -> Column:
-    """Encode a text column and score it against every topic, in one Python pass.
-
-    The vectors never leave the Python worker; only the score array returns.
-    """
-    bc = matrix.broadcast
+def vector_bands(matrix: TopicMatrix, vector: str, percent: float) -> Column:
+    """The band of a vector column, a struct of ``TopicMatrix.band_type``."""
+    topics, fields = matrix.broadcast, matrix.band_type()
+    names = [f.name for f in fields]
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        total, groups = bc.value
-        for texts in batches:
-            vecs = encoder.encode([t if isinstance(t, str) else "" for t in texts])
-            yield pd.Series(list(_cosine_rows(list(vecs), total, groups)))
+    @F.pandas_udf(T.StructType(fields))
+    def bands(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for vectors in batches:
+            yield _frame(topics.value.bands(topics.value.slices(list(vectors), list), percent), names)
 
-    c = F.col(text) if isinstance(text, str) else text
-    return score(c)
+    return bands(F.col(vector))
 
 
-def variant_scores(matrix: TopicMatrix, encoder: Encoder, title: Column, content: Column) -> Column:
-    """Score arrays of the title, the content and title followed by content, in one pass.
+def _per_variant(
+    encoder: Encoder, fields: list[T.StructField], measure: Callable[[Callable], Iterable[tuple]], title: Column, content: Column
+) -> Column:
+    """``fields`` for the title (``t_``), the content (``c_``) and both together (``tc_``), in one pass.
 
-    Returns ``struct<t, c, tc>`` of ``array<double>``; the content and combined
-    arrays are null when the content is '' (those variants are not scored).
+    Those of the content and of both are null where the content is ''.
     """
-    bc = matrix.broadcast
-    arr = T.ArrayType(T.DoubleType())
-    schema = T.StructType([T.StructField(k, arr) for k in ("t", "c", "tc")])
+    names = [f.name for f in fields]
+    kind = T.StructType([T.StructField(p + f.name, f.dataType) for p in ("t_", "c_", "tc_") for f in fields])
 
-    @F.pandas_udf(schema)
+    @F.pandas_udf(kind)
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        total, groups = bc.value
         for titles, contents in batches:
-            t = [x if isinstance(x, str) else "" for x in titles]
-            c = [x if isinstance(x, str) else "" for x in contents]
-            has = [bool(x) for x in c]
-            idx = [i for i, h in enumerate(has) if h]
-            texts = t + [c[i] for i in idx] + [t[i] + c[i] for i in idx]
-            s = _cosine_rows(list(encoder.encode(texts)), total, groups)
-            n, k = len(t), len(idx)
-            cs: list = [None] * n
-            tcs: list = [None] * n
-            for j, i in enumerate(idx):
-                cs[i] = s[n + j]
-                tcs[i] = s[n + k + j]
-            yield pd.DataFrame({"t": list(s[:n]), "c": cs, "tc": tcs})
+            t, c = titles.fillna("").tolist(), contents.fillna("").tolist()
+            filled = [i for i, text in enumerate(c) if text]
+            parts = [_frame(measure(t, encoder.encode), names).add_prefix("t_")]
+            for prefix, texts in (("c_", [c[i] for i in filled]), ("tc_", [t[i] + c[i] for i in filled])):
+                rows = [(None,) * len(names)] * len(t)
+                for i, values in zip(filled, measure(texts, encoder.encode)):
+                    rows[i] = values
+                parts.append(_frame(rows, names).add_prefix(prefix))
+            yield pd.concat(parts, axis=1)
 
     return score(title, content)
 
 
-# ---------------------------------------------------------------------------
-# Band selection on a score array (all JVM-side)
-# ---------------------------------------------------------------------------
-
-
-def band_threshold(lo: Column, hi: Column, percent: float) -> Column:
-    """``hi - (hi - lo) * percent / 100``, in that order of operations."""
-    return hi - (hi - lo) * F.lit(percent) / F.lit(100)
-
-
-def band_stats(scores: Column, percent: float) -> dict[str, Column]:
-    """Non-null score count, least and greatest score, and the threshold."""
-    lo = F.array_min(scores)
-    hi = F.array_max(scores)
-    return {
-        "n_scored": F.size(F.filter(scores, lambda x: x.isNotNull())),
-        "min_score": lo,
-        "max_score": hi,
-        "threshold": band_threshold(lo, hi, percent),
-    }
-
+def variant_bands(matrix: TopicMatrix, encoder: Encoder, title: Column, content: Column, percent: float) -> Column:
+    """The bands of an entry's title, content and both: ``band_type`` with the prefixes ``t_``, ``c_`` and ``tc_``."""
+    topics = matrix.broadcast
 
-def scored_topics(scores: Column, matrix: TopicMatrix) -> Column:
-    """Score array as ``array<struct<label, score, topic_id>>`` in topic order."""
-    ids = matrix.ids_column()
-    labels = matrix.labels_column()
-    return F.transform(
-        scores,
-        lambda s, i: F.struct(F.get(labels, i).alias("label"), s.alias("score"), F.get(ids, i).alias("topic_id")),
-    )
+    def measure(texts, encode):
+        return topics.value.bands(topics.value.slices(texts, encode), percent)
 
+    return _per_variant(encoder, matrix.band_type(), measure, title, content)
 
-def let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element higher-order call).
 
-    An expression referenced inside a lambda is re-evaluated for every element;
-    binding it first keeps per-text work linear in the number of topics.
-    """
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def label_best(scores: Column, matrix: TopicMatrix) -> Column:
-    """Each label's best score and the smallest topic id giving it.
-
-    ``array<struct<label, score, topic_id>>`` with one element per distinct
-    label of the taxonomy; score is null when none of its topics scored. The
-    label grouping is a constant of the taxonomy, so this is one pass over the
-    score array per text.
-    """
-    def best_of(g: Column) -> Column:
-        zero = F.struct(
-            g["label"].alias("label"), F.lit(None).cast("double").alias("score"),
-            F.lit(None).cast("bigint").alias("topic_id"),
-        )
-
-        def step(acc: Column, k: Column) -> Column:
-            s = F.get(scores, F.get(g["pos"], k))
-            better = s > F.coalesce(acc["score"], F.lit(float("-inf")))
-            pick = F.struct(g["label"].alias("label"), s.alias("score"), F.get(g["ids"], k).alias("topic_id"))
-            return F.when(better, pick).otherwise(acc)
-
-        return F.aggregate(F.sequence(F.lit(0), F.size(g["pos"]) - 1), zero, step)
-
-    return F.transform(matrix.label_groups_column(), best_of)
-
-
-def rank_labels(best: Column, threshold: Column) -> Column:
-    """Labels whose best score is strictly above ``threshold``, ranked.
-
-    Order: score descending, ties by topic id. Returns
-    ``array<struct<label, score, topic_id>>`` in rank order.
-    """
-
-    def ranked(thr: Column) -> Column:
-        in_band = F.filter(best, lambda x: x["score"] > thr)
-        keyed = F.array_sort(
-            F.transform(
-                in_band,
-                lambda x: F.struct(
-                    (-x["score"]).alias("neg"), x["topic_id"].alias("topic_id"),
-                    x["label"].alias("label"), x["score"].alias("score"),
-                ),
-            )
-        )
-        return F.transform(
-            keyed,
-            lambda x: F.struct(
-                x["label"].alias("label"), x["score"].alias("score"), x["topic_id"].alias("topic_id")
-            ),
-        )
-
-    return let(threshold, ranked)
-
-
-def select_band(scores: Column, matrix: TopicMatrix, threshold: Column) -> Column:
-    """Ranked in-band labels of one text's score array.
-
-    A label is in band when some topic of it scores strictly above
-    ``threshold``; it keeps its best score (smallest topic id among equal
-    scores). Labels are ordered by score descending, ties by topic id.
-    """
-    return rank_labels(label_best(scores, matrix), threshold)
+def variant_label_counts(
+    matrix: TopicMatrix, encoder: Encoder, title: Column, content: Column, percents: Sequence[float]
+) -> Column:
+    """As ``variant_bands``, with the arrays ``n_labels`` and ``thresholds`` over ``percents``."""
+    topics = matrix.broadcast
+    fields = [T.StructField("n_labels", T.ArrayType(T.IntegerType())), T.StructField("thresholds", T.ArrayType(T.DoubleType()))]
 
+    def measure(texts, encode):
+        return topics.value.label_counts(topics.value.slices(texts, encode), percents)
 
-def count_above(best: Column, threshold: Column) -> Column:
-    """Number of labels whose best score is strictly above ``threshold``."""
-    return let(threshold, lambda thr: F.size(F.filter(best, lambda x: x["score"] > thr)))
+    return _per_variant(encoder, fields, measure, title, content)
 
 
-def match_columns(scores: Column, matrix: TopicMatrix, percent: float) -> dict[str, Column]:
-    """Band statistics and ranked matches of a score array column."""
-    stats = band_stats(scores, percent)
-    return {**stats, "matches": select_band(scores, matrix, stats["threshold"])}
+def pair_scores(texts: DataFrame, matrix: TopicMatrix, id_col: str, vector_col: str, percent: float) -> DataFrame:
+    """Every text with every topic: score, rank among the text's scores (ties by topic id) and whether in band."""
+    topics = matrix.broadcast
+    kind = T.StructType([
+        T.StructField("text_id", texts.schema[id_col].dataType), T.StructField("topic_id", T.LongType()),
+        T.StructField("label", matrix.label_type), T.StructField("score", T.DoubleType()),
+        T.StructField("rank", T.IntegerType()), T.StructField("in_band", T.BooleanType()),
+    ])
 
+    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = topics.value
+        for batch in batches:
+            start = 0
+            for s in held.slices(batch["vector"].tolist(), list):
+                ids = batch["text_id"].iloc[start : start + len(s)]
+                start += len(s)
+                ranks = np.argsort(np.argsort(-s, axis=1, kind="stable"), axis=1) + 1
+                yield pd.DataFrame({
+                    "text_id": ids.repeat(len(held.ids)).array, "topic_id": np.tile(held.ids, len(s)),
+                    "label": np.tile(held.labels, len(s)), "score": s.ravel(), "rank": ranks.ravel(),
+                    "in_band": (s > band_threshold(*_range(s), percent)[:, None]).ravel(),
+                })
 
-def explode_matches(df: DataFrame, keys: Sequence[str], matches: str = "matches") -> DataFrame:
-    """One row per (text, selected label) with its 1-based rank."""
-    return df.select(*keys, F.posexplode(matches).alias("pos", "m")).select(
-        *keys,
-        (F.col("pos") + 1).cast("int").alias("rank"),
-        F.col("m.label").alias("label"),
-        F.col("m.score").alias("score"),
-        F.col("m.topic_id").alias("topic_id"),
-    )
+    return texts.select(F.col(id_col).alias("text_id"), F.col(vector_col).alias("vector")).mapInPandas(score, kind)
 
 
 # Reference SQL (DuckDB) for scoring the embeddings table: vectors with an id

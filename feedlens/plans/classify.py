@@ -3,8 +3,8 @@
 For each entry the title, the content and both together are scored against
 the whole taxonomy; each scored variant keeps the labels whose cosine score
 lies in the top ``percent`` of that text's score range. The work runs in the
-entry's own partition (wide row, three score arrays), so after the
-latest-version shuffle of ``read_entries`` nothing else is shuffled.
+entry's own partition, so after the latest-version shuffle of ``read_entries``
+nothing else is shuffled.
 """
 
 from __future__ import annotations
@@ -12,28 +12,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlens.operators.encoders import Encoder, HashedBagOfWords, embedding
-from feedlens.operators.blocked import (
-    DEFAULT_BLOCK_BYTES,
-    DEFAULT_TEXTS_PER_GROUP,
-    blocked_band_counts,
-    blocked_match,
-)
-from feedlens.operators.entries import text_variants, topic_labels, variant_texts
-from feedlens.operators.similarity import (
-    DEFAULT_MAX_BROADCAST_BYTES,
-    TaxonomyTooLargeForBroadcast,
-    TopicMatrix,
-    band_stats,
-    label_best,
-    let,
-    select_band,
-    variant_scores,
-    topic_matrix,
-)
+from feedlens.operators.entries import topic_labels, variant_texts
+from feedlens.operators.similarity import TopicMatrix, topic_matrix, variant_bands, variant_label_counts
 from feedlens.sources.schemas import VARIANT_COLUMNS
 from feedlens.sources.tables import EmptyTaxonomyError
 
@@ -44,57 +28,36 @@ DEFAULT_PERCENT = 10
 VARIANTS = (("feed_title", "t"), ("feed_content", "c"), ("feed_title_and_content", "tc"))
 
 
-def taxonomy_matrix(
-    topics: DataFrame, encoder: Encoder, max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES
-) -> TopicMatrix:
-    """Embed every whole topic string and broadcast the labelled matrix.
+def taxonomy_matrix(topics: DataFrame, encoder: Encoder) -> TopicMatrix:
+    """Embed every whole topic string and broadcast the labelled vectors.
 
-    Raises ``EmptyTaxonomyError`` on an empty taxonomy and
-    ``TaxonomyTooLargeForBroadcast`` when the matrix exceeds ``max_bytes``.
+    Raises ``EmptyTaxonomyError`` on an empty taxonomy.
     """
-    count = topics.count()
-    if count == 0:
+    if topics.isEmpty():
         raise EmptyTaxonomyError("the taxonomy is empty: at least one topic is needed")
     labelled = topic_labels(topics).withColumn("vector", embedding("topic", encoder))
-    return topic_matrix(
-        topics.sparkSession, labelled, "topic_id", "label", "vector", max_bytes, width=encoder.dim, count=count
-    )
+    return topic_matrix(topics.sparkSession, labelled)
 
 
-def score_variants(cleaned: DataFrame, matrix: TopicMatrix, encoder: Encoder) -> DataFrame:
-    """Add, per variant prefix ``p``, ``p_scored``, ``p_stored`` and ``p_scores``.
+def match_variants(
+    cleaned: DataFrame, matrix: TopicMatrix, encoder: Encoder, percent: float = DEFAULT_PERCENT
+) -> DataFrame:
+    """Add, per variant prefix ``p``, ``p_scored``, ``p_stored`` and ``p_matches``, and ``t_n_scored``.
 
-    ``p_scores`` is the score array of the variant's embedded text against every
-    topic (null for unscored variants, so they select nothing).
+    ``p_matches`` is the ranked ``array<struct<label, score, topic_id>>``, empty for
+    unscored variants; ``t_n_scored`` is how many topics scored the title.
     """
     texts = variant_texts()
     cols = []
     for name, p in VARIANTS:
         _, stored, scored = texts[name]
         cols += [scored.alias(f"{p}_scored"), stored.alias(f"{p}_stored")]
-    scores = variant_scores(matrix, encoder, F.col("title_text"), F.col("content_text"))
-    df = cleaned.select("*", *cols, scores.alias("_scores"))
+    bands = variant_bands(matrix, encoder, F.col("title_text"), F.col("content_text"), percent)
+    df = cleaned.select("*", *cols, bands.alias("_bands"))
     return df.select(
-        *[c for c in df.columns if c != "_scores"],
-        *[F.col(f"_scores.{p}").alias(f"{p}_scores") for _, p in VARIANTS],
-    )
-
-
-def _matches(matrix: TopicMatrix, p: str, percent: float) -> Column:
-    scores = F.col(f"{p}_scores")
-    stats = band_stats(scores, percent)
-    sel = select_band(scores, matrix, stats["threshold"])
-    return F.when(F.col(f"{p}_scored"), sel).otherwise(
-        F.array().cast("array<struct<label:string,score:double,topic_id:bigint>>")
-    )
-
-
-def with_matches(scored: DataFrame, matrix: TopicMatrix, percent: float = DEFAULT_PERCENT) -> DataFrame:
-    """Add ``p_matches`` (ranked ``array<struct<label, score, topic_id>>``) per
-    variant, and ``t_n_scored``: how many topics scored the title."""
-    return scored.select(
-        "*", *[_matches(matrix, p, percent).alias(f"{p}_matches") for _, p in VARIANTS],
-        F.size(F.filter("t_scores", lambda x: x.isNotNull())).alias("t_n_scored"),
+        *[c for c in df.columns if c != "_bands"],
+        *[matrix.matches("_bands", f"{p}_").alias(f"{p}_matches") for _, p in VARIANTS],
+        F.col("_bands.t_n_scored").alias("t_n_scored"),
     )
 
 
@@ -144,128 +107,27 @@ def classify(
     encoder: Encoder = HASHED,
     percent: float = DEFAULT_PERCENT,
     run_date: dt.date | None = None,
-    max_broadcast_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
-    block_bytes: int = DEFAULT_BLOCK_BYTES,
-    texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
 ) -> DataFrame:
     """Classify cleaned entries against the whole taxonomy: one wide staging row per entry.
 
     Unscored variants (cleaned content '') get empty arrays. ``model_name`` is
     the encoder's name and ``created_at`` the run date (today by default).
-    The taxonomy is broadcast when its matrix fits ``max_broadcast_bytes``;
-    otherwise the blocked plan scores texts against shuffled topic blocks.
     """
-    try:
-        matrix = taxonomy_matrix(topics, encoder, max_broadcast_bytes)
-    except TaxonomyTooLargeForBroadcast:
-        return classify_blocked(cleaned, topics, encoder, percent, run_date, block_bytes, texts_per_group)
-    matched = with_matches(score_variants(cleaned, matrix, encoder), matrix, percent)
-    return wide_results(matched, encoder.name, run_date)
-
-
-def matched_blocked(
-    cleaned: DataFrame,
-    topics: DataFrame,
-    encoder: Encoder = HASHED,
-    percent: float = DEFAULT_PERCENT,
-    block_bytes: int = DEFAULT_BLOCK_BYTES,
-    texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
-    keys: tuple[str, ...] = ("entry_id",),
-) -> DataFrame:
-    """The blocked plan's counterpart of ``with_matches(score_variants(...))``.
-
-    ``keys`` identify one text row (for example entry and export time when
-    several versions of an entry are classified together).
-
-    Scored variants are embedded as rows, matched with ``blocked_match`` and
-    folded back to one row per entry with ``p_scored``, ``p_stored``,
-    ``p_matches`` and ``t_n_scored`` beside the cleaned entry's columns.
-    """
-    keys = tuple(keys)
-    variants = text_variants(cleaned, keys).filter("scored").select(
-        *keys, "content_type", embedding("embedded_text", encoder).alias("vector")
-    )
-    labelled = topic_labels(topics).withColumn("vector", embedding("topic", encoder))
-    matched = blocked_match(
-        variants, [*keys, "content_type"], "vector", labelled, percent, block_bytes, texts_per_group
-    )
-    folded = matched.groupBy(*keys).agg(
-        *[F.first(F.when(F.col("content_type") == name, F.col("matches")), ignorenulls=True).alias(f"{p}_matches")
-          for name, p in VARIANTS],
-        F.first(F.when(F.col("content_type") == "feed_title", F.col("n_scored")), ignorenulls=True).alias("t_n_scored"),
-    )
-    texts = variant_texts()
-    base = cleaned.select(
-        "*", *[c for name, p in VARIANTS for c in (texts[name][2].alias(f"{p}_scored"), texts[name][1].alias(f"{p}_stored"))]
-    )
-    empty = F.array().cast("array<struct<label:string,score:double,topic_id:bigint>>")
-    joined = base.alias("b").join(folded.alias("f"), [F.col(f"b.{k}").eqNullSafe(F.col(f"f.{k}")) for k in keys], "left")
-    return joined.select(
-        *[F.col(f"b.{c}") for c in base.columns],
-        *[F.coalesce(F.col(f"{p}_matches"), empty).alias(f"{p}_matches") for _, p in VARIANTS],
-        F.coalesce(F.col("t_n_scored"), F.lit(0)).alias("t_n_scored"),
-    )
-
-
-def classify_blocked(
-    cleaned: DataFrame,
-    topics: DataFrame,
-    encoder: Encoder = HASHED,
-    percent: float = DEFAULT_PERCENT,
-    run_date: dt.date | None = None,
-    block_bytes: int = DEFAULT_BLOCK_BYTES,
-    texts_per_group: int = DEFAULT_TEXTS_PER_GROUP,
-) -> DataFrame:
-    """The classifier for taxonomies too large to broadcast (same result as ``classify``)."""
-    matched = matched_blocked(cleaned, topics, encoder, percent, block_bytes, texts_per_group)
+    matched = match_variants(cleaned, taxonomy_matrix(topics, encoder), encoder, percent)
     return wide_results(matched, encoder.name, run_date)
 
 
 def band_sweep(
-    scored: DataFrame, matrix: TopicMatrix, percents: Sequence[int] = (0, 5, 10, 20, 50, 100)
+    cleaned: DataFrame, matrix: TopicMatrix, encoder: Encoder = HASHED, percents: Sequence[int] = (0, 5, 10, 20, 50, 100)
 ) -> DataFrame:
-    """Per entry, scored variant and percent: the threshold and distinct labels kept.
-
-    Each variant's per-label best scores and score range are computed once,
-    then counted against each percent's threshold.
-    """
-    pcts = F.array(*[F.lit(int(pc)) for pc in percents])
-
-    def sweep(name: str, scores: Column) -> Column:
-        def with_best(best: Column) -> Column:
-            def with_range(r: Column) -> Column:
-                def row(pc: Column) -> Column:
-                    thr = r["hi"] - (r["hi"] - r["lo"]) * pc / F.lit(100)
-                    n = F.size(F.filter(best, lambda x: x["score"] > thr))
-                    return F.struct(
-                        F.lit(name).alias("content_type"), pc.cast("int").alias("percent"),
-                        n.cast("int").alias("n_labels"), thr.alias("threshold"),
-                    )
-
-                return F.transform(pcts, row)
-
-            rng = F.struct(F.array_min(scores).alias("lo"), F.array_max(scores).alias("hi"))
-            return let(rng, with_range)
-
-        return let(label_best(scores, matrix), with_best)
-
-    per_variant = [
-        F.when(F.col(f"{p}_scored"), sweep(name, F.col(f"{p}_scores")))
-        .otherwise(F.array().cast("array<struct<content_type:string,percent:int,n_labels:int,threshold:double>>"))
+    """Per entry, scored variant and percent: the threshold and distinct labels kept."""
+    counts = variant_label_counts(matrix, encoder, F.col("title_text"), F.col("content_text"), percents)
+    steps = F.array(*[F.lit(int(p)) for p in percents])
+    variants = F.array(*[
+        F.struct(F.lit(name).alias("content_type"),
+                 F.arrays_zip(steps, F.col(f"_counts.{p}_n_labels"), F.col(f"_counts.{p}_thresholds"))
+                 .cast("array<struct<percent: int, n_labels: int, threshold: double>>").alias("steps"))
         for name, p in VARIANTS
-    ]
-    return scored.select("entry_id", F.inline(F.concat(*per_variant)))
-
-
-def band_sweep_blocked(
-    cleaned: DataFrame,
-    topics: DataFrame,
-    encoder: Encoder = HASHED,
-    percents: Sequence[int] = (0, 5, 10, 20, 50, 100),
-) -> DataFrame:
-    """``band_sweep`` for taxonomies too large to broadcast, on the blocked plan."""
-    variants = text_variants(cleaned).filter("scored").select(
-        "entry_id", "content_type", embedding("embedded_text", encoder).alias("vector")
-    )
-    labelled = topic_labels(topics).withColumn("vector", embedding("topic", encoder))
-    return blocked_band_counts(variants, ["entry_id", "content_type"], "vector", labelled, percents)
+    ])
+    rows = cleaned.select("entry_id", counts.alias("_counts")).select("entry_id", F.inline(variants))
+    return rows.select("entry_id", "content_type", F.inline("steps"))

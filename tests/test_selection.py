@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.operators.similarity import band_stats, select_band, topic_matrix, vector_scores
+from feedlens.operators.similarity import SLICE_SCORES, TaxonomyTooLarge, pair_scores, topic_matrix, vector_bands
 
 TOPICS = [
     (1, "Telehealth", [1.0, 0.0]),
@@ -21,11 +22,12 @@ TOPIC_SCHEMA = "topic_id bigint, label string, vector array<float>"
 def select(spark, text, percent=10, topic_ids=None):
     rows = [t for t in TOPICS if topic_ids is None or t[0] in topic_ids]
     matrix = topic_matrix(spark, spark.createDataFrame(rows, TOPIC_SCHEMA))
+    return [(m["label"], round(m["score"], 12), m["topic_id"]) for m in matches(spark, matrix, text, percent)]
+
+
+def matches(spark, matrix, text, percent=10):
     texts = spark.createDataFrame([(1, text)], "id int, vec array<float>")
-    scores = texts.select(vector_scores(matrix, "vec").alias("s"))
-    thr = band_stats(F.col("s"), percent)["threshold"]
-    out = scores.select(select_band(F.col("s"), matrix, thr).alias("m")).first()["m"]
-    return [(m["label"], round(m["score"], 12), m["topic_id"]) for m in out]
+    return texts.select(vector_bands(matrix, "vec", percent).alias("b")).select(matrix.matches("b").alias("m")).first()["m"]
 
 
 def test_best_score_per_label(spark):
@@ -64,10 +66,7 @@ def test_zero_vector_selects_nothing(spark):
 def test_ties_break_by_topic_id(spark):
     rows = [(7, "b", [1.0, 0.0]), (3, "a", [1.0, 0.0]), (9, "c", [0.0, 1.0])]
     matrix = topic_matrix(spark, spark.createDataFrame(rows, TOPIC_SCHEMA))
-    texts = spark.createDataFrame([(1, [1.0, 0.0])], "id int, vec array<float>")
-    s = texts.select(vector_scores(matrix, "vec").alias("s"))
-    out = s.select(select_band(F.col("s"), matrix, band_stats(F.col("s"), 10)["threshold"]).alias("m")).first()
-    assert [(m["label"], m["topic_id"]) for m in out["m"]] == [("a", 3), ("b", 7)]
+    assert [(m["label"], m["topic_id"]) for m in matches(spark, matrix, [1.0, 0.0])] == [("a", 3), ("b", 7)]
 
 
 def test_null_and_unequal_vectors_score_null(spark):
@@ -75,7 +74,9 @@ def test_null_and_unequal_vectors_score_null(spark):
     matrix = topic_matrix(spark, spark.createDataFrame(rows, "vec_id bigint, label int, embedding array<float>"),
                           "vec_id", "label", "embedding")
     texts = spark.createDataFrame([(1, [2.0, 0.0]), (2, None), (3, [])], "id int, vec array<float>")
-    got = {r["id"]: r["s"] for r in texts.select("id", vector_scores(matrix, "vec").alias("s")).collect()}
+    got = {1: [], 2: [], 3: []}
+    for r in sorted(pair_scores(texts, matrix, "id", "vec", 10).collect(), key=lambda r: r.topic_id):
+        got[r.text_id].append(r.score)
     assert got[1] == [1.0, None, None]
     assert got[2] == [None, None, None]
     assert got[3] == [None, None, None]
@@ -90,10 +91,39 @@ def test_empty_taxonomy_fails_clearly(spark):
 
 
 def test_labels_are_never_read_as_sql(spark):
-    from feedlens.operators.similarity import topic_matrix
-
     labels = ["x${env:HOME}y", "it's \\ \"quoted\"", "é 🎉", "", None]
-    topics = spark.createDataFrame([(i, s, [1.0, float(i)]) for i, s in enumerate(labels)], "topic_id long, label string, vector array<double>")
-    matrix = topic_matrix(spark, topics)
-    row = spark.range(1).select(matrix.labels_column().alias("all"), matrix.label_groups_column()["label"].alias("groups")).first()
-    assert row["all"] == labels == row["groups"]
+    rows = [(i, s, [1.0, i / 100]) for i, s in enumerate(labels)] + [(9, "far", [-1.0, 0.0])]
+    matrix = topic_matrix(spark, spark.createDataFrame(rows, "topic_id long, label string, vector array<double>"))
+    assert [m["label"] for m in matches(spark, matrix, [1.0, 0.0])] == labels
+
+
+def test_large_taxonomy_matches_a_plain_loop(spark):
+    """Many topics, some with equal vectors or labels, scored a few texts at a time."""
+    n, width = 20_000, 8
+    rng = np.random.default_rng(5)
+    vectors = rng.integers(-3, 4, (n, width)).astype(float)
+    topics = pd.DataFrame({"topic_id": range(n), "label": [f"l{i % 7000}" for i in range(n)], "vector": vectors.tolist()})
+    texts = rng.integers(-3, 4, (60, width)).astype(float)
+    matrix = topic_matrix(spark, spark.createDataFrame(topics, "topic_id long, label string, vector array<double>"))
+    rows = spark.createDataFrame(pd.DataFrame({"id": range(60), "vec": texts.tolist()}), "id long, vec array<double>")
+    got = rows.select("id", vector_bands(matrix, "vec", 10).alias("b")).select("id", matrix.matches("b").alias("m"))
+    sizes = [len(s) for s in matrix.broadcast.value.slices(list(texts), list)]
+    assert sum(sizes) == 60 and max(sizes) * n <= SLICE_SCORES
+    norms = np.sqrt((vectors**2).sum(1))
+    for row in got.collect():
+        x = texts[row.id]
+        scores = [float(v @ x) / (k * np.sqrt(x @ x)) if k else None for v, k in zip(vectors, norms)]
+        known = [s for s in scores if s is not None]
+        threshold = max(known) - (max(known) - min(known)) * 10 / 100
+        best: dict = {}
+        for i, s in enumerate(scores):
+            if s is not None and s > threshold:
+                best[f"l{i % 7000}"] = max(s, best.get(f"l{i % 7000}", s))
+        assert {m["label"]: pytest.approx(m["score"]) for m in row.m} == best
+        order = [(-m["score"], m["topic_id"]) for m in row.m]
+        assert order == sorted(order)
+
+
+def test_taxonomy_beyond_its_memory_fails_clearly(spark):
+    with pytest.raises(TaxonomyTooLarge):
+        topic_matrix(spark, spark.createDataFrame(TOPICS, TOPIC_SCHEMA), max_bytes=50)
