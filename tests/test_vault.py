@@ -160,3 +160,14 @@ def test_repeated_rows_with_a_dangling_reference_all_count(spark, scratch):
     got = {(r.table_name, r.check_name): r.violations for r in v.check_constraints(vault).collect() if r.violations}
     assert got == {("sat_content_content_attribute", "duplicate_key"): 1,
                    ("sat_content_content_attribute", "orphan_reference"): 2}
+
+
+def test_a_run_gets_few_files_from_many_tasks(spark, scratch):
+    vault = v.Vault(spark, f"{scratch}/vault").create()
+    rows = spark.range(0, 4000, 1, 40).select(
+        F.concat(F.lit("k"), "id").alias("hub_content_id"), *v.audit(dt.datetime(2026, 3, 1), "u", "taxonomy"),
+        (F.col("id") % 2).alias("run_id"),
+    )
+    vault.append_new("hub_content", rows)
+    assert vault.read("hub_content").count() == 4000
+    assert len(vault.read("hub_content").inputFiles()) <= 4
