@@ -8,6 +8,8 @@ vault, side tables, snapshots) write to a fresh folder under the session's
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,17 @@ from feedlens import runtime
 from feedlens.functions.results import labels_to_flat_text, scores_to_flat_text
 from feedlens.functions.text import clean_html
 from feedlens.operators import staging as stg
-from feedlens.operators.encoders import HashedBagOfWords, SeededRandom, embedding
+from feedlens.operators.encoders import (
+    HUB_DEFAULT,
+    INSTRUCTED,
+    MINILM,
+    RETRIEVAL_INSTRUCTION,
+    HashedBagOfWords,
+    SeededRandom,
+    TokenVectors,
+    embedding,
+    token_vectors,
+)
 from feedlens.operators.entries import clean_entries, newest_entries, text_variants, topic_labels
 from feedlens.operators.similarity import TopicMatrix, pair_scores, topic_matrix, vector_bands
 from feedlens.operators.vault import (
@@ -34,7 +46,7 @@ from feedlens.plans import classify as cls
 from feedlens.plans import graph, learn, reports, tagging
 from feedlens.streaming import jobs as streams
 from feedlens.sources import sinks
-from feedlens.sources.schemas import RESULT_COLUMNS, VARIANT_COLUMNS
+from feedlens.sources.schemas import RESULT_COLUMNS, VARIANT_COLUMNS, VAULT_TABLES
 from feedlens.sources.tables import latest_versions, read_entries, read_input, read_topics
 
 HASHED = HashedBagOfWords()
@@ -107,6 +119,21 @@ def embed_baseline(spark: SparkSession, base_dir: str, seed: int = 0) -> DataFra
     return _embedded_inputs(spark, base_dir, enc, (F.lit(enc.dims).alias("dims"),))
 
 
+def _trained(spark: SparkSession, base_dir: str, name: str, instruction: str = "") -> TokenVectors:
+    """The encoder ``name`` with the token vectors of the table ``encoder_weights``."""
+    return token_vectors(read_input(spark, base_dir, "encoder_weights"), name, instruction)
+
+
+def embed_entries_minilm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors of every topic and entry variant under the small sentence encoder."""
+    return _embedded_inputs(spark, base_dir, _trained(spark, base_dir, MINILM.name))
+
+
+def embed_instructed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vectors of every topic and entry variant, each text read after one retrieval instruction."""
+    return _embedded_inputs(spark, base_dir, _trained(spark, base_dir, INSTRUCTED.name, RETRIEVAL_INSTRUCTION))
+
+
 # --- scoring embedded vectors -----------------------------------------------
 
 
@@ -195,6 +222,65 @@ def classify_entries_random_baseline(spark: SparkSession, base_dir: str) -> Data
     return sinks.append_scored(out, runtime.run_folder(spark, "scored_staging"))
 
 
+def classify_entries_minilm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify every entry with the small sentence encoder and append the results to scored staging."""
+    out = _classified(spark, base_dir, _trained(spark, base_dir, MINILM.name))
+    return sinks.append_scored(out, runtime.run_folder(spark, "scored_staging"))
+
+
+def classify_entries_default_encoder(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify every entry with the hub's default encoder and append flat-text results to scored staging."""
+    out = _flat_text(_classified(spark, base_dir, _trained(spark, base_dir, HUB_DEFAULT.name)))
+    return sinks.append_rows(out, runtime.run_folder(spark, "scored_staging"))
+
+
+def classify_entries_instructed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify every entry with topics and texts read after one retrieval instruction."""
+    out = _classified(spark, base_dir, _trained(spark, base_dir, INSTRUCTED.name, RETRIEVAL_INSTRUCTION))
+    return sinks.append_scored(out, runtime.run_folder(spark, "scored_staging"))
+
+
+def _as_json(wide: DataFrame, run_id: int) -> DataFrame:
+    """Wide results in the stored text form the loaders read, all under one ``run_id``."""
+    return wide.select(
+        F.lit(run_id).cast("bigint").alias("run_id"), "entry_id", "feed_title", "model_name", "feed_content",
+        "feed_title_and_content", *[F.to_json(c).alias(c) for c in RESULT_COLUMNS], "created_at",
+    )
+
+
+def classify_stale_entries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Classify only entries that are new or changed since their latest staged result."""
+    rows, _ = stage_stale_entries(spark, base_dir, _scored_staging(spark, base_dir), runtime.run_folder(spark, "scored_staging"))
+    return rows
+
+
+def stage_stale_entries(
+    spark: SparkSession, base_dir: str, staging: DataFrame, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """Bring the results of the small sentence encoder in ``staging`` up to date.
+
+    Entries without a current result are classified and appended to ``folder``
+    under one run id, in the stored text form. Returns the new results with the
+    ``reason`` of each, and the table in ``folder``.
+    """
+    cleaned = clean_entries(read_entries(spark, base_dir, _CLASSIFY_COLUMNS))
+    stale = stg.outdated(cleaned, stg.valid_scored(staging), MINILM.name)
+    encoder = _trained(spark, base_dir, MINILM.name)
+    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir, check=False), encoder)
+    matched = cls.match_variants(stale, matrix, encoder, PERCENT)
+    wide = _materialised(cls.wide_results(matched, encoder.name, runtime.run_date(), ("reason",)))
+    staged = sinks.append_rows(_as_json(wide, int(runtime.load_clock().timestamp() * 1000)), folder)
+    return wide.select("entry_id", "reason", *RESULT_COLUMNS), staged
+
+
+def retired_topics_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Labels that entries would lose or gain if retired topics left the taxonomy."""
+    topics = read_topics(spark, base_dir, check=False)
+    kept = topics.filter(~F.col("status").eqNullSafe("retired"))
+    entries = clean_entries(read_entries(spark, base_dir, ("entry_id", "title", "content")))
+    return cls.label_impact(entries, cls.taxonomy_matrix(topics, HASHED), cls.taxonomy_matrix(kept, HASHED))
+
+
 def classify_entries_json(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
     """Classify every entry and stage it in the stored text form the loaders read.
 
@@ -204,16 +290,15 @@ def classify_entries_json(spark: SparkSession, base_dir: str, run_id: int | None
     """
     wide = _classified(spark, base_dir)
     run = run_id if run_id is not None else int(runtime.load_clock().timestamp() * 1000)
-    staged = wide.select(
-        F.lit(run).cast("bigint").alias("run_id"), "entry_id", "feed_title", "model_name", "feed_content",
-        "feed_title_and_content", *[F.to_json(c).alias(c) for c in RESULT_COLUMNS], "created_at",
-    )
-    return sinks.append_rows(staged, runtime.run_folder(spark, "scored_staging"))
+    return sinks.append_rows(_as_json(wide, run), runtime.run_folder(spark, "scored_staging"))
 
 
 def classify_entries_flat_text(spark: SparkSession, base_dir: str) -> DataFrame:
     """Classify every entry and write results as flat comma-separated text."""
-    wide = _classified(spark, base_dir)
+    return _flat_text(_classified(spark, base_dir))
+
+
+def _flat_text(wide: DataFrame) -> DataFrame:
     cols = []
     for _, _, topics, scores in VARIANT_COLUMNS:
         cols += [labels_to_flat_text(topics).alias(topics), scores_to_flat_text(scores).alias(scores)]
@@ -401,6 +486,19 @@ def build_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tagging.build_prompts(read_entries(spark, base_dir, ("entry_id", "title")))
 
 
+def complete_prompts(spark: SparkSession, base_dir: str, client: tagging.CompletionClient) -> DataFrame:
+    """Send the prompt of every entry to ``client`` once and keep its replies in a table."""
+    prompts = tagging.build_prompts(read_entries(spark, base_dir, ("entry_id", "title")))
+    return sinks.append_rows(tagging.complete_prompts(prompts, client), runtime.run_folder(spark, "completions"))
+
+
+def generate_topics(spark: SparkSession, base_dir: str, client: tagging.CompletionClient, n: int = 50) -> DataFrame:
+    """Ask ``client`` for the topics of the ``n`` newest entries' titles and append them to general staging."""
+    entries = read_entries(spark, base_dir, ("entry_id", "title", "created_at"))
+    out = tagging.generate_topics(entries, client, n, runtime.run_date())
+    return sinks.append_general(out, runtime.run_folder(spark, "general_staging"))
+
+
 def tag_entries_from_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     """One generated-topics row per raw title, appended to general staging."""
     entries = read_entries(spark, base_dir, ("entry_id", "title", "created_at"))
@@ -516,6 +614,34 @@ def load_general_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return keyed.select(*_LOADED, *_KEYS)
 
 
+def recover_flat_text(spark: SparkSession, vault: Vault, scored: DataFrame, general: DataFrame) -> DataFrame:
+    """Load the flat-text rows of both staging tables, which validation rejects, into ``vault``.
+
+    Rejected rows that cannot be read as flat text either go to the quarantine.
+    """
+    loaded = []
+    for provenance, staging, recover, validate, keys in (
+        ("taxonomy", scored, stg.recovered_scored, stg.validate_scored, _keyed_scored),
+        ("general", general, stg.recovered_general, stg.validate_general, _keyed_general),
+    ):
+        recovered = _materialised(recover(staging))
+        lost = stg.quarantine(validate(staging)).join(recovered, ["run_id", "entry_id"], "left_anti")
+        vault.append_quarantine("_quarantine_scored" if provenance == "taxonomy" else "_quarantine_general", lost)
+        keyed = keys(recovered)
+        load_keyed(vault, keyed, provenance, runtime.load_clock(), runtime.current_user(spark))
+        loaded.append(keyed)
+    return loaded[0].unionByName(loaded[1])
+
+
+def recover_flat_text_results(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the flat-text results of earlier runs into a new vault; one row per loaded row."""
+    loaded = recover_flat_text(spark, _new_vault(spark), _scored_staging(spark, base_dir), _general_staging(spark, base_dir))
+    return loaded.select(
+        "provenance", "run_id", "entry_id", "content_type", "model_name", "content",
+        F.col("classification").alias("topics"), "scores",
+    )
+
+
 def scored_topics_view_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The taxonomy report view over a vault loaded from scored staging."""
     vault = _new_vault(spark)
@@ -578,6 +704,11 @@ def register_unseen_models(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_vault(spark: SparkSession, base_dir: str) -> tuple[Vault, DataFrame]:
     """A vault built by every load job over the given tables, and its run records."""
     vault = _new_vault(spark)
+    return vault, fill_vault(spark, vault, base_dir)
+
+
+def fill_vault(spark: SparkSession, vault: Vault, base_dir: str) -> DataFrame:
+    """Run every load job over the given tables into ``vault``; returns the run records."""
     clock, user = runtime.load_clock(), runtime.current_user(spark)
     registry, _ = apply_algorithm_changes(read_input(spark, base_dir, "algorithm_changes"))
     vault.set_names(registry, clock)
@@ -586,7 +717,15 @@ def build_vault(spark: SparkSession, base_dir: str) -> tuple[Vault, DataFrame]:
     records = job_records(read_input(spark, base_dir, "job_runs"))
     loaded = scored.unionByName(general)
     record_jobs(vault, records, loaded, clock, user)
-    return vault, records
+    return records
+
+
+def rebuild_vault(spark: SparkSession, base_dir: str, vault: Vault | None = None) -> DataFrame:
+    """Empty ``vault`` (by default a new one), load all staged results anew and count the rows of each table."""
+    vault = (vault or _new_vault(spark)).empty()
+    fill_vault(spark, vault, base_dir)
+    counts = [vault.read(t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("n_rows")) for t in VAULT_TABLES]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def record_job_runs(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 An encoder turns a batch of texts into a float matrix. It is created on the
 Spark driver as a small, picklable description and loads its model lazily,
-once per Python worker. Three kinds exist:
+once per Python worker. Four kinds exist:
 
 * ``HashedBagOfWords``: model-free hashed token counts. Counts are integers, so
   dot products are exact and results reproduce bit for bit on any engine.
@@ -10,6 +10,7 @@ once per Python worker. Three kinds exist:
 * ``SentenceEncoder``: a pretrained sentence-embedding model, optionally with a
   retrieval instruction. It needs the ``sentence_transformers`` or
   ``InstructorEmbedding`` package on the workers.
+* ``TokenVectors``: trained token vectors from a table, added up for each text.
 """
 
 from __future__ import annotations
@@ -20,10 +21,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Largest table of token vectors, in bytes, that is sent to the workers.
+MAX_WEIGHT_BYTES = 512 * 1024 * 1024
+
+RETRIEVAL_INSTRUCTION = "Represent the query for retrieval: "
+
 
 class Encoder:
     """Base class: ``name`` is stored as the model name of every result."""
@@ -160,10 +167,60 @@ INSTRUCTED = SentenceEncoder(
     model_name="hkunlp/instructor-large",
     name="Instruct Embeddings",
     dims=768,
-    instruction="Represent the query for retrieval: ",
+    instruction=RETRIEVAL_INSTRUCTION,
 )
 
 
+class MissingWeights(ValueError):
+    """The table of token vectors holds none for the encoder."""
+
+
+@dataclass(frozen=True)
+class TokenVectors(Encoder):
+    """The sum of the vectors of a text's tokens.
+
+    Tokens are those of ``HashedBagOfWords``; unknown ones add nothing, so a text
+    without any known token gives the zero vector. ``instruction`` goes before
+    every text. ``table`` is a broadcast pair: the row of each token, and the rows.
+    """
+
+    name: str
+    dim: int
+    table: Broadcast
+    instruction: str = ""
+
+    def encode(self, texts: Sequence[str]) -> np.ndarray:
+        import regex
+
+        token = regex.compile(r"[\p{L}\p{N}]+")
+        rows, vectors = self.table.value
+        counts = np.zeros((len(texts), len(vectors)), dtype=np.float32)
+        for i, text in enumerate(texts):
+            known = [rows[w] for w in token.findall((self.instruction + (text or "")).lower()) if w in rows]
+            if known:
+                counts[i] = np.bincount(known, minlength=len(vectors))
+        return counts @ vectors
+
+
+def token_vectors(weights: DataFrame, name: str, instruction: str = "", max_bytes: int = MAX_WEIGHT_BYTES) -> TokenVectors:
+    """The encoder ``name`` of a table ``(model_name, token, vector)``.
+
+    A vocabulary is a fixed part of a trained model and does not grow with the
+    texts; its size is checked before it is sent to the workers. A token given
+    twice keeps its greatest vector; rows without a token or vector are left out.
+    """
+    own = weights.filter((F.col("model_name") == name) & F.col("token").isNotNull() & F.col("vector").isNotNull())
+    size, dims = own.agg(F.sum(F.size("vector").cast("long")) * 4, F.max(F.size("vector"))).first()
+    if not size:
+        raise MissingWeights(f"no token vectors for {name!r}")
+    if size > max_bytes:
+        raise ValueError(f"token vectors of {size} bytes, over the limit of {max_bytes}")
+    held = own.groupBy("token").agg(F.max("vector").alias("vector")).orderBy("token").toArrow()
+    rows = {token: i for i, token in enumerate(held["token"].to_pylist())}
+    vectors = held["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dims)
+    return TokenVectors(name, dims, weights.sparkSession.sparkContext.broadcast((rows, vectors)), instruction)
+
+
 def embed_udf(encoder: Encoder):
     """Arrow-batched pandas UDF: text -> ``array<float>`` vector of ``encoder``."""
 

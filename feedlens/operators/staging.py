@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlens.functions.results import labels_to_flat_text, scores_to_flat_text
+from feedlens.functions.results import labels_to_flat_text, parse_reply, scores_to_flat_text
 from feedlens.sources.schemas import RESULT_COLUMNS, VARIANT_COLUMNS
 
+_NUMBER = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
 _NUMERIC = ("TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE")
 
 
@@ -136,6 +137,47 @@ def valid_general(staging: DataFrame) -> DataFrame:
     return validate_general(staging).filter(F.col("reason").isNull()).drop("reason")
 
 
+def recovered_scored(staging: DataFrame) -> DataFrame:
+    """The flat-text rows of scored staging, with typed arrays as ``valid_scored`` gives them.
+
+    A row is flat when no result holds a bracket, brace or double quote. Its
+    texts split at every ', '. ``(, )`` is an empty list, and so is an empty
+    score text with an empty topic text beside it. The scores of the combined
+    variant are null, as flat-text runs stored those of the title there. Rows
+    with a null title or result, with a score that is no number or with lists of
+    unequal length for the title or the content are left out.
+    """
+    rows = staging.dropDuplicates(["run_id", "entry_id"])
+    whole = F.forall(F.array("feed_title", *RESULT_COLUMNS), lambda x: x.isNotNull())
+    flat = F.forall(F.array(*RESULT_COLUMNS), lambda x: ~x.rlike(r'[\[\]{}"]'))
+    parsed, sound = [], []
+    for variant, _, topics, scores in VARIANT_COLUMNS:
+        none = F.array().cast("array<string>")
+        labels = F.when((F.col(topics) == "(, )") | ((F.col(topics) == "") & (F.col(scores) == "")), none).otherwise(
+            F.split(topics, ", ", -1))
+        numbers = F.when(F.col(scores).isin("(, )", ""), none).otherwise(F.split(scores, ", ", -1))
+        if variant == "feed_title_and_content":
+            values = F.lit(None).cast("array<double>")
+        else:
+            values = F.transform(numbers, lambda x: x.try_cast("double"))
+            sound += [F.forall(numbers, lambda x: x.rlike(_NUMBER)), F.size(labels) == F.size(numbers)]
+        parsed += [labels.alias(topics), values.alias(scores)]
+    keep = ["run_id", "entry_id", "feed_title", "model_name", "feed_content", "feed_title_and_content", "created_at"]
+    return rows.filter(whole & flat).filter(F.forall(F.array(*sound), lambda x: x)).select(*keep, *parsed)
+
+
+def recovered_general(staging: DataFrame) -> DataFrame:
+    """The flat-text rows of general staging, with the topic array as ``valid_general`` gives it.
+
+    A row is flat when its result ends in ',' and does not start with '['.
+    """
+    text = F.col("related_topic_with_title")
+    flat = F.col("feed_title").isNotNull() & text.endswith(",") & ~text.startswith("[")
+    return staging.dropDuplicates(["run_id", "entry_id"]).filter(flat).select(
+        "run_id", "entry_id", "feed_title", "model_name", "created_at", parse_reply(text).alias("related_topic_with_title")
+    )
+
+
 def unpivot_scored(staging: DataFrame) -> DataFrame:
     """Three raw rows per staged row, one per variant, in a single scan."""
     structs = [
@@ -195,6 +237,25 @@ def latest_results(valid: DataFrame) -> DataFrame:
     )
 
 
+def outdated(cleaned: DataFrame, valid: DataFrame, model_name: str) -> DataFrame:
+    """The cleaned entries that ``model_name`` has to classify, each with its ``reason``.
+
+    ``new``: the entry has no valid result of that model. ``changed``: its latest
+    result was made from another title or content. Only digests of staged texts
+    are shuffled.
+    """
+    def digest(title: str, content: str) -> Column:
+        return F.struct(F.sha2(title, 256).alias("title"), F.sha2(content, 256).alias("content"))
+
+    current = valid.filter(F.col("model_name") == model_name).groupBy("entry_id").agg(
+        F.max_by(digest("feed_title", "feed_content"), F.struct("created_at", "run_id")).alias("_current")
+    )
+    reason = F.when(F.col("_current").isNull(), "new").when(
+        F.col("_current") != digest("title_text", "content_text"), "changed")
+    joined = cleaned.join(current, "entry_id", "left").withColumn("reason", reason)
+    return joined.filter(F.col("reason").isNotNull()).drop("_current")
+
+
 def label_changes(valid: DataFrame) -> DataFrame:
     """Labels gained and lost between consecutive runs of one model, per entry and variant."""
     rows = loaded_rows(valid, "created_at").select(

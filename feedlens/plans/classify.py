@@ -61,8 +61,10 @@ def match_variants(
     )
 
 
-def wide_results(matched: DataFrame, model_name: str, run_date: dt.date | None = None) -> DataFrame:
-    """One scored-staging row per entry: cleaned texts and aligned label and score arrays."""
+def wide_results(
+    matched: DataFrame, model_name: str, run_date: dt.date | None = None, extra: Sequence[str] = ()
+) -> DataFrame:
+    """One scored-staging row per entry: cleaned texts and aligned label and score arrays (``extra`` columns kept)."""
     date_col = F.lit(run_date) if run_date is not None else F.current_date()
     out = [
         F.col("entry_id"),
@@ -76,7 +78,7 @@ def wide_results(matched: DataFrame, model_name: str, run_date: dt.date | None =
         out.append(F.transform(m, lambda x: x["label"]).alias(topics_col))
         out.append(F.transform(m, lambda x: x["score"]).alias(scores_col))
     out.append(date_col.cast("date").alias("created_at"))
-    return matched.select(*out)
+    return matched.select(*out, *extra)
 
 
 def long_results(matched: DataFrame) -> DataFrame:
@@ -117,6 +119,25 @@ def classify(
     return wide_results(matched, encoder.name, run_date)
 
 
+def label_impact(cleaned: DataFrame, before: TopicMatrix, after: TopicMatrix, encoder: Encoder = HASHED) -> DataFrame:
+    """Per entry and scored variant, the labels lost and gained when taxonomy ``after`` replaces ``before``.
+
+    Both lists are sorted; variants with the same labels give no row.
+    """
+    bands = cleaned.select("entry_id", *[
+        variant_bands(m, encoder, F.col("title_text"), F.col("content_text"), DEFAULT_PERCENT).alias(name)
+        for name, m in (("_before", before), ("_after", after))
+    ])
+    variants = []
+    for name, p in VARIANTS:
+        old, new = [F.coalesce(F.col(f"{b}.{p}_labels"), F.array().cast("array<string>")) for b in ("_before", "_after")]
+        variants.append(F.struct(
+            F.lit(name).alias("content_type"), F.array_sort(F.array_except(old, new)).alias("lost"),
+            F.array_sort(F.array_except(new, old)).alias("gained")))
+    rows = bands.select("entry_id", F.inline(F.array(*variants)))
+    return rows.filter((F.size("lost") > 0) | (F.size("gained") > 0))
+
+
 def band_sweep(
     cleaned: DataFrame, matrix: TopicMatrix, encoder: Encoder = HASHED, percents: Sequence[int] = (0, 5, 10, 20, 50, 100)
 ) -> DataFrame:

@@ -67,6 +67,10 @@ ALGORITHM_CHANGES = _struct(
     ("changed_at", _TS),
 )
 
+ENCODER_WEIGHTS = _struct(
+    ("weight_id", _L), ("model_name", _S), ("token", _S), ("vector", T.ArrayType(T.FloatType())),
+)
+
 EMBEDDINGS = _struct(("vec_id", _L), ("embedding", T.ArrayType(T.FloatType())), ("label", _I))
 
 INPUT_SCHEMAS: dict[str, T.StructType] = {
@@ -78,6 +82,7 @@ INPUT_SCHEMAS: dict[str, T.StructType] = {
     "general_staging": GENERAL_STAGING,
     "job_runs": JOB_RUNS,
     "algorithm_changes": ALGORITHM_CHANGES,
+    "encoder_weights": ENCODER_WEIGHTS,
     "embeddings": EMBEDDINGS,
 }
 
