@@ -763,9 +763,10 @@ def _checkpointed(df: DataFrame) -> DataFrame:
 
 def cluster_unmatched_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clusters of the entries whose title matches no label, as candidate new topics."""
-    matched = _matched(spark, base_dir)
-    unmatched = reports.unmatched_titles(matched)
-    texts = matched.join(unmatched, "entry_id").select(
+    unmatched = reports.unmatched_titles(_matched_titles(spark, base_dir))
+    entries = read_entries(spark, base_dir, ("entry_id", "title", "content"))
+    # Joined before they are cleaned, so only the bodies of unmatched entries are.
+    texts = clean_entries(entries.join(unmatched, "entry_id")).select(
         "entry_id", "reason", F.concat_ws(" ", "title_text", "content_text").alias("text")
     )
     return learn.cluster_vectors(_checkpointed(texts)).select(
@@ -785,10 +786,13 @@ def train_category_model(spark: SparkSession, base_dir: str) -> DataFrame:
     return held
 
 
-def predict_entry_category(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Predicted category of entries whose feed has none, from a freshly trained model."""
+def predict_entry_category(spark: SparkSession, base_dir: str, model_path: str | None = None) -> DataFrame:
+    """Predicted category of entries whose feed has none, by the model saved at ``model_path`` or a newly trained one."""
     labelled = _checkpointed(_labelled(spark, base_dir))
-    model, _ = learn.train_category_model(labelled, runtime.run_folder(spark, "category_model"))
+    if model_path is None:
+        model_path = runtime.run_folder(spark, "category_model")
+        learn.train_category_model(labelled, model_path)
+    model = learn.PipelineModel.load(model_path)
     return learn.predict_uncategorised(model, labelled)
 
 

@@ -11,45 +11,37 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedlens import runtime
 
 
 def label_arrays(matched: DataFrame) -> DataFrame:
-    """``(entry_id, labels)``: one row per entry and variant with its selected labels."""
+    """``(entry_id, labels)``: one row per entry with the selected labels of each of its three variants."""
     arrays = F.array(*[F.transform(f"{p}_matches", lambda m: m["label"]) for p in ("t", "c", "tc")])
-    return matched.select("entry_id", F.explode(arrays).alias("labels"))
+    return matched.select("entry_id", arrays.alias("labels"))
 
 
 def co_selection_edges(arrays: DataFrame, min_entries: int = 3) -> DataFrame:
     """Undirected edges ``(a, b, weight)`` with ``a < b``: distinct entries selecting both.
 
-    Pairs are formed inside each label array (a row), never by joining rows.
+    Pairs are formed, and their repeats removed, inside the entry's row.
     """
-    pairs = arrays.select(
-        "entry_id",
-        F.explode(
-            F.flatten(
-                F.transform(
-                    F.col("labels"),
-                    lambda a, i: F.transform(
-                        F.slice(F.col("labels"), i + 2, F.size(F.col("labels"))),
-                        lambda b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")),
-                    ),
-                )
-            )
-        ).alias("p"),
-    ).select("entry_id", "p.a", "p.b").filter(F.col("a") != F.col("b"))
-    per_entry = pairs.distinct()
-    edges = per_entry.groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight"))
+    def pairs(labels: Column) -> Column:
+        return F.flatten(F.transform(labels, lambda a, i: F.transform(
+            F.slice(labels, i + 2, F.greatest(F.size(labels), F.lit(1))),
+            lambda b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")),
+        )))
+
+    per_entry = arrays.select(F.inline(F.array_distinct(F.flatten(F.transform("labels", pairs)))))
+    edges = per_entry.filter(F.col("a") != F.col("b")).groupBy("a", "b").agg(F.count(F.lit(1)).alias("weight"))
     return edges.filter(F.col("weight") >= min_entries)
 
 
 def graph_nodes(arrays: DataFrame) -> DataFrame:
     """Every label selected anywhere."""
-    return arrays.select(F.explode("labels").alias("label")).distinct()
+    return arrays.select(F.explode(F.flatten("labels")).alias("label")).distinct()
 
 
 def component_edges(edges: DataFrame) -> DataFrame:

@@ -41,15 +41,17 @@ def feed_activity(feed_sources: DataFrame, exports: DataFrame) -> DataFrame:
     version, its export count and version count), then one on feed_id sums
     them; the aggregator feed reaches the second shuffle already reduced.
     """
-    per_entry = exports.groupBy("entry_id").agg(
-        F.max_by(F.struct("feed_id", "content", "created_at"), "changed_at").alias("v"),
+    # Only whether a body is empty is shuffled, not the body.
+    flagged = exports.withColumn("empty", clean_html(F.col("content")) == F.lit(""))
+    per_entry = flagged.groupBy("entry_id").agg(
+        F.max_by(F.struct("feed_id", "empty", "created_at"), "changed_at").alias("v"),
         F.count(F.lit(1)).alias("n_rows"),
         F.count_distinct("changed_at").alias("n_versions"),
     )
     per_entry = per_entry.select(
         "entry_id", "n_rows", "n_versions", F.col("v.feed_id").alias("feed_id"),
         F.col("v.created_at").alias("created_at"),
-        (clean_html(F.col("v.content")) == F.lit("")).alias("empty"),
+        F.col("v.empty").alias("empty"),
     )
     per_feed = per_entry.groupBy("feed_id").agg(
         F.count(F.lit(1)).alias("n_entries"),

@@ -110,9 +110,10 @@ def _components(nodes, edges):
 
 def test_graph_jobs_on_a_built_graph(spark):
     # Label arrays made up for the test: a-b-c chain seen 3 times, d-e twice (below the edge bound).
-    arrays = [(i, ["a", "b"]) for i in range(3)] + [(10 + i, ["c", "b"]) for i in range(3)] + \
-             [(20 + i, ["d", "e"]) for i in range(2)] + [(30, ["f"])]
-    df = spark.createDataFrame(arrays, "entry_id bigint, labels array<string>")
+    # Pairs that two variants of one entry repeat count once.
+    arrays = [(i, [["a", "b"], [], ["b", "a"]]) for i in range(3)] + [(10 + i, [["c", "b"]]) for i in range(3)] + \
+             [(20 + i, [["d", "e"], ["d", "e"]]) for i in range(2)] + [(30, [["f"]])]
+    df = spark.createDataFrame(arrays, "entry_id bigint, labels array<array<string>>")
     nodes, edges = graph.graph_nodes(df), graph.co_selection_edges(df, 3)
     edge_rows = [(r.a, r.b, r.weight) for r in edges.collect()]
     assert sorted(edge_rows) == [("a", "b", 3), ("b", "c", 3)]
