@@ -9,6 +9,9 @@ A band is the least of a window's shingles after all their bits are xored with a
 mask. Two masks with opposite bits order shingles in opposite ways, so each of a
 window's two shingles is the least once: windows that share a shingle always
 collide in a band. Null and empty texts hold no notice.
+
+A notice of fewer than five words is one shingle of its own length, looked up among
+the text's shingles of that length.
 """
 
 from __future__ import annotations
@@ -43,22 +46,26 @@ NOTICES = (
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights"),
+    ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
 
-def _with_shingles(texts: DataFrame, text: str) -> DataFrame:
-    """``texts`` with ``shingles``: hashes of the five-word shingles of ``text``, in order.
-
-    Words are letters and digits in lower case. They get a column of their own,
-    since an expression used inside a lambda would be computed again for every element.
-    """
-    words = F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
-    starts = F.when(F.size("words") >= SHINGLE, F.sequence(F.lit(0), F.size("words") - SHINGLE))
-    shingles = F.transform(
+def _shingles(n_words: int) -> Column:
+    """Hashes of the shingles of ``n_words`` words in a row's ``words``, in order."""
+    starts = F.when(F.size("words") >= n_words, F.sequence(F.lit(0), F.size("words") - n_words))
+    return F.transform(
         F.coalesce(starts, F.array().cast("array<int>")),
-        lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(SHINGLE)]),
+        lambda i: F.xxhash64(*[F.get("words", i + k) for k in range(n_words)]),
     )
-    return texts.withColumn("words", words).withColumn("shingles", shingles).drop("words")
+
+
+def _with_words(texts: DataFrame, text: str) -> DataFrame:
+    """``texts`` with ``words``: letters and digits of ``text`` in lower case.
+
+    Words get a column of their own, since an expression used inside a lambda
+    would be computed again for every element.
+    """
+    return texts.withColumn("words", F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), ""))
 
 
 def _bands(step: int) -> Column:
@@ -74,13 +81,15 @@ def _bands(step: int) -> Column:
 
 def _longs(values: Iterable[int]) -> Column:
     """A constant array, sent as one literal."""
-    return F.split(F.lit(",".join(map(str, sorted(values)))), ",").cast("array<bigint>")
+    text = ",".join(map(str, sorted(values)))
+    return (F.split(F.lit(text), ",") if text else F.array()).cast("array<bigint>")
 
 
 def license_notices(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
-    """``(license, notice, shingles)``: the known notices with their distinct shingles."""
-    table = spark.createDataFrame(list(notices), "license string, notice string")
-    return _with_shingles(table, "notice")
+    """``(license, notice, n_words, shingles)``: the known notices with their shingles of ``n_words`` words."""
+    table = _with_words(spark.createDataFrame(list(notices), "license string, notice string"), "notice")
+    shingles = F.coalesce(*[F.when(F.size("words") == n, _shingles(n)) for n in range(1, SHINGLE)], _shingles(SHINGLE))
+    return table.select("license", "notice", F.least(F.size("words"), F.lit(SHINGLE)).alias("n_words"), shingles.alias("shingles"))
 
 
 def find_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
@@ -88,18 +97,32 @@ def find_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
     ``notices`` is a small table of :func:`license_notices`; it travels to every task inside the plan.
     """
-    known = notices.select("license", "shingles", _bands(1).alias("bands")).collect()
-    bands = _longs({band for row in known for band in row["bands"]})
-    shingled = _with_shingles(docs.select("doc_id", "text"), "text").drop("text")
-    hit = F.arrays_overlap(_bands(2), bands)
-    found = [
-        F.when(
-            F.size(F.array_intersect("shingles", _longs(row["shingles"]))) >= CONTAINED * len(set(row["shingles"])),
-            F.lit(row["license"]),
-        )
-        for row in known
+    known = notices.where("n_words > 0").select("license", "n_words", "shingles", _bands(1).alias("bands")).collect()
+    long = [row for row in known if row["n_words"] == SHINGLE]
+    short = [row for row in known if row["n_words"] < SHINGLE]
+    # Of the short shingles, only those that are a notice are kept.
+    held = [
+        F.array_intersect(_shingles(n), _longs({row["shingles"][0] for row in short if row["n_words"] == n}))
+        for n in sorted({row["n_words"] for row in short})
     ]
-    named = F.when(hit, F.array_compact(F.array(*found))).otherwise(F.array().cast("array<string>"))
+    shingled = _with_words(docs.select("doc_id", "text"), "text").select(
+        "doc_id", _shingles(SHINGLE).alias("shingles"), F.concat(_longs(()), *held).alias("short")
+    )
+
+    def named_by(rows: list, shingles: str) -> Column:
+        """The licenses of the notices in ``rows`` that are contained in a text's ``shingles``."""
+        found = [
+            F.when(
+                F.size(F.array_intersect(shingles, _longs(row["shingles"]))) >= CONTAINED * len(set(row["shingles"])),
+                F.lit(row["license"]),
+            )
+            for row in rows
+        ]
+        return F.array_compact(F.array(*found).cast("array<string>"))
+
+    hit = F.arrays_overlap(_bands(2), _longs({band for row in long for band in row["bands"]}))
+    nothing = F.array().cast("array<string>")
+    named = F.concat(F.when(hit, named_by(long, "shingles")).otherwise(nothing), named_by(short, "short"))
     return shingled.select("doc_id", named.alias("named")).select(
         "doc_id", F.array_sort(F.array_distinct("named")).alias("licenses"), F.size("named").cast("long").alias("n_notices")
     )

@@ -45,6 +45,19 @@ def test_notices_are_found_anywhere_in_a_text(spark, documents):
     assert [found[i] for i in range(len(texts))] == [[]] * 7 + [["MIT"]] * 4 + [["GPL-3.0"], [], []]
 
 
+def test_notices_shorter_than_a_shingle_are_found_only_where_they_stand(spark, documents):
+    mit = "Released under the MIT License."
+    texts = [*ODD, "All rights reserved.", f"{words(30, 1)} ALL RIGHTS\nreserved {words(9, 2)}", mit, f"{mit} All rights reserved.", "all rights are reserved"]
+    found = {r.doc_id: (r.licenses, r.n_notices) for r in licenses.find_licenses(documents(texts), licenses.license_notices(spark)).collect()}
+    reserved = "LicenseRef-All-Rights-Reserved"
+    assert [found[i] for i in range(7)] == [([], 0)] * 7
+    assert [found[i] for i in range(7, len(texts))] == [([reserved], 1), ([reserved], 1), (["MIT"], 1), ([reserved, "MIT"], 2), ([], 0)]
+    # A notice without words is in no text.
+    notices = licenses.license_notices(spark, (("empty", "..."), ("one", "word"), ("four", "a b c d")))
+    found = licenses.find_licenses(documents(["", "A word", "a b c d word", "a b c"]), notices).orderBy("doc_id").collect()
+    assert [r.licenses for r in found] == [[], ["one"], ["four", "one"], []]
+
+
 def test_benchmark_words_match_a_plain_search(spark, documents):
     items = [(1, words(30, 5)), (2, "Short item here"), (3, None), (3, words(12, 6)), (4, words(30, 5))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
