@@ -3,7 +3,8 @@
 Every text is cut into overlapping windows of six words, two five-word shingles
 each. A window's MinHash bands are looked up among the bands of all windows of
 the notices. Documents with a hit are then compared exactly: a notice is found
-where at least 90% of its shingles occur in the text.
+where at least 90% of its shingles occur in the text. Notices that are nearly the
+same for two licenses, such as those of the GNU family, must occur with all of them.
 
 A band is the least of a window's shingles after all their bits are xored with a
 mask. Two masks with opposite bits order shingles in opposite ways, so each of a
@@ -18,7 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from feedlens.llm.tables import read_table
@@ -27,25 +28,53 @@ SHINGLE = 5
 MASKS = (0, -1)
 CONTAINED = 0.9
 
-#: Notices by which texts name their license, by SPDX identifier.
+#: The GNU licenses: identifier, name, version and what follows the version at the top of the full text.
+GNU = (
+    ("GPL-2.0", "General", "2", "June 1991 Copyright (C) 1989"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+)
+
+#: The Creative Commons licenses of version 4.0: short name and full name.
+CREATIVE_COMMONS = (
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+)
+
+#: Notices by which texts name their license, by SPDX identifier. They are passages that
+#: other licenses of the family lack: the license's name with its version, or words that
+#: run on only where another member has a clause in between.
 NOTICES = (
     ("MIT", "Released under the MIT License."),
     ("MIT", "Licensed under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
             "associated documentation files"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-                     "provided that the following conditions are met"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "either version 3 of the License, or (at your option) any later version"),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-2.0", "either version 2 of the License, or (at your option) any later version"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("BSD-2-Clause", "other materials provided with the distribution. THIS SOFTWARE IS PROVIDED"),
+    *(("BSD-3-Clause", f"with the distribution. {mark} {clause}")
+      for mark in ("", "3.", "4.", "c.") for clause in ("Neither the name", "The name of the author may not")),
+    ("BSD-4-Clause", "All advertising materials mentioning features or use of this software must display the following acknowledgement"),
+    ("ISC", "for any purpose with or without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    *((key, f"licensed under the GNU {name} Public License, version {version}") for key, name, version, _ in GNU),
+    *((key, f"terms of the GNU {name} Public License version {version} as published") for key, name, version, _ in GNU),
+    *((key, f"the GNU {name} Public License as published by the Free Software Foundation, {either}version {version} {end}")
+      for key, name, version, _ in GNU for either in ("either ", "") for end in ("of", "or")),
+    *((key, f"GNU {name} Public License Version {version}, {top}") for key, name, version, top in GNU),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
+    *((f"CC-{key}-4.0", f"Licensed under CC {key} 4.0.") for key, _ in CREATIVE_COMMONS),
+    *((f"CC-{key}-4.0", f"Creative Commons {name} 4.0 International") for key, name in CREATIVE_COMMONS),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related or neighboring rights"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved."),
 )
 
@@ -85,6 +114,13 @@ def _longs(values: Iterable[int]) -> Column:
     return (F.split(F.lit(text), ",") if text else F.array()).cast("array<bigint>")
 
 
+def _least_contained(row: Row, known: list[Row]) -> float:
+    """How many shingles of the notice ``row`` a text needs: all, if another license has half of them in one of its own."""
+    own = set(row["shingles"])
+    alike = any(2 * len(own.intersection(other["shingles"])) >= len(own) for other in known if other["license"] != row["license"])
+    return len(own) if alike else CONTAINED * len(own)
+
+
 def license_notices(spark: SparkSession, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
     """``(license, notice, n_words, shingles)``: the known notices with their shingles of ``n_words`` words."""
     table = _with_words(spark.createDataFrame(list(notices), "license string, notice string"), "notice")
@@ -109,11 +145,11 @@ def find_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
         "doc_id", _shingles(SHINGLE).alias("shingles"), F.concat(_longs(()), *held).alias("short")
     )
 
-    def named_by(rows: list, shingles: str) -> Column:
+    def named_by(rows: list[Row], shingles: str) -> Column:
         """The licenses of the notices in ``rows`` that are contained in a text's ``shingles``."""
         found = [
             F.when(
-                F.size(F.array_intersect(shingles, _longs(row["shingles"]))) >= CONTAINED * len(set(row["shingles"])),
+                F.size(F.array_intersect(shingles, _longs(row["shingles"]))) >= _least_contained(row, known),
                 F.lit(row["license"]),
             )
             for row in rows

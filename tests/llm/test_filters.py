@@ -45,6 +45,49 @@ def test_notices_are_found_anywhere_in_a_text(spark, documents):
     assert [found[i] for i in range(len(texts))] == [[]] * 7 + [["MIT"]] * 4 + [["GPL-3.0"], [], []]
 
 
+def _gnu(name, version):
+    return (
+        f"you can redistribute it and/or modify it under the terms of the GNU {name} Public License as published by the "
+        f"Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+    )
+
+
+def test_members_of_a_license_family_are_told_apart(spark, documents):
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+        "following conditions are met: [...] in the documentation and/or other materials provided with the distribution.\n{}"
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS"
+    )
+    third = "Neither the name of the copyright holder nor the names of its contributors may be used to endorse products.\n"
+    cc = "This work is licensed under a Creative Commons Attribution{} 4.0 International License."
+    texts = {
+        _gnu("General", "2"): "GPL-2.0",
+        _gnu("General", "3"): "GPL-3.0",
+        _gnu("Lesser General", "2.1"): "LGPL-2.1",
+        _gnu("Lesser General", "3"): "LGPL-3.0",
+        _gnu("Affero General", "3"): "AGPL-3.0",
+        _gnu("General", "2").replace(" of the License", ""): "GPL-2.0",
+        "Licensed under the GNU Lesser General Public License, version 3.": "LGPL-3.0",
+        _gnu("General", "3") + " Use the GNU Lesser General Public License instead, or the GNU Affero General Public License.": "GPL-3.0",
+        bsd.format(""): "BSD-2-Clause",
+        bsd.format("3. " + third): "BSD-3-Clause",
+        bsd.format("* " + third): "BSD-3-Clause",
+        bsd.format("3. All advertising materials mentioning features or use of this software must display the following "
+                   "acknowledgement: [...]\n4. " + third): "BSD-4-Clause",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.": "ISC",
+        "This is free and unencumbered software released into the public domain.": "Unlicense",
+        cc.format(""): "CC-BY-4.0",
+        cc.format("-ShareAlike"): "CC-BY-SA-4.0",
+        cc.format("-NonCommercial"): "CC-BY-NC-4.0",
+        cc.format("-NoDerivatives"): "CC-BY-ND-4.0",
+        cc.format("-NonCommercial-ShareAlike"): "CC-BY-NC-SA-4.0",
+        "Licensed under CC BY-ND 4.0.": "CC-BY-ND-4.0",
+    }
+    found = licenses.find_licenses(documents(list(texts)), licenses.license_notices(spark)).orderBy("doc_id").collect()
+    assert [(r.licenses, r.n_notices) for r in found] == [([name], 1) for name in texts.values()]
+
+
 def test_notices_shorter_than_a_shingle_are_found_only_where_they_stand(spark, documents):
     mit = "Released under the MIT License."
     texts = [*ODD, "All rights reserved.", f"{words(30, 1)} ALL RIGHTS\nreserved {words(9, 2)}", mit, f"{mit} All rights reserved.", "all rights are reserved"]
