@@ -12,7 +12,9 @@ An exact set similarity join in five steps:
 5. The links become connected components.
 
 Shingles are compared by 64-bit hashes. Null and empty texts have no shingles and
-are similar to nothing. Repeated ids count as one document.
+are similar to nothing. Every row is numbered and is a document of its own, whatever
+its id: repeated rows are copies of each other, also where they have no shingles,
+and an id may be null or stand for several texts.
 """
 
 from __future__ import annotations
@@ -216,14 +218,14 @@ def _links(ordered: DataFrame, percent: int) -> DataFrame:
     return tasks.join(sets, "doc_id").groupBy("host", "x", "y").applyInArrow(compare, "a long, b long")
 
 
-def similar_documents(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)``: the size of each document's shingle set, and its group.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row``, a number of each row. They are saved, as a second run could number them otherwise."""
+    return saved(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
 
-    Two documents link when their sets share at least ``percent`` of their union;
-    a group is all that links reach, known by its smallest ``doc_id``.
-    """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+def _sizes_and_groups(texts: DataFrame, n_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
+    """For ``texts (doc_id, text)`` with unique ids: ``(doc_id, n, n_single)`` and the ``(node, component)`` of similar ones."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = math.ceil((size + 1) / 6 / TASK_SHINGLES)
 
     def deal(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -248,21 +250,51 @@ def similar_documents(docs: DataFrame, n_words: int = 5, percent: int = 80) -> D
     kept = sets.join(copies.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
     ordered = saved(_in_global_order(kept, parts, percent), "ordered-sets")
     same = sets.select("doc_id", "digest").join(copies, "digest").select(F.col("doc_id").alias("a"), F.col("first_id").alias("b"))
-    grouped = component_edges(_links(ordered, percent).unionByName(same))
+    return sizes, component_edges(_links(ordered, percent).unionByName(same))
+
 
-    every = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
-    return (
-        every.join(sizes.select("doc_id", "n"), "doc_id", "left")
-        .join(grouped.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-        .select("doc_id", F.coalesce("n", F.lit(0)).alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id"))
+def _placed(rows: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """``(_row, doc_id, n_shingles, first)`` of numbered rows; ``first`` has the ``doc_id`` and ``_row`` that lead the group.
+
+    That is the row of the smallest id; rows without one come last.
+    """
+    texts = rows.select(F.col("_row").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    sizes, grouped = _sizes_and_groups(texts, n_words, percent)
+    # Rows without shingles are in no group; those of one id are repeats.
+    repeats = F.col("n").isNull() & F.col("doc_id").isNotNull()
+    members = (
+        rows.select("_row", F.col("doc_id").cast("long").alias("doc_id"))
+        .join(sizes.select(F.col("doc_id").alias("_row"), "n"), "_row", "left")
+        .join(grouped.withColumnRenamed("node", "_row"), "_row", "left")
+        .select(
+            "_row",
+            "doc_id",
+            F.coalesce("n", F.lit(0)).alias("n_shingles"),
+            F.when(repeats, -1).otherwise(F.coalesce("component", "_row")).alias("component"),
+            F.when(repeats, F.col("doc_id")).otherwise(0).alias("repeated_id"),
+        )
     )
+    least = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row"))
+    firsts = members.groupBy("component", "repeated_id").agg(least.alias("first"))
+    return members.join(firsts, ["component", "repeated_id"]).select("_row", "doc_id", "n_shingles", "first")
+
+
+def similar_documents(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)``: the size of each document's shingle set, and its group.
+
+    Two documents link when their sets share at least ``percent`` of their union;
+    a group is all that links reach, known by its smallest ``doc_id``, or null if
+    none of its documents has one.
+    """
+    placed = _placed(_numbered(docs.select("doc_id", "text")), n_words, percent)
+    return placed.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
 def distinct_documents(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those that are similar to a document of smaller id, with all their columns."""
-    groups = similar_documents(docs, n_words, percent)
-    repeated = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(repeated.hint("shuffle_hash"), "doc_id", "left_anti").select(docs.columns)
+    """One row of ``docs`` for each group of similar ones, that of the smallest id, with all its columns."""
+    rows = _numbered(docs)
+    repeated = _placed(rows, n_words, percent).where("_row != first._row").select("_row")
+    return rows.join(repeated.hint("shuffle_hash"), "_row", "left_anti").select(docs.columns)
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

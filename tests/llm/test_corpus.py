@@ -37,6 +37,18 @@ def test_groups_match_comparing_every_two(documents):
         assert [rows[i].component_id for i in range(len(texts))] == group
 
 
+def test_rows_with_repeated_or_null_ids_are_documents_too(spark):
+    a, b, c = words(50, 1), words(50, 2), words(50, 3)
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, c), (None, c), (None, words(50, 4)), (None, None), (5, None), (5, None), (6, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = [tuple(r) for r in similar_documents.similar_documents(docs).collect()]
+    want = [(1, 46, 1)] * 2 + [(2, 46, 1), (3, 46, 3), (3, 46, 3), (None, 46, 3), (None, 46, None), (None, 0, None)]
+    want += [(5, 0, 5)] * 2 + [(6, 0, 6)]
+    assert sorted(found, key=str) == sorted(want, key=str)
+    kept = [tuple(r) for r in similar_documents.distinct_documents(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (3, b), (3, c), (None, words(50, 4)), (None, None), (5, None), (6, "")], key=str)
+
+
 def test_large_gatherings_are_dealt_to_several_tasks(documents, monkeypatch):
     monkeypatch.setattr(similar_documents, "TASK_SHINGLES", 400)
     base = words(60, 1).split()
