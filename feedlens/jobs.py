@@ -492,8 +492,8 @@ def complete_prompts(spark: SparkSession, base_dir: str, client: tagging.Complet
     return sinks.append_rows(tagging.complete_prompts(prompts, client), runtime.run_folder(spark, "completions"))
 
 
-def generate_topics(spark: SparkSession, base_dir: str, client: tagging.CompletionClient, n: int = 50) -> DataFrame:
-    """Ask ``client`` for the topics of the ``n`` newest entries' titles and append them to general staging."""
+def generate_topics(spark: SparkSession, base_dir: str, client: tagging.CompletionClient, n: int | None = None) -> DataFrame:
+    """Ask ``client`` for the topics of all titles, or of the ``n`` newest entries' alone, and append them to general staging."""
     entries = read_entries(spark, base_dir, ("entry_id", "title", "created_at"))
     out = tagging.generate_topics(entries, client, n, runtime.run_date())
     return sinks.append_general(out, runtime.run_folder(spark, "general_staging"))
