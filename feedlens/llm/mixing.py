@@ -30,8 +30,11 @@ def n_words(text: Column) -> Column:
 
 
 def lower_case_share(text: Column) -> Column:
-    """A quality weight from 0.05 to 1: the share of lower-case letters among a text's characters."""
-    letters = F.length(text) - F.length(F.regexp_replace(text, r"\p{Ll}+", ""))
+    """A quality weight from 0.05 to 1: the share of lower-case letters among a text's characters.
+
+    Letters of scripts without case count as well, with their vowel signs and other marks.
+    """
+    letters = F.length(text) - F.length(F.regexp_replace(text, r"[\p{Ll}\p{Lo}\p{M}]+", ""))
     return F.coalesce(F.greatest(F.lit(0.05), letters / F.nullif(F.length(text), F.lit(0))), F.lit(0.05))
 
 

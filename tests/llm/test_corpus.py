@@ -77,6 +77,12 @@ def test_mix_reaches_its_targets_and_repeats_itself(documents):
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
 
 
+def test_scripts_without_case_weigh_like_lower_case(documents):
+    docs = documents(["lower case", "这是一个句子", "هذه جملة", "यह एक वाक्य है", "UPPER CASE", None])
+    weights = [r.w for r in docs.select("doc_id", mixing.lower_case_share(F.col("text")).alias("w")).orderBy("doc_id").collect()]
+    assert min(weights[:4]) > 0.7 and weights[4:] == [0.05, 0.05]
+
+
 def test_shards_have_equal_bytes_and_gapless_slots(documents):
     texts = [None, "", *(words(10 + i % 7, i) for i in range(700)), *["the same text " * 5] * 300]
     docs = documents(texts)
