@@ -6,9 +6,9 @@ place; a transition carries the change in the number of tokens. States and
 transitions are compiled when a text first needs them.
 
 White space takes the transducer back to its start from every state. A word's
-map from state to state is therefore constant, and the maps of neighbouring words
-compose by adding their counts: the running sum over a batch of words gives the
-count of every text in it at once.
+count therefore does not depend on the words before it: it is kept for later use,
+and a text's count is the sum over its words, taken text by text without a
+parallel prefix scan.
 
 Null and empty texts have no tokens.
 """
