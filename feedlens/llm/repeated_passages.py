@@ -38,7 +38,9 @@ from feedlens.llm.suffix_array import eight_bytes, repeated
 from feedlens.llm.tables import read_table, saved, slices
 
 #: Bytes of text in a shard; a longer text is a shard of its own.
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 4_000_000
+#: Bytes of stretches that one suffix array holds, about. Sorting them takes some 100 times as much memory.
+ARRAY_BYTES = 2_000_000
 #: Stretches whose anchors one task compares, about.
 TASK_STRETCHES = 1_000_000
 #: An anchor is avoided if more different stretches have it.
@@ -261,7 +263,7 @@ def _compared(stretches: DataFrame, length: int) -> DataFrame:
             "begin": begin[mine], "end": (begin + last - first + length - 1)[mine],
         })
 
-    tasks = 1 + size // SHARD_BYTES
+    tasks = 1 + size // ARRAY_BYTES
     dealt = stretches.withColumn("task", F.pmod(F.xxhash64("anchor"), F.lit(tasks)))
     return dealt.groupBy("task").applyInArrow(compare, "shard long, begin long, end long")
 
