@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections import Counter
 
+import pytest
 from corpus_texts import words
 
 from feedlens.llm import decontaminate, licenses, quality_rules
@@ -101,11 +103,13 @@ def test_notices_shorter_than_a_shingle_are_found_only_where_they_stand(spark, d
     assert [r.licenses for r in found] == [[], ["one"], ["four", "one"], []]
 
 
-def test_benchmark_words_match_a_plain_search(spark, documents):
-    items = [(1, words(30, 5)), (2, "Short item here"), (3, None), (3, words(12, 6)), (4, words(30, 5))]
+@pytest.mark.parametrize("block_words", [2_000_000, 20])
+def test_benchmark_words_match_a_plain_search(spark, documents, monkeypatch, block_words):
+    monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block_words)
+    items = [(1, words(30, 5)), (2, "Short item here"), (3, None), (3, words(12, 6)), (4, words(30, 5)), (None, words(11, 7))]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     texts = [*ODD, f"{words(8, 1)} {words(30, 5).upper()} {words(8, 2)}", "a short, ITEM-here and short item here",
-             " ".join(words(30, 5).split()[3:13]), " ".join(words(30, 5).split()[3:12]), words(12, 6) * 2, "short item short item here"]
+             " ".join(words(30, 5).split()[3:13]), " ".join(words(30, 5).split()[3:12]), words(12, 6) * 2, "short item short item here", words(11, 7)]
     report = {r.doc_id: r for r in decontaminate.find_contamination(documents(texts), benchmark).collect()}
     split = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     phrases = {}
@@ -119,11 +123,16 @@ def test_benchmark_words_match_a_plain_search(spark, documents):
             for k in range(len(w) - len(p) + 1):
                 if tuple(w[k : k + len(p)]) == p:
                     hit |= set(range(k, k + len(p)))
-                    held |= of
+                    held |= of - {"None"}
         r = report[i]
         assert (r.n_words, r.n_hit, r.n_items, r.contaminated) == (len(w), len(hit), len(held), bool(hit)), text
         assert sum(s.last - s.first + 1 for s in r.spans) == len(hit)
+        assert r.items_sha256 == hashlib.sha256(",".join(sorted(held)).encode()).hexdigest()
     docs = documents(texts)
     clean = decontaminate.clean_documents(docs, benchmark)
     assert clean.columns == docs.columns and clean.count() == sum(not r.contaminated for r in report.values())
     assert decontaminate.find_contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
+    # Rows are judged by their own text: ids may be missing or stand for several texts.
+    mixed = spark.createDataFrame([(None, texts[-1]), (None, "clean"), (1, texts[-1]), (1, "clean"), (1, "clean"), (2, None)], "doc_id long, text string")
+    kept = [tuple(r) for r in decontaminate.clean_documents(mixed, benchmark).collect()]
+    assert sorted(kept, key=str) == [(1, "clean"), (1, "clean"), (2, None), (None, "clean")]
