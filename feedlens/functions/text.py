@@ -15,12 +15,31 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Comments, script and style elements with their contents, then any tag: '<'
-# followed by a letter, '/' or '!' through the next '>'. One pass, leftmost match.
-_MARKUP = re.compile(
-    r"<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[A-Za-z/!][^>]*>",
-    re.IGNORECASE | re.DOTALL,
-)
+# Where markup begins: a script or style element, a comment, or any other tag.
+_OPENING = re.compile(r"<(?:(script\b)|(style\b)|(!--)|(?=[A-Za-z/!]))", re.IGNORECASE)
+_CLOSINGS = (re.compile(r"</script\s*>", re.IGNORECASE), re.compile(r"</style\s*>", re.IGNORECASE), re.compile("-->"))
+
+
+def _without_markup(value: str) -> str:
+    """``value`` without tags, comments, and script and style elements with their contents.
+
+    An element or comment that is never closed counts as a tag, and a tag that is never
+    closed as text. Each closing mark is looked up once, so the time grows with the text only.
+    """
+    kept, start = [], 0
+    last = value.rfind(">")
+    closings: list = [-1, -1, -1]  # per kind the closing mark found last, None if there is none from there on
+    while (opening := _OPENING.search(value, start)) and opening.start() < last:
+        end, kind = 0, opening.lastindex
+        if kind:
+            closing = closings[kind - 1]
+            if closing is not None and (closing == -1 or closing.start() < opening.end()):
+                closing = closings[kind - 1] = _CLOSINGS[kind - 1].search(value, opening.end())
+            end = closing.end() if closing else 0
+        kept.append(value[start : opening.start()])
+        start = end or value.index(">", opening.start()) + 1
+    kept.append(value[start:])
+    return "".join(kept)
 
 
 def clean_html_value(value: str | None) -> str:
@@ -32,7 +51,7 @@ def clean_html_value(value: str | None) -> str:
     """
     if value is None:
         return ""
-    text = _MARKUP.sub("", value) if "<" in value else value
+    text = _without_markup(value) if "<" in value else value
     if "&" in text:
         text = html.unescape(text)
     return text.strip()

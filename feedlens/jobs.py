@@ -38,12 +38,14 @@ from feedlens.operators.vault import (
     general_topics_view,
     job_records,
     load_keyed,
+    names_at_run,
     record_jobs,
     scored_topics_view,
     unseen_models,
 )
 from feedlens.plans import classify as cls
 from feedlens.plans import graph, learn, reports, tagging
+from feedlens.plans.requests import AnswerLog, CompletionClient
 from feedlens.streaming import jobs as streams
 from feedlens.sources import sinks
 from feedlens.sources.schemas import RESULT_COLUMNS, VARIANT_COLUMNS, VAULT_TABLES
@@ -337,6 +339,13 @@ def topic_trends_daily(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.topic_trends(_matched(spark, base_dir))
 
 
+def topic_path_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Entries at every level of the topic paths, from whole areas to single topics."""
+    entries = clean_entries(read_entries(spark, base_dir, ("entry_id", "title", "content")))
+    matrix = cls.taxonomy_matrix(read_topics(spark, base_dir, check=False), HASHED, "topic")
+    return reports.topic_paths(cls.match_variants(entries, matrix, HASHED, PERCENT))
+
+
 def feed_topic_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each feed's five most frequent labels."""
     return reports.feed_profile(_matched(spark, base_dir))
@@ -486,19 +495,44 @@ def build_prompts(spark: SparkSession, base_dir: str) -> DataFrame:
     return tagging.build_prompts(read_entries(spark, base_dir, ("entry_id", "title")))
 
 
-def complete_prompts(spark: SparkSession, base_dir: str, client: tagging.CompletionClient) -> DataFrame:
-    """Send the prompt of every entry to ``client`` once and keep its replies in a table."""
-    prompts = tagging.build_prompts(read_entries(spark, base_dir, ("entry_id", "title")))
-    return sinks.append_rows(tagging.complete_prompts(prompts, client), runtime.run_folder(spark, "completions"))
+def _answers(spark: SparkSession, folder: str | None) -> AnswerLog:
+    """The log of model answers in ``folder``, or a new one."""
+    return AnswerLog(spark, folder or runtime.run_folder(spark, "model_answers"))
+
 
+def complete_prompts(spark: SparkSession, base_dir: str, client: CompletionClient, answers: str | None = None) -> DataFrame:
+    """Every entry's prompt with the reply of ``client``, kept in a table.
 
-def generate_topics(spark: SparkSession, base_dir: str, client: tagging.CompletionClient, n: int | None = None) -> DataFrame:
+    ``answers`` names the folder of an earlier run's answers, which are not asked for again.
+    """
+    prompts = _materialised(tagging.build_prompts(read_entries(spark, base_dir, ("entry_id", "title"))))
+    replies = tagging.complete_prompts(prompts, client, _answers(spark, answers))
+    return sinks.append_rows(replies, runtime.run_folder(spark, "completions"))
+
+
+def generate_topics(
+    spark: SparkSession, base_dir: str, client: CompletionClient, n: int | None = None, answers: str | None = None
+) -> DataFrame:
     """Ask ``client`` for the topics of all titles, or of the ``n`` newest entries' alone, and append them to general staging."""
     entries = read_entries(spark, base_dir, ("entry_id", "title", "created_at"))
-    out = tagging.generate_topics(entries, client, n, runtime.run_date())
+    out = tagging.generate_topics(entries, client, _answers(spark, answers), n, runtime.run_date())
     return sinks.append_general(out, runtime.run_folder(spark, "general_staging"))
 
 
+def resume_tagging(
+    spark: SparkSession, base_dir: str, client: CompletionClient, answers: str | None = None, staging: str | None = None
+) -> DataFrame:
+    """Finish a tagging run: ask ``client`` only about titles without a logged reply, and append one row per title to general staging.
+
+    If the client fails, ``RequestsStopped`` is raised and nothing is staged; the next
+    run with the same folder ``answers`` asks about the remaining titles only.
+    """
+    entries = read_entries(spark, base_dir, ("entry_id", "title", "created_at"))
+    tagged = _materialised(tagging.resume_tagging(entries, _replies(spark, base_dir), client, _answers(spark, answers)))
+    sinks.append_general(tagging.as_staged(tagged, runtime.run_date()), staging or runtime.run_folder(spark, "general_staging"))
+    return tagged
+
+
 def tag_entries_from_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     """One generated-topics row per raw title, appended to general staging."""
     entries = read_entries(spark, base_dir, ("entry_id", "title", "created_at"))
@@ -684,6 +718,11 @@ def upsert_algorithms(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.append_rows(registry, f"{folder}/snapshot")
 
 
+def algorithm_names_at_run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The name each run's model was registered under when the run started."""
+    return names_at_run(read_input(spark, base_dir, "job_runs"), read_input(spark, base_dir, "algorithm_changes"))
+
+
 def register_unseen_models(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model names in valid staging that the registry lacks, appended to the registry."""
     registry, _ = apply_algorithm_changes(read_input(spark, base_dir, "algorithm_changes"))
@@ -824,6 +863,12 @@ def stream_tag_entries(spark: SparkSession, base_dir: str) -> DataFrame:
     return streams.stream_tag(spark, base_dir, f"{folder}/replies", f"{folder}/checkpoint")
 
 
+def stream_delivery_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stream the entry export and follow each feed's delivery bursts and the silences between them."""
+    folder = runtime.run_folder(spark, "stream_bursts")
+    return streams.stream_bursts(spark, base_dir, f"{folder}/deliveries", f"{folder}/checkpoint")
+
+
 def stream_load_vault(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stream both staging tables into a new vault."""
     vault = _new_vault(spark)

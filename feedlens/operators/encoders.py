@@ -194,12 +194,13 @@ class TokenVectors(Encoder):
 
         token = regex.compile(r"[\p{L}\p{N}]+")
         rows, vectors = self.table.value
-        counts = np.zeros((len(texts), len(vectors)), dtype=np.float32)
+        out = np.zeros((len(texts), self.dim), dtype=np.float32)
         for i, text in enumerate(texts):
             known = [rows[w] for w in token.findall((self.instruction + (text or "")).lower()) if w in rows]
             if known:
-                counts[i] = np.bincount(known, minlength=len(vectors))
-        return counts @ vectors
+                distinct, counts = np.unique(known, return_counts=True)
+                out[i] = counts.astype(np.float32) @ vectors[distinct]
+        return out
 
 
 def token_vectors(weights: DataFrame, name: str, instruction: str = "", max_bytes: int = MAX_WEIGHT_BYTES) -> TokenVectors:

@@ -28,15 +28,15 @@ DEFAULT_PERCENT = 10
 VARIANTS = (("feed_title", "t"), ("feed_content", "c"), ("feed_title_and_content", "tc"))
 
 
-def taxonomy_matrix(topics: DataFrame, encoder: Encoder) -> TopicMatrix:
+def taxonomy_matrix(topics: DataFrame, encoder: Encoder, label_col: str = "label") -> TopicMatrix:
     """Embed every whole topic string and broadcast the labelled vectors.
 
-    Raises ``EmptyTaxonomyError`` on an empty taxonomy.
+    With ``label_col`` 'topic', the whole topics stand in place of their labels. Raises ``EmptyTaxonomyError`` on an empty taxonomy.
     """
     if topics.isEmpty():
         raise EmptyTaxonomyError("the taxonomy is empty: at least one topic is needed")
     labelled = topic_labels(topics).withColumn("vector", embedding("topic", encoder))
-    return topic_matrix(topics.sparkSession, labelled)
+    return topic_matrix(topics.sparkSession, labelled, label_col=label_col)
 
 
 def match_variants(

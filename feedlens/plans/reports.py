@@ -223,6 +223,28 @@ def taxonomy_vs_generated(matched: DataFrame, replies: DataFrame) -> DataFrame:
     )
 
 
+def topic_paths(matched: DataFrame) -> DataFrame:
+    """``(level, path, n_entries)``: distinct entries under every level of the topic paths.
+
+    ``matched`` has whole topics in place of labels. A topic ``a:b`` lies under ``a`` and
+    ``a:b``; an entry counts once for each path, however many of its topics are there.
+    Level 0 counts the entries with any topic, 0 included. Paths are taken apart, and
+    repeats removed, inside the entry's row.
+    """
+    def under(topic: Column) -> Column:
+        pieces = F.split(topic, ":", -1)
+        return F.transform(
+            F.sequence(F.lit(0), F.size(pieces)),
+            lambda n: F.struct(n.alias("level"), F.array_join(F.slice(pieces, 1, n), ":").alias("path")),
+        )
+
+    topics = F.array_distinct(F.concat(*[F.transform(f"{p}_matches", lambda m: m["label"]) for p in ("t", "c", "tc")]))
+    paths = matched.select(F.inline(F.array_distinct(F.flatten(F.transform(topics, under)))))
+    counted = paths.groupBy("level", "path").agg(F.count(F.lit(1)).alias("n_entries"))
+    root = matched.sparkSession.range(1).select(F.lit(0).alias("level"), F.lit("").alias("path"), F.lit(0).cast("long").alias("n_entries"))
+    return counted.unionByName(root).groupBy("level", "path").agg(F.sum("n_entries").alias("n_entries"))
+
+
 # Reference SQL (DuckDB, input tables as views) for reports that need no
 # HTML cleaning or scoring. ``latest`` is each entry's latest exported version.
 _LATEST = """

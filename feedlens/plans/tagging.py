@@ -3,43 +3,31 @@
 A language model is asked for each title's related topics. Requests are paid
 and slow, so the tagger works from recorded replies wherever it can: choosing
 the reply of an entry, parsing it and keeping one row per title are all
-grouping jobs over the reply log. Only ``complete_prompts`` calls a model, in
-``mapInPandas`` batches through a caller-supplied client.
+grouping jobs over the reply log. Only ``complete_prompts`` and the jobs built on it
+call a model, through a caller-supplied client and a log of its answers.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
-from typing import Protocol
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedlens.functions.times import utc_day
 from feedlens.functions.results import flatten_reply, parse_reply
 from feedlens.functions.text import clean_html
 from feedlens.operators.entries import newest_entries
+from feedlens.plans.requests import AnswerLog, CompletionClient
 
 # The fixed instruction the prompt starts with, followed directly by the title.
 INSTRUCTION = (
     "Please provide a list of related topics for the following content in descending order "
     "of relevance. No need for newlines. Separate the topics with commas."
 )
-# Request settings sent with every prompt: one completion, at most 1000 output
-# tokens, temperature 0.8.
-REQUEST_SETTINGS = {"n": 1, "max_tokens": 1000, "temperature": 0.8}
 GENERATOR_MODEL = "OpenAI"
 
 
-class CompletionClient(Protocol):
-    """Anything that answers a batch of prompts with one reply text each."""
-
-    def complete(self, prompts: list[str], **settings) -> list[str]: ...
-
-
 def usable_replies(replies: DataFrame) -> DataFrame:
     """Replies with text, each reply_id once (logged twice means a copy)."""
     return replies.filter(F.col("text").isNotNull()).dropDuplicates(["reply_id"])
@@ -156,31 +144,33 @@ def pending_requests(entries: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def complete_prompts(
-    prompts: DataFrame, client: CompletionClient, concurrency: int | None = None
+    prompts: DataFrame, client: CompletionClient, log: AnswerLog, concurrency: int | None = None
 ) -> DataFrame:
-    """One model reply per prompt: ``(entry_id, prompt, text)``.
+    """``prompts`` with the model's answer to each as ``text``.
 
-    Prompts are sent in Arrow batches from ``mapInPandas`` tasks; ``concurrency``
-    repartitions the prompts to bound the number of tasks calling the model at
-    once. Replies cost money and differ between calls, so write them to a table
-    before using them more than once.
+    Equal prompts cost one request, and those that ``log`` has an answer to cost none.
     """
-    settings = dict(REQUEST_SETTINGS)
+    log.ask(prompts, client, concurrency)
+    return prompts.join(log.answers(), "prompt").select(*prompts.columns, "text")
+
+
+def _title_prompts(winners: DataFrame) -> DataFrame:
+    return winners.select("entry_id", "feed_title", F.concat(F.lit(INSTRUCTION), clean_html(F.col("feed_title"))).alias("prompt"))
 
-    def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            texts = client.complete(pdf["prompt"].tolist(), **settings)
-            yield pdf.assign(text=texts)
 
-    if concurrency:
-        prompts = prompts.repartition(concurrency)
-    schema = T.StructType(prompts.schema.fields + [T.StructField("text", T.StringType())])
-    return prompts.mapInPandas(call, schema)
+def as_staged(tagged: DataFrame, run_date: dt.date | None) -> DataFrame:
+    """Rows ``(feed_title, entry_id, topics)`` in the form of general staging."""
+    date_col = F.lit(run_date) if run_date is not None else F.current_date()
+    return tagged.select(
+        "feed_title", "entry_id", F.lit(GENERATOR_MODEL).alias("model_name"),
+        F.col("topics").alias("related_topic_with_title"), date_col.cast("date").alias("created_at"),
+    )
 
 
 def generate_topics(
     entries: DataFrame,
     client: CompletionClient,
+    log: AnswerLog,
     n: int | None = 50,
     run_date: dt.date | None = None,
     concurrency: int | None = None,
@@ -192,17 +182,26 @@ def generate_topics(
     """
     batch = newest_entries(entries, n) if n is not None else entries
     winners = title_winners(batch, F.coalesce(F.col("title"), F.lit("")))
-    prompts = winners.select(
-        "entry_id", "feed_title",
-        F.concat(F.lit(INSTRUCTION), clean_html(F.col("feed_title"))).alias("prompt"),
-    )
-    answered = complete_prompts(prompts, client, concurrency)
-    date_col = F.lit(run_date) if run_date is not None else F.current_date()
-    return answered.select(
-        "feed_title", "entry_id", F.lit(GENERATOR_MODEL).alias("model_name"),
-        parse_reply("text").alias("related_topic_with_title"),
-        date_col.cast("date").alias("created_at"),
-    )
+    answered = complete_prompts(_title_prompts(winners), client, log, concurrency)
+    return as_staged(answered.withColumn("topics", parse_reply("text")), run_date)
+
+
+def resume_tagging(
+    entries: DataFrame, replies: DataFrame, client: CompletionClient, log: AnswerLog, concurrency: int | None = None
+) -> DataFrame:
+    """``(feed_title, entry_id, source, topics)``: one row per raw title, whose oldest entry's reply wins.
+
+    ``source`` is 'logged' where ``replies`` holds a usable reply of that entry, and
+    'requested' where the model is asked. Titles with a logged reply are never sent,
+    even if it lists no topic.
+    """
+    winners = title_winners(entries, F.coalesce(F.col("title"), F.lit("")))
+    chosen = chosen_replies(replies).select("entry_id", "text")
+    logged = winners.join(chosen, "entry_id").withColumn("source", F.lit("logged"))
+    unanswered = winners.join(chosen, "entry_id", "left_anti")
+    requested = complete_prompts(_title_prompts(unanswered), client, log, concurrency).withColumn("source", F.lit("requested"))
+    columns = ["feed_title", "entry_id", "source", parse_reply("text").alias("topics")]
+    return logged.select(*columns).unionByName(requested.select(*columns))
 
 
 # Reference SQL (DuckDB, input tables as views) for reply handling.

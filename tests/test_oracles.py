@@ -7,6 +7,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -46,6 +47,7 @@ CASES = {
     "stream_dedupe_entries": (jobs.stream_dedupe_entries, streams.DISTINCT_EXPORTS_SQL),
     "stream_tag_entries": (jobs.stream_tag_entries, tagging.CURRENT_REPLIES_SQL),
     "record_job_runs": (jobs.record_job_runs, vault.JOB_RECORDS_SQL),
+    "algorithm_names_at_run": (jobs.algorithm_names_at_run, vault.NAMES_AT_RUN_SQL),
     "explode_general_topics": (jobs.explode_general_topics, stg.EXPLODE_GENERAL_SQL),
 }
 
@@ -89,7 +91,7 @@ def test_job_matches_reference_sql(spark, sf001, duck, name):
     expected = duck.execute(sql).fetchdf()
     assert list(expected.columns) == columns
     exp_rows = [dict(zip(columns, r)) for r in expected.itertuples(index=False)]
-    exp_rows = [{k: (list(v) if hasattr(v, "tolist") and not isinstance(v, str) else v) for k, v in r.items()}
+    exp_rows = [{k: (list(v) if isinstance(v, np.ndarray) else v) for k, v in r.items()}
                 for r in exp_rows]
     assert _rows([r.asDict() for r in got.collect()], columns) == _rows(exp_rows, columns)
 

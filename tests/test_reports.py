@@ -12,7 +12,8 @@ import pytest
 
 from feedlens import jobs
 from feedlens.functions.text import clean_html_value
-from feedlens.plans import graph
+from feedlens.operators.encoders import HashedBagOfWords
+from feedlens.plans import graph, reports
 from feedlens.sources.tables import SchemaMismatchError, read_input
 
 
@@ -146,9 +147,35 @@ def test_declared_schema_is_enforced(spark, scratch):
 
 
 def test_a_long_chain_is_one_component(spark):
-    from feedlens.plans import graph
-
     nodes = spark.range(3000).selectExpr("id as label")
     edges = spark.range(2999).selectExpr("id as a", "id + 1 as b")
     found = graph.connected_components(nodes, edges).select("component", "component_size").distinct().collect()
     assert [tuple(r) for r in found] == [(0, 3000)]
+
+
+def test_topic_paths_match_counting_every_entry(spark, sf0001):
+    encoder = HashedBagOfWords()
+    entries = pd.read_parquet(os.path.join(sf0001, "feed_entries.parquet")).sort_values("changed_at").groupby("entry_id").tail(1)
+    topics = pd.read_parquet(os.path.join(sf0001, "taxonomy_topics.parquet"))["topic"].tolist()
+    vectors = encoder.encode(topics).astype(float)
+    under = defaultdict(set)
+    for entry_id, title, content in zip(entries["entry_id"], entries["title"], entries["content"]):
+        title, content = clean_html_value(title), clean_html_value(content)
+        for text in [title] + [content, title + content] * (content != ""):
+            x = encoder.encode([text])[0].astype(float)
+            with np.errstate(divide="ignore", invalid="ignore"):
+                scores = vectors @ x / (np.sqrt((vectors * vectors).sum(1)) * np.sqrt(x @ x))
+            if not np.isnan(scores).all():
+                high, low = np.nanmax(scores), np.nanmin(scores)
+                for i in np.flatnonzero(scores > high - (high - low) * 10 / 100):
+                    pieces = topics[i].split(":")
+                    for n in range(len(pieces) + 1):
+                        under[n, ":".join(pieces[:n])].add(entry_id)
+    got = {(r.level, r.path): r.n_entries for r in jobs.topic_path_counts(spark, sf0001).collect()}
+    assert got == {k: len(v) for k, v in under.items()}
+
+
+def test_topic_paths_without_entries_keep_the_root(spark):
+    none = "array<struct<label: string>>"
+    matched = spark.createDataFrame([(1, [], [], None)], f"entry_id long, t_matches {none}, c_matches {none}, tc_matches {none}")
+    assert [tuple(r) for r in reports.topic_paths(matched.limit(0)).collect()] == [(0, "", 0)]

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import random
+import re
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,3 +98,20 @@ def test_strip_and_status(spark):
     df = spark.createDataFrame([("\t SUCCEEDED \n",), ("Succeeded",), (None,), (" x　",)], "s string")
     assert [r[0] for r in df.select(normalize_status("s")).collect()] == ["succeeded", "succeeded", None, "x"]
     assert df.select(strip_ws(F.lit("  a b  "))).first()[0] == "a b"
+
+
+def test_cleaning_time_grows_with_the_text_only():
+    for unclosed in ("<script ", "<script>", "<style>", "<!-- ", "<a ", "</script> <style>"):
+        started = time.perf_counter()
+        clean_html_value(unclosed * (1_000_000 // len(unclosed)))
+        assert time.perf_counter() - started < 1, unclosed
+
+
+def test_markup_is_found_as_by_one_pattern():
+    pattern = re.compile(r"<script\b.*?</script\s*>|<style\b.*?</style\s*>|<!--.*?-->|<[A-Za-z/!][^>]*>", re.IGNORECASE | re.DOTALL)
+    pieces = ["<script>", "</script>", "</script >", "<style", "</style>", "<!--", "-->", "<!-->", "<a href='x'>", "<", ">", "text",
+              "</p>", "<SCRIPT src>", "<scripts>", "<1", "<!", "<b", " \n", "</scripty>", "--"]
+    r = random.Random(0)
+    for _ in range(20_000):
+        value = "".join(r.choice(pieces) for _ in range(r.randint(0, 12)))
+        assert clean_html_value(value) == pattern.sub("", value).strip()
