@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedlens import runtime
 from feedlens.functions.results import labels_to_flat_text, scores_to_flat_text
 from feedlens.functions.text import clean_html
+from feedlens.operators import purge
 from feedlens.operators import staging as stg
 from feedlens.operators.encoders import (
     HUB_DEFAULT,
@@ -44,12 +45,12 @@ from feedlens.operators.vault import (
     unseen_models,
 )
 from feedlens.plans import classify as cls
-from feedlens.plans import graph, learn, reports, tagging
+from feedlens.plans import graph, learn, reports, tagging, taxonomy
 from feedlens.plans.requests import AnswerLog, CompletionClient
 from feedlens.streaming import jobs as streams
 from feedlens.sources import sinks
 from feedlens.sources.schemas import RESULT_COLUMNS, VARIANT_COLUMNS, VAULT_TABLES
-from feedlens.sources.tables import latest_versions, read_entries, read_input, read_topics
+from feedlens.sources.tables import latest_versions, read_entries, read_input, read_topics, table_path
 
 HASHED = HashedBagOfWords()
 PERCENT = 10
@@ -283,6 +284,33 @@ def retired_topics_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     return cls.label_impact(entries, cls.taxonomy_matrix(topics, HASHED), cls.taxonomy_matrix(kept, HASHED))
 
 
+def update_taxonomy(spark: SparkSession, base_dir: str, folder: str | None = None) -> DataFrame:
+    """Adopt recurring generated topics, drop retired ones and bring the affected entries' results up to date.
+
+    Writes to ``folder`` the new ``taxonomy``, the ``changes`` made to it, and the new
+    results of affected entries as ``scored_staging``. Returns one row for each entry and
+    text whose labels or scores change.
+    """
+    folder = folder or runtime.run_folder(spark, "taxonomy_update")
+    before = read_topics(spark, base_dir)
+    adopted = taxonomy.adopted_topics(_replies(spark, base_dir), before)
+    after = sinks.append_rows(taxonomy.renewed_taxonomy(before, adopted), f"{folder}/taxonomy")
+    changes = [one.join(other.select("topic_id"), "topic_id", "left_anti").select("topic_id", "topic", F.lit(what).alias("change"))
+               for one, other, what in ((before, after, "dropped"), (after, before, "adopted"))]
+    changes[0].unionByName(changes[1]).write.parquet(f"{folder}/changes")
+
+    cleaned = clean_entries(read_entries(spark, base_dir, ("entry_id", "title", "content")))
+    scored = _materialised(taxonomy.scored_entries(cleaned, before, HASHED, PERCENT))
+    changed = _materialised(taxonomy.changed_results(scored, before, after, HASHED, PERCENT))
+    sinks.append_scored(cls.wide_results(changed, HASHED.name, runtime.run_date()), f"{folder}/scored_staging")
+    return changed.select("entry_id", F.inline("changes"))
+
+
+def generated_topic_rules(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Taxonomy labels that go with combinations of generated topics."""
+    return taxonomy.topic_rules(_materialised(taxonomy.tagged_entries(_matched(spark, base_dir), _replies(spark, base_dir))))
+
+
 def classify_entries_json(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
     """Classify every entry and stage it in the stored text form the loaders read.
 
@@ -767,6 +795,34 @@ def rebuild_vault(spark: SparkSession, base_dir: str, vault: Vault | None = None
     return reduce(DataFrame.unionByName, counts)
 
 
+def purge_removed_entries(
+    spark: SparkSession, base_dir: str, derived: str | None = None, vault: Vault | None = None, folder: str | None = None
+) -> DataFrame:
+    """Delete all that was derived from removed entries; returns the rows deleted and left in each table.
+
+    The reply log and both staging tables are read from ``derived`` (by default
+    ``base_dir``), and what remains of them is written to ``folder``, under the same
+    names. ``vault`` is purged in place; by default a new one is loaded first.
+    """
+    derived, folder = derived or base_dir, folder or runtime.run_folder(spark, "purged")
+    if vault is None:
+        vault, _ = build_vault(spark, derived)
+    removed = _materialised(purge.removed_entries(read_entries(spark, base_dir, ("entry_id", "status"))))
+
+    def sizes() -> dict[str, int]:
+        return {t: vault.read(t).count() for t in VAULT_TABLES}
+
+    before = sizes()
+    purge.purge_vault(vault, removed, _scored_staging(spark, derived), _general_staging(spark, derived))
+    after = sizes()
+    for name in ("model_replies", "scored_staging", "general_staging"):
+        held = read_input(spark, derived, name)
+        kept = sinks.append_rows(held.join(removed, "entry_id", "left_anti").select(held.columns), table_path(folder, name))
+        before[name], after[name] = held.count(), kept.count()
+    rows = [(name, before[name] - after[name], after[name]) for name in before]
+    return spark.createDataFrame(rows, "table_name string, n_deleted long, n_left long")
+
+
 def record_job_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Run lineage: one job hub and detail row per run, linked to what it loaded."""
     _, records = build_vault(spark, base_dir)

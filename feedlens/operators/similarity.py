@@ -91,7 +91,7 @@ class Topics:
             text, topic, score = text[first], topic[first], score[first]
             ends = np.searchsorted(text, np.arange(1, len(s)))
             yield from zip(
-                np.sum(~np.isnan(s), axis=1), low, high, threshold,
+                np.sum(~np.isnan(s), axis=1), low, high, threshold, np.sum(s <= low[:, None] + 1e-9, axis=1),
                 np.split(self.labels[topic], ends), np.split(score, ends), np.split(self.ids[topic], ends),
             )
 
@@ -133,6 +133,7 @@ class TopicMatrix:
             T.StructField("min_score", T.DoubleType()),
             T.StructField("max_score", T.DoubleType()),
             T.StructField("threshold", T.DoubleType()),
+            T.StructField("n_least", T.IntegerType()),
             T.StructField("labels", T.ArrayType(self.label_type)),
             T.StructField("scores", T.ArrayType(T.DoubleType())),
             T.StructField("topic_ids", T.ArrayType(T.LongType())),
