@@ -136,8 +136,10 @@ def mixed_documents(
 ) -> DataFrame:
     """The mix itself: rows of ``docs``, each as often as the mix takes it, with all their columns.
 
-    ``docs`` needs ``doc_id``, ``source`` and ``text``. Repeated rows are taken together.
+    ``docs`` needs ``doc_id``, ``source`` and ``text``. Repeated rows are taken together,
+    and rows without a word never.
     """
+    docs = docs.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     _, cuts = _plan(docs, weights, share, most_epochs)
     keyed = with_sampling_key(
         docs.select(F.struct("*").alias("row"), "doc_id", "source", "text"), lower_case_share(F.col("text"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections import defaultdict
 
 from corpus_texts import words
@@ -72,6 +73,7 @@ def test_mix_reaches_its_targets_and_repeats_itself(documents):
     want = {"a": 2 * sizes["a"], None: 2 * sizes[None]}
     want["b"] = 1.5 * total - sum(want.values())
     assert all(abs(taken[s] - want[s]) <= 22 for s in want), (taken, want)
+    assert mix.where("text is null or trim(text) = ''").count() == 0
     copies = lambda df: sorted(r.doc_id for r in df.select("doc_id").collect())
     assert copies(mix) == copies(mixing.mixed_documents(docs.repartition(7)))
     assert mixing.mixed_documents(docs.limit(0)).count() == 0
@@ -115,4 +117,5 @@ def test_archive_gives_back_exact_records(spark, scratch):
         head, _, body = records[page_id].partition(b"\r\n\r\n")
         assert body == html.encode() and f"Content-Length: {len(body)}".encode() in head
         assert f"sha1:{hashlib.sha1(body).hexdigest()}".encode() in head
+        assert re.search(rb"\r\nWARC-Date: \d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\r\n", head)
     assert records[1].endswith(b"Content-Length: 0\r\n\r\n") and b"\r\nWARC-Target-URI: x%0Ay\r\n" in records[4]
