@@ -631,6 +631,11 @@ _LOADED = ("run_id", "entry_id", "content_type", "model_name", "content", "class
 _KEYS = ("provenance", "hub_content_id", "hub_classification_id", "link_content_classification_id")
 
 
+def _by_run(staged: DataFrame) -> DataFrame:
+    """``staged`` written run by run, so that the tables loaded from it need no shuffle of their own."""
+    return _materialised(staged.hint("rebalance", F.col("run_id")))
+
+
 def _materialised(rows: DataFrame) -> DataFrame:
     """Write ``rows`` once to the work folder and read them back, so the quarantine,
     the keys and the six table writes share one validation pass and a lost
@@ -642,7 +647,7 @@ def _materialised(rows: DataFrame) -> DataFrame:
 
 def load_scored(spark: SparkSession, vault: Vault, staging: DataFrame) -> DataFrame:
     """Quarantine, then load valid taxonomy rows (three per row) into ``vault``."""
-    validated = _materialised(stg.validate_scored(staging))
+    validated = _by_run(stg.validate_scored(staging))
     vault.append_quarantine("_quarantine_scored", stg.quarantine(validated))
     keyed = _keyed_scored(validated.filter(F.col("reason").isNull()).drop("reason"))
     load_keyed(vault, keyed, "taxonomy", runtime.load_clock(), runtime.current_user(spark))
@@ -651,7 +656,7 @@ def load_scored(spark: SparkSession, vault: Vault, staging: DataFrame) -> DataFr
 
 def load_general(spark: SparkSession, vault: Vault, staging: DataFrame) -> DataFrame:
     """Quarantine, then load valid generated-topics rows (one per row) into ``vault``."""
-    validated = _materialised(stg.validate_general(staging))
+    validated = _by_run(stg.validate_general(staging))
     vault.append_quarantine("_quarantine_general", stg.quarantine(validated))
     keyed = _keyed_general(validated.filter(F.col("reason").isNull()).drop("reason"))
     load_keyed(vault, keyed, "general", runtime.load_clock(), runtime.current_user(spark))
@@ -686,7 +691,7 @@ def recover_flat_text(spark: SparkSession, vault: Vault, scored: DataFrame, gene
         ("taxonomy", scored, stg.recovered_scored, stg.validate_scored, _keyed_scored),
         ("general", general, stg.recovered_general, stg.validate_general, _keyed_general),
     ):
-        recovered = _materialised(recover(staging))
+        recovered = _by_run(recover(staging))
         lost = stg.quarantine(validate(staging)).join(recovered, ["run_id", "entry_id"], "left_anti")
         vault.append_quarantine("_quarantine_scored" if provenance == "taxonomy" else "_quarantine_general", lost)
         keyed = keys(recovered)
