@@ -1,15 +1,16 @@
 """Finding license notices in whole texts.
 
 Every text is cut into overlapping windows of six words, two five-word shingles
-each. A window's MinHash bands are looked up among the bands of all windows of
-the notices. Documents with a hit are then compared exactly: a notice is found
-where at least 90% of its shingles occur in the text. Notices that are nearly the
-same for two licenses, such as those of the GNU family, must occur with all of them.
+each. A window's MinHash bands retrieve the notices that have one of them, and only
+these are compared with the text: a notice is found where at least 90% of its
+shingles occur in it. Notices that are nearly the same for two licenses, such as
+those of the GNU family, must occur with all of them.
 
 A band is the least of a window's shingles after all their bits are xored with a
 mask. Two masks with opposite bits order shingles in opposite ways, so each of a
-window's two shingles is the least once: windows that share a shingle always
-collide in a band. Null and empty texts hold no notice.
+window's two shingles is the least once. In a notice every shingle is a window of
+its own, and the least under both masks. So a text that shares any shingle with a
+notice always collides with it in a band. Null and empty texts hold no notice.
 
 A notice of fewer than five words is one shingle of its own length, looked up among
 the text's shingles of that length.
@@ -97,14 +98,14 @@ def _with_words(texts: DataFrame, text: str) -> DataFrame:
     return texts.withColumn("words", F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), ""))
 
 
-def _bands(step: int) -> Column:
-    """The MinHash bands of the two-shingle windows that start at every ``step``-th of a row's ``shingles``."""
+def _bands() -> Column:
+    """The MinHash bands of the two-shingle windows that a row's ``shingles`` are cut into."""
 
     def of_window(i: Column) -> Column:
         pair = (F.get("shingles", i), F.get("shingles", i + 1))  # least() skips a missing second one
         return F.array(*[F.least(*[s.bitwiseXOR(F.lit(mask).cast("long")) for s in pair]) for mask in MASKS])
 
-    starts = F.when(F.size("shingles") > 0, F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(step)))
+    starts = F.when(F.size("shingles") > 0, F.sequence(F.lit(0), F.size("shingles") - 1, F.lit(2)))
     return F.flatten(F.transform(F.coalesce(starts, F.array().cast("array<int>")), of_window))
 
 
@@ -114,6 +115,11 @@ def _longs(values: Iterable[int]) -> Column:
     return (F.split(F.lit(text), ",") if text else F.array()).cast("array<bigint>")
 
 
+def _notice_bands(row: Row) -> set[int]:
+    """The bands of a notice, each of whose shingles is a window."""
+    return {shingle ^ mask for shingle in row["shingles"] for mask in MASKS}
+
+
 def _least_contained(row: Row, known: list[Row]) -> float:
     """How many shingles of the notice ``row`` a text needs: all, if another license has half of them in one of its own."""
     own = set(row["shingles"])
@@ -133,7 +139,7 @@ def find_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
 
     ``notices`` is a small table of :func:`license_notices`; it travels to every task inside the plan.
     """
-    known = notices.where("n_words > 0").select("license", "n_words", "shingles", _bands(1).alias("bands")).collect()
+    known = notices.where("n_words > 0").select("license", "n_words", "shingles").collect()
     long = [row for row in known if row["n_words"] == SHINGLE]
     short = [row for row in known if row["n_words"] < SHINGLE]
     # Of the short shingles, only those that are a notice are kept.
@@ -144,22 +150,24 @@ def find_licenses(docs: DataFrame, notices: DataFrame) -> DataFrame:
     shingled = _with_words(docs.select("doc_id", "text"), "text").select(
         "doc_id", _shingles(SHINGLE).alias("shingles"), F.concat(_longs(()), *held).alias("short")
     )
+    every_band = _longs(set().union(*map(_notice_bands, long)))
+    banded = shingled.withColumn("hits", F.array_intersect(_bands(), every_band))
 
-    def named_by(rows: list[Row], shingles: str) -> Column:
-        """The licenses of the notices in ``rows`` that are contained in a text's ``shingles``."""
-        found = [
-            F.when(
-                F.size(F.array_intersect(shingles, _longs(row["shingles"]))) >= _least_contained(row, known),
-                F.lit(row["license"]),
-            )
-            for row in rows
-        ]
+    def named_by(row: Row, shingles: str) -> Column:
+        """The license of the notice ``row`` where it is contained in a text's ``shingles``."""
+        contained = F.size(F.array_intersect(shingles, _longs(row["shingles"]))) >= _least_contained(row, known)
+        return F.when(contained, F.lit(row["license"]))
+
+    def licenses_of(found: list[Column]) -> Column:
         return F.array_compact(F.array(*found).cast("array<string>"))
 
-    hit = F.arrays_overlap(_bands(2), _longs({band for row in long for band in row["bands"]}))
+    retrieved = [F.when(F.arrays_overlap("hits", _longs(_notice_bands(row))), named_by(row, "shingles")) for row in long]
     nothing = F.array().cast("array<string>")
-    named = F.concat(F.when(hit, named_by(long, "shingles")).otherwise(nothing), named_by(short, "short"))
-    return shingled.select("doc_id", named.alias("named")).select(
+    named = F.concat(
+        F.when(F.size("hits") > 0, licenses_of(retrieved)).otherwise(nothing),
+        licenses_of([named_by(row, "short") for row in short]),
+    )
+    return banded.select("doc_id", named.alias("named")).select(
         "doc_id", F.array_sort(F.array_distinct("named")).alias("licenses"), F.size("named").cast("long").alias("n_notices")
     )
 

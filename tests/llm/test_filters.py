@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -103,6 +104,27 @@ def test_notices_shorter_than_a_shingle_are_found_only_where_they_stand(spark, d
     assert [r.licenses for r in found] == [[], ["one"], ["four", "one"], []]
 
 
+def test_notices_equal_a_comparison_with_every_notice(spark, documents):
+    r = random.Random(4)
+
+    def shingles(text):
+        found = text.split()
+        return {tuple(found[i : i + 5]) for i in range(len(found) - 4)}
+
+    notices = [(f"license {i}", " ".join(r.choices("abcdefgh", k=r.randrange(5, 40)))) for i in range(12)]
+    texts = []
+    for i in range(150):  # notices whole, cut short, or with a word changed, between other words
+        held = r.choice(notices)[1].split()
+        held = held[r.randrange(3) : len(held) - r.randrange(3)]
+        if i % 3 == 0:
+            held[r.randrange(len(held))] = "z"
+        texts.append(" ".join([*r.choices("abcdefgh", k=r.randrange(9)), *held, *r.choices("abcdefgh", k=r.randrange(9))]))
+    wanted = [sorted(k for k, n in notices if len(shingles(n) & shingles(t)) >= 0.9 * len(shingles(n))) for t in texts]
+    found = licenses.find_licenses(documents(texts), licenses.license_notices(spark, tuple(notices))).orderBy("doc_id").collect()
+    assert [row.licenses for row in found] == wanted
+    assert 30 < sum(map(bool, wanted)) < 150
+
+
 @pytest.mark.parametrize("block_words", [2_000_000, 20])
 def test_benchmark_words_match_a_plain_search(spark, documents, monkeypatch, block_words):
     monkeypatch.setattr(decontaminate, "BLOCK_WORDS", block_words)
