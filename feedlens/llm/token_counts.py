@@ -5,10 +5,11 @@ place where a token that is still open may have begun, the last token before tha
 place; a transition carries the change in the number of tokens. States and
 transitions are compiled when a text first needs them.
 
-White space takes the transducer back to its start from every state. A word's
-count therefore does not depend on the words before it: it is kept for later use,
-and a text's count is the sum over its words, taken text by text without a
-parallel prefix scan.
+A batch of texts is read in chunks, one for each word. White space takes the
+transducer back to its start from every state, so the state map of a chunk is
+constant: the start, and the tokens emitted on the way, kept for when the word
+comes again. Two such maps compose by adding their counts. A prefix scan composes
+all chunks of a batch at once, and a text's count is the difference between its ends.
 
 Null and empty texts have no tokens.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -122,8 +124,8 @@ class TextTokenCounter(dict):
         self.letters = {i: t for i in range(0x250) if chr(i).isalpha() and len(t := self._pieces(chr(i))) == 1}
         self.letters = {i: t for i, (t,) in self.letters.items()}
         self.latin = frozenset(map(chr, self.letters))
-        special = [t["content"] for t in settings["added_tokens"]]
-        self.special = re.compile("|".join(map(re.escape, special))) if special else None
+        self.marks = [t["content"] for t in settings["added_tokens"]]
+        self.special = re.compile("|".join(map(re.escape, self.marks)))
 
     def __missing__(self, word: str) -> int:
         if len(self) >= MOST_WORDS:
@@ -146,14 +148,17 @@ class TextTokenCounter(dict):
 
     def counts(self, texts: list[str | None]) -> np.ndarray:
         """Tokens of each text, its special strings counted as one token each."""
-        sums = np.zeros(len(texts) + 1, np.int64)
+        special, ends = np.zeros(len(texts), np.int64), np.zeros(len(texts) + 1, np.int64)
+        chunks = array("q")
         for i, text in enumerate(texts):
-            n = 0
-            if text and self.special and "<|" in text and self.special.search(text):
-                n = len(self.special.findall(text))
-                text = self.special.sub(" ", text)
-            sums[i + 1] = n + sum(map(self.__getitem__, self._words(text))) if text else n
-        return sums[1:]
+            if text and any(mark in text for mark in self.marks):
+                text, special[i] = self.special.subn(" ", text)
+            if text:
+                chunks.extend(map(self.__getitem__, self._words(text)))
+            ends[i + 1] = len(chunks)
+        scan = np.zeros(len(chunks) + 1, np.int64)
+        np.cumsum(np.frombuffer(chunks, np.int64), out=scan[1:])
+        return np.diff(scan[ends]) + special
 
 
 _counters: dict[int, TextTokenCounter] = {}
