@@ -4,8 +4,11 @@ Scoring is the expensive step: every text is compared with every topic. The
 taxonomy is a dimension table whose size is checked before it is broadcast.
 Texts are scored where they lie, by Arrow-batched pandas UDFs: a slice of texts
 at a time is multiplied with the topic vectors, and only the labels in the band
-return to Spark. Memory in a worker is the taxonomy and one slice of scores,
-whatever the number of topics, and no (text, topic) row is shuffled.
+return to Spark. No (text, topic) row is shuffled.
+
+A taxonomy beyond the memory set aside for it is written to files that every
+executor fetches. Its workers hold one block of topics at a time and go through
+the blocks twice: first for the score range of each text, then for its band.
 
 The band of a text holds the topics that score strictly above
 ``max - (max - min) * percent / 100`` of its own scores. Each label keeps its
@@ -16,6 +19,7 @@ when their lengths differ.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -23,27 +27,29 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens import runtime
 from feedlens.operators.encoders import Encoder
 
-#: Largest taxonomy, in bytes of float64 vectors, that is sent to the workers. Raise it with their memory.
+#: Topic vectors, in bytes of float64, that a worker holds at once. Larger taxonomies are read in blocks.
 MAX_TAXONOMY_BYTES = 512 * 1024 * 1024
+#: Texts that go through the blocks of a large taxonomy together.
+BLOCK_TEXTS = 10_000
 #: Scores that a worker holds at once (one text's scores at least).
 SLICE_SCORES = 1_000_000
 
 
-class TaxonomyTooLarge(RuntimeError):
-    """The topic vectors exceed the memory set aside for them in each worker."""
-
-
 class Topics:
     """Topic ids, labels and vectors in the order of the ids."""
 
-    def __init__(self, ids: np.ndarray, labels: list, vectors: pa.ListArray):
-        self.ids = ids
+    def __init__(self, table: pa.Table):
+        self.ids, labels = table["id"].to_numpy(), table["label"].to_pylist()
+        vectors = table["vector"].combine_chunks()
         self.labels = np.empty(len(labels), dtype=object)
         self.labels[:] = labels
         numbers: dict = {}
@@ -84,15 +90,11 @@ class Topics:
             threshold = band_threshold(low, high, percent)
             text, topic = np.nonzero(s > threshold[:, None])
             score = s[text, topic]
-            best_first = np.lexsort((-score, text))
-            text, topic, score = text[best_first], topic[best_first], score[best_first]
-            _, first = np.unique(text * self.n_labels + self.label_numbers[topic], return_index=True)
-            first.sort()
-            text, topic, score = text[first], topic[first], score[first]
-            ends = np.searchsorted(text, np.arange(1, len(s)))
+            best, ends = _best_of_labels(len(s), text, score, topic, self.label_numbers[topic])
+            topic = topic[best]
             yield from zip(
                 np.sum(~np.isnan(s), axis=1), low, high, threshold, np.sum(s <= low[:, None] + 1e-9, axis=1),
-                np.split(self.labels[topic], ends), np.split(score, ends), np.split(self.ids[topic], ends),
+                np.split(self.labels[topic], ends), np.split(score[best], ends), np.split(self.ids[topic], ends),
             )
 
     def label_counts(self, slices: Iterable[np.ndarray], percents: Sequence[float]) -> Iterator[tuple]:
@@ -107,6 +109,75 @@ class Topics:
             yield from zip(counts, thresholds)
 
 
+class TopicFiles:
+    """Topics in Parquet files on every executor, with the methods of ``Topics`` that need no full row of scores."""
+
+    def __init__(self, files: Sequence[str], block_topics: int):
+        self.files = files
+        self.block_topics = block_topics
+
+    def blocks(self) -> Iterator[Topics]:
+        for name in self.files:
+            with pq.ParquetFile(SparkFiles.get(name)) as file:
+                for batch in file.iter_batches(self.block_topics):
+                    yield Topics(pa.Table.from_batches([batch]))
+
+    def scores(self, vectors: Sequence) -> Iterator[tuple[Topics, slice, np.ndarray]]:
+        """The scores of all vectors in bounded pieces, each with its block of topics and its range of vectors."""
+        for topics in self.blocks():
+            start = 0
+            for s in topics.slices(vectors, list):
+                yield topics, slice(start, start + len(s)), s
+                start += len(s)
+
+    def ranges(self, vectors: Sequence) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each vector the number of its scores, the least and the greatest."""
+        n, low, high = np.zeros(len(vectors), np.int64), *np.full((2, len(vectors)), np.nan)
+        for _, rows, s in self.scores(vectors):
+            least, greatest = _range(s)
+            n[rows] += np.sum(~np.isnan(s), axis=1)
+            low[rows], high[rows] = np.fmin(low[rows], least), np.fmax(high[rows], greatest)
+        return n, low, high
+
+    def slices(self, items: Sequence, encode: Callable[[Sequence], Sequence]) -> Iterator[Sequence]:
+        """The vectors of all items in order, as many at a time as go through the blocks together."""
+        for start in range(0, len(items), BLOCK_TEXTS):
+            yield encode(items[start : start + BLOCK_TEXTS])
+
+    def bands(self, slices: Iterable[Sequence], percent: float) -> Iterator[tuple]:
+        for vectors in slices:
+            n, low, high = self.ranges(vectors)
+            threshold, n_least = band_threshold(low, high, percent), np.zeros(len(vectors), np.int64)
+            found = []
+            for topics, rows, s in self.scores(vectors):
+                n_least[rows] += np.sum(s <= low[rows, None] + 1e-9, axis=1)
+                text, topic = np.nonzero(s > threshold[rows, None])
+                found.append((text + rows.start, s[text, topic], topics.ids[topic], topics.labels[topic]))
+            text, score, ids, labels = map(np.concatenate, zip(*found)) if found else np.empty((4, 0))
+            numbers: dict = {}
+            label_numbers = np.array([numbers.setdefault(x, len(numbers)) for x in labels], np.int64)
+            best, ends = _best_of_labels(len(vectors), text, score, ids, label_numbers)
+            yield from zip(n, low, high, threshold, n_least, *(np.split(x[best], ends) for x in (labels, score, ids)))
+
+    def label_counts(self, slices: Iterable[Sequence], percents: Sequence[float]) -> Iterator[tuple]:
+        for _, low, high, _, _, _, scores, _ in self.bands(slices, max(percents)):
+            thresholds = np.array([band_threshold(low, high, p) for p in percents])
+            yield np.sum(scores[:, None] > thresholds, axis=0), thresholds
+
+
+def _best_of_labels(
+    n_texts: int, text: np.ndarray, score: np.ndarray, topic: np.ndarray, label: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Of scored topics, the best of each text's labels: their positions by text and rank, and where each text but the last ends.
+
+    ``topic`` breaks ties; ``label`` numbers the labels.
+    """
+    best_first = np.lexsort((topic, -score, text))
+    pairs = text[best_first] * (label.max(initial=0) + 1) + label[best_first]
+    best = best_first[np.sort(np.unique(pairs, return_index=True)[1])]
+    return best, np.searchsorted(text[best], np.arange(1, n_texts))
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 
@@ -122,10 +193,11 @@ def band_threshold(low, high, percent):
 
 @dataclass(frozen=True)
 class TopicMatrix:
-    """A broadcast taxonomy and the type of its labels."""
+    """A broadcast taxonomy, the type of its labels, and whether its topics lie in files."""
 
     label_type: T.DataType
     broadcast: object
+    in_files: bool = False
 
     def band_type(self) -> list[T.StructField]:
         return [
@@ -154,15 +226,32 @@ def topic_matrix(
     vector_col: str = "vector",
     max_bytes: int = MAX_TAXONOMY_BYTES,
 ) -> TopicMatrix:
-    """Broadcast the topics after a check of their size; ``TaxonomyTooLarge`` beyond ``max_bytes``."""
-    size = topics.agg(F.sum(F.greatest(F.size(vector_col), F.lit(1)).cast("long")) * 8).first()[0] or 0
-    if size > max_bytes:
-        raise TaxonomyTooLarge(f"topic vectors of {size} bytes, over the limit of {max_bytes}")
+    """The topics, ready for the workers: broadcast up to ``max_bytes`` of vectors, beyond it in files read by blocks of that size."""
+    n = F.greatest(F.size(vector_col), F.lit(1)).cast("long") * 8
+    size, widest = topics.agg(F.sum(n), F.max(n)).first()
     table = topics.select(
         F.col(id_col).cast("long").alias("id"), F.col(label_col).alias("label"), F.col(vector_col).alias("vector")
-    ).orderBy("id").toArrow()
-    held = Topics(table["id"].to_numpy(), table["label"].to_pylist(), table["vector"].combine_chunks())
-    return TopicMatrix(topics.schema[label_col].dataType, spark.sparkContext.broadcast(held))
+    )
+    in_files = (size or 0) > max_bytes
+    if in_files:
+        held = _topic_files(table, math.ceil(size / max_bytes), max(1, max_bytes // widest))
+    else:
+        held = Topics(table.orderBy("id").toArrow())
+    return TopicMatrix(topics.schema[label_col].dataType, spark.sparkContext.broadcast(held), in_files)
+
+
+def _topic_files(table: DataFrame, n_files: int, block_topics: int) -> TopicFiles:
+    """Write the topics to the shared folder, from where every executor fetches them once.
+
+    Equal vectors lie in one file, side by side, so that they are scored together.
+    """
+    spark = table.sparkSession
+    folder = runtime.run_folder(spark, "topic-vectors")
+    table.repartition(n_files, "vector").sortWithinPartitions("vector", "id").write.parquet(folder)
+    files = spark.read.parquet(folder).inputFiles()
+    for file in files:
+        spark.sparkContext.addFile(file)
+    return TopicFiles([file.rsplit("/", 1)[1] for file in files], block_topics)
 
 
 def _frame(rows: Iterable[tuple], names: Sequence[str]) -> pd.DataFrame:
@@ -255,7 +344,27 @@ def pair_scores(texts: DataFrame, matrix: TopicMatrix, id_col: str, vector_col:
                     "in_band": (s > band_threshold(*_range(s), percent)[:, None]).ravel(),
                 })
 
-    return texts.select(F.col(id_col).alias("text_id"), F.col(vector_col).alias("vector")).mapInPandas(score, kind)
+    def score_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = topics.value
+        for batch in batches:
+            vectors = batch["vector"].tolist()
+            threshold = band_threshold(*held.ranges(vectors)[1:], percent)
+            for block, rows, s in held.scores(vectors):
+                some = batch.iloc[rows]
+                yield pd.DataFrame({
+                    "text_id": some["text_id"].repeat(len(block.ids)).array, "topic_id": np.tile(block.ids, len(s)),
+                    "label": np.tile(block.labels, len(s)), "score": s.ravel(), "rank": 0,
+                    "in_band": (s > threshold[rows, None]).ravel(), "row": some["row"].repeat(len(block.ids)).array,
+                })
+
+    vectors = texts.select(F.col(id_col).alias("text_id"), F.col(vector_col).alias("vector"))
+    if not matrix.in_files:
+        return vectors.mapInPandas(score, kind)
+    # No worker sees all scores of a text, so Spark ranks them. Texts are told apart by row, as ids may repeat.
+    numbered = vectors.withColumn("row", F.monotonically_increasing_id())
+    scored = numbered.mapInPandas(score_blocks, T.StructType([*kind, T.StructField("row", T.LongType())]))
+    ranked = Window.partitionBy("row").orderBy(F.desc_nulls_last("score"), "topic_id")
+    return scored.withColumn("rank", F.row_number().over(ranked)).drop("row")
 
 
 # Reference SQL (DuckDB) for scoring the embeddings table: vectors with an id

@@ -5,9 +5,18 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlens.operators.similarity import SLICE_SCORES, TaxonomyTooLarge, pair_scores, topic_matrix, vector_bands
+from feedlens.operators.similarity import (
+    SLICE_SCORES,
+    pair_scores,
+    topic_matrix,
+    variant_bands,
+    variant_label_counts,
+    vector_bands,
+)
+from feedlens.plans.classify import HASHED
 
 TOPICS = [
     (1, "Telehealth", [1.0, 0.0]),
@@ -124,6 +133,32 @@ def test_large_taxonomy_matches_a_plain_loop(spark):
         assert order == sorted(order)
 
 
-def test_taxonomy_beyond_its_memory_fails_clearly(spark):
-    with pytest.raises(TaxonomyTooLarge):
-        topic_matrix(spark, spark.createDataFrame(TOPICS, TOPIC_SCHEMA), max_bytes=50)
+def test_taxonomy_read_in_blocks_gives_the_same_results(spark):
+    """Topics with equal vectors, equal labels, no vector or another width, a few at a time in a worker."""
+    r = np.random.default_rng(6)
+    words = [f"w{i}" for i in range(40)]
+    labels = [" ".join(r.choice(words, 3)) for _ in range(150)]
+    vectors = [[float(x) for x in v] for v in HASHED.encode(labels)]
+    rows = [(i, labels[i % 90], vectors[i % 120]) for i in range(150)] + [(150, "none", None), (151, "short", [1.0]), (152, None, vectors[0])]
+    topics = spark.createDataFrame(rows, "topic_id long, label string, vector array<double>")
+    texts = [(i % 25, " ".join(r.choice(words, 5)), " ".join(r.choice(words, 9)) if i % 4 else "") for i in range(30)] + [(30, "", None)]
+    entries = spark.createDataFrame(texts, "id long, title string, content string").coalesce(2)
+    embedded = spark.createDataFrame(
+        [(i, [float(x) for x in HASHED.encode([t])[0]]) for i, t, _ in texts] + [(31, None), (32, [2.0])], "id long, vec array<double>"
+    )
+
+    def results(matrix):
+        text = F.col("title"), F.col("content")
+        frames = (
+            entries.select("id", "title", variant_bands(matrix, HASHED, *text, 10)),
+            entries.select("id", "title", variant_label_counts(matrix, HASHED, *text, [0, 10, 100])),
+            embedded.select("id", "vec", vector_bands(matrix, "vec", 30)),
+            pair_scores(embedded, matrix, "id", "vec", 10),
+        )
+        return [sorted(map(repr, df.collect())) for df in frames]
+
+    in_blocks = topic_matrix(spark, topics, max_bytes=40_000)
+    assert in_blocks.in_files and len(in_blocks.broadcast.value.files) > 5
+    whole = topic_matrix(spark, topics)
+    assert not whole.in_files
+    assert results(in_blocks) == results(whole)
