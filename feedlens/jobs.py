@@ -213,9 +213,13 @@ def classify_entries_hashed(spark: SparkSession, base_dir: str) -> DataFrame:
     return sinks.append_scored(out, runtime.run_folder(spark, "scored_staging"))
 
 
-def classify_latest_entries(spark: SparkSession, base_dir: str, n: int = 30) -> DataFrame:
-    """Classify the ``n`` newest entries and append them to scored staging."""
-    out = _classified(spark, base_dir, n=n)
+def classify_latest_entries(spark: SparkSession, base_dir: str, n: int = 30, model_name: str = HASHED.name) -> DataFrame:
+    """Classify the ``n`` newest entries and append them to scored staging.
+
+    ``model_name`` chooses the encoder: the hashed one, or one whose token vectors are in ``encoder_weights``.
+    """
+    encoder = HASHED if model_name == HASHED.name else _trained(spark, base_dir, model_name)
+    out = _classified(spark, base_dir, encoder, n)
     return sinks.append_scored(out, runtime.run_folder(spark, "scored_staging"))
 
 

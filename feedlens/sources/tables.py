@@ -7,7 +7,7 @@ prunes the rest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,25 +48,40 @@ def read_table(
     Raises ``SchemaMismatchError`` naming the column when the stored type
     differs from the declared one. Only the footer is read for the check.
     """
-    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema.fields}
+    check_schema(path, spark.read.parquet(path).schema, schema)
+    df = spark.read.schema(schema).parquet(path)
+    return df.select(*columns) if columns else df
+
+
+def check_schema(name: str, found: T.StructType, schema: T.StructType) -> None:
+    """Raise ``SchemaMismatchError`` unless ``found`` has every column of ``schema`` with its type."""
+    stored = {f.name: f.dataType for f in found.fields}
     for field in schema.fields:
         if field.name in stored and not _compatible(field.dataType, stored[field.name]):
             raise SchemaMismatchError(
-                f"{path}: column {field.name} is {stored[field.name].simpleString()}, "
+                f"{name}: column {field.name} is {stored[field.name].simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
     missing = [f.name for f in schema.fields if f.name not in stored]
     if missing:
-        raise SchemaMismatchError(f"{path}: missing declared columns {missing}")
-    df = spark.read.schema(schema).parquet(path)
-    return df.select(*columns) if columns else df
+        raise SchemaMismatchError(f"{name}: missing declared columns {missing}")
 
 
 def read_input(
-    spark: SparkSession, base_dir: str, name: str, columns: Sequence[str] | None = None
+    spark: SparkSession, base_dir: str | Mapping[str, DataFrame | str], name: str, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """Read one of the known input tables from ``base_dir`` with its declared schema."""
-    return read_table(spark, table_path(base_dir, name), INPUT_SCHEMAS[name], columns)
+    """Read one of the known input tables with its declared schema.
+
+    ``base_dir`` is the folder of the tables. Where they lie elsewhere, it maps the name of
+    each to a DataFrame, such as one read over JDBC, or to the name of a catalog table.
+    """
+    schema = INPUT_SCHEMAS[name]
+    if isinstance(base_dir, str):
+        return read_table(spark, table_path(base_dir, name), schema, columns)
+    table = base_dir[name]
+    held = spark.table(table) if isinstance(table, str) else table
+    check_schema(name, held.schema, schema)
+    return held.select(*[F.col(c).cast(schema[c].dataType).alias(c) for c in columns or schema.names])
 
 
 ENTRY_COLUMNS = ("entry_id", "feed_id", "hash", "title", "content", "created_at", "changed_at")
