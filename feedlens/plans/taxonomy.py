@@ -12,6 +12,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlens import runtime
 from feedlens.functions.results import parse_reply, topic_label
 from feedlens.functions.text import strip_ws
 from feedlens.operators.encoders import Encoder
@@ -19,6 +20,9 @@ from feedlens.operators.similarity import variant_bands
 from feedlens.plans import classify as cls
 from feedlens.plans.tagging import chosen_replies
 
+#: Topics of frequent sets, over all sets, that are sent to every worker.
+MAX_SENT_PIECES = 1_000_000
+
 # --- rules from generated topics to labels ------------------------------------
 
 
@@ -26,7 +30,8 @@ def tagged_entries(matched: DataFrame, replies: DataFrame) -> DataFrame:
     """``(entry_id, topics, labels)``: each entry with a usable reply, its generated topics and its taxonomy labels, once each."""
     labels = F.concat(*[F.transform(f"{p}_matches", lambda m: m["label"]) for _, p in cls.VARIANTS])
     topics = chosen_replies(replies).select("entry_id", F.array_distinct(parse_reply("text")).alias("topics"))
-    return matched.select("entry_id", F.array_distinct(labels).alias("labels")).join(topics, "entry_id").select("entry_id", "topics", "labels")
+    labelled = matched.select("entry_id", F.array_distinct(labels).alias("labels"))
+    return labelled.join(topics.hint("merge"), "entry_id").select("entry_id", "topics", "labels")
 
 
 def topic_rules(
@@ -38,6 +43,10 @@ def topic_rules(
     whole. Spark's FP-growth finds all such sets. The entries of a set are then found by
     counting how many of its topics each has, and a label is told if ``percent_of_set``
     of them carry it. ``tagged`` is read several times, so it should be a stored table.
+
+    The topics and labels of the entries are joined where they lie, by merging. They take
+    little room in files and much in memory, so Spark would take them for small tables
+    and gather them in the driver.
     """
     n = tagged.count()
     least = max(least_entries, 1)
@@ -47,12 +56,15 @@ def topic_rules(
         empty = "topics array<string>, label string, n_set long, n_both long, confidence double, lift double"
         return tagged.sparkSession.createDataFrame([], empty)
     found = FPGrowth(itemsCol="topics", minSupport=(least - 0.5) / n).fit(tagged.select("topics")).freqItemsets
-    sets = found.select(F.array_sort("items").alias("topics"), F.col("freq").alias("n_set"))
+    runtime.work_dir(tagged.sparkSession)
+    sets = found.select(F.array_sort("items").alias("topics"), F.col("freq").alias("n_set")).checkpoint()
     pieces = sets.select(F.col("topics").alias("set"), F.explode("topics").alias("topic"))
+    # The number of sets depends on the least share of entries, not on how many entries there are.
+    pieces = F.broadcast(pieces) if pieces.count() <= MAX_SENT_PIECES else pieces.hint("merge")
     held = tagged.select("entry_id", F.explode("topics").alias("topic")).join(pieces, "topic").groupBy("entry_id", "set").count()
     whole = held.where(F.col("count") == F.size("set")).select("entry_id", "set")
     labels = tagged.select("entry_id", F.explode("labels").alias("label"))
-    both = whole.join(labels, "entry_id").groupBy(F.col("set").alias("topics"), "label").agg(F.count("*").alias("n_both"))
+    both = whole.join(labels.hint("merge"), "entry_id").groupBy(F.col("set").alias("topics"), "label").agg(F.count("*").alias("n_both"))
     shares = labels.groupBy("label").agg((F.count("*") / n).alias("share"))
     rules = both.join(sets, "topics").where(100 * F.col("n_both") >= percent_of_set * F.col("n_set")).join(shares, "label")
     confidence = F.col("n_both") / F.col("n_set")

@@ -95,3 +95,12 @@ def test_rules_of_the_tables(spark, sf001):
     tagged = taxonomy.tagged_entries(jobs._matched(spark, sf001), read_input(spark, sf001, "model_replies"))
     want = _rules([tuple(r) for r in tagged.collect()], 5, 5, 10)
     assert len(rules) == len(want) > 0
+
+
+def test_rules_gather_no_entries(spark, scratch):
+    rows = [(i, ["a", "b"], ["X"]) for i in range(20)]
+    spark.createDataFrame(rows, "entry_id long, topics array<string>, labels array<string>").write.parquet(f"{scratch}/tagged")
+    rules = taxonomy.topic_rules(spark.read.parquet(f"{scratch}/tagged"))
+    joins = [line for line in rules._jdf.queryExecution().executedPlan().toString().splitlines() if "BroadcastHashJoin" in line]
+    assert not [line for line in joins if "entry_id" in line or "BuildLeft" in line]
+    assert {(tuple(r.topics), r.n_both) for r in rules.collect()} == {(("a",), 20), (("b",), 20), (("a", "b"), 20)}
