@@ -171,3 +171,21 @@ def test_a_run_gets_few_files_from_many_tasks(spark, scratch):
     vault.append_new("hub_content", rows)
     assert vault.read("hub_content").count() == 4000
     assert len(vault.read("hub_content").inputFiles()) <= 4
+
+
+def test_files_do_not_multiply_with_runs(spark, scratch):
+    vault = v.Vault(spark, f"{scratch}/vault").create()
+    rows = [(run, 1, f"T{run}", "OpenAI", '["AI"]', D1) for run in range(60)]
+    jobs.load_general(spark, vault, spark.createDataFrame(rows, GENERAL_STAGING))
+    assert vault.read("hub_content").count() == 60
+    assert len(vault.read("hub_content").inputFiles()) <= 8
+
+
+def test_a_table_with_a_folder_for_each_run_is_loaded_on(spark, scratch):
+    one, other = (v.Vault(spark, f"{scratch}/{name}").create() for name in ("one", "other"))
+    rows = [(run, 1, "T", "OpenAI", '["AI"]', D1) for run in range(4)]
+    jobs.load_general(spark, one, spark.createDataFrame(rows[:2], GENERAL_STAGING))
+    one.read("hub_content").write.mode("append").partitionBy("run_id").parquet(other.path("hub_content"))
+    for _ in range(2):
+        jobs.load_general(spark, other, spark.createDataFrame(rows, GENERAL_STAGING))
+    assert sorted(r.run_id for r in other.read("hub_content").collect()) == [0, 1, 2, 3]
