@@ -29,6 +29,11 @@ from pyspark.sql import types as T
 #: Largest table of token vectors, in bytes, that is sent to the workers.
 MAX_WEIGHT_BYTES = 512 * 1024 * 1024
 
+#: Vector components that a worker holds at once (one text's at least).
+SLICE_COMPONENTS = 500_000
+#: Tokens whose buckets a worker remembers.
+MAX_KNOWN_TOKENS = 100_000
+
 RETRIEVAL_INSTRUCTION = "Represent the query for retrieval: "
 
 
@@ -68,7 +73,7 @@ class HashedBagOfWords(Encoder):
         if b is None:
             digest = hashlib.md5(token.encode("utf-8")).digest()
             b = int.from_bytes(digest[:4], "big") % self.buckets
-            if len(_TOKEN_BUCKETS) > 2_000_000:
+            if len(_TOKEN_BUCKETS) >= MAX_KNOWN_TOKENS:
                 _TOKEN_BUCKETS.clear()
             _TOKEN_BUCKETS[key] = b
         return b
@@ -223,13 +228,18 @@ def token_vectors(weights: DataFrame, name: str, instruction: str = "", max_byte
 
 
 def embed_udf(encoder: Encoder):
-    """Arrow-batched pandas UDF: text -> ``array<float>`` vector of ``encoder``."""
+    """Arrow-batched pandas UDF: text -> ``array<float>`` vector of ``encoder``.
+
+    Vectors are much larger than texts, so they return to Spark a slice of a batch at a time.
+    """
+    rows = max(1, SLICE_COMPONENTS // encoder.dim)
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            matrix = encoder.encode([t if isinstance(t, str) else "" for t in texts])
-            yield pd.Series(list(matrix))
+            for start in range(0, len(texts), rows):
+                matrix = encoder.encode([t if isinstance(t, str) else "" for t in texts.iloc[start : start + rows]])
+                yield pd.Series(list(matrix))
 
     return embed
 

@@ -5,11 +5,12 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from feedlens import jobs
-from feedlens.operators.encoders import HashedBagOfWords, SeededRandom, embedding
+from feedlens.operators.encoders import SLICE_COMPONENTS, HashedBagOfWords, SeededRandom, embed_udf, embedding
 
 
 def bucket(token: str) -> int:
@@ -65,3 +66,11 @@ def test_flat_text_matches_wide_results(spark, sf0001):
         assert r.related_topic_with_title == expected
         scores = [float(x) for x in r.prediction_score_title_content.split(", ")] if r.prediction_score_title_content else []
         assert scores == pytest.approx(w.prediction_score_title_content, rel=0, abs=0)
+
+
+def test_vectors_return_in_slices():
+    encoder = SeededRandom()
+    texts = pd.Series([f"text {i}" for i in range(1000)])
+    slices = list(embed_udf(encoder).func(iter([texts])))
+    assert max(map(len, slices)) * encoder.dim <= SLICE_COMPONENTS
+    assert np.array_equal(np.stack([v for part in slices for v in part]), encoder.encode(texts.tolist()))
