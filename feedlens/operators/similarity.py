@@ -28,7 +28,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
-from pyspark import SparkFiles
+from pyspark import Broadcast, SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -42,11 +42,17 @@ MAX_TAXONOMY_BYTES = 512 * 1024 * 1024
 BLOCK_TEXTS = 10_000
 #: Scores that a worker holds at once (one text's scores at least).
 SLICE_SCORES = 1_000_000
+#: Texts whose results a worker holds at once, unless the taxonomy is read in blocks.
+RESULT_TEXTS = 500
 
 
 class Topics:
     """Topic ids, labels and vectors in the order of the ids."""
 
+    @property
+    def texts_at_once(self) -> int:
+        return RESULT_TEXTS
+
     def __init__(self, table: pa.Table):
         self.ids, labels = table["id"].to_numpy(), table["label"].to_pylist()
         vectors = table["vector"].combine_chunks()
@@ -116,6 +122,10 @@ class TopicFiles:
         self.files = files
         self.block_topics = block_topics
 
+    @property
+    def texts_at_once(self) -> int:
+        return BLOCK_TEXTS
+
     def blocks(self) -> Iterator[Topics]:
         for name in self.files:
             with pq.ParquetFile(SparkFiles.get(name)) as file:
@@ -259,6 +269,11 @@ def _frame(rows: Iterable[tuple], names: Sequence[str]) -> pd.DataFrame:
     return pd.DataFrame({name: pd.Series(list(values), dtype=object) for name, values in zip(names, columns)})
 
 
+def _parts(batch: pd.Series, rows: int) -> Iterator[pd.Series]:
+    """``batch`` in parts of ``rows``, so that the results of one part at a time are held."""
+    return (batch.iloc[start : start + rows] for start in range(0, len(batch), rows))
+
+
 def vector_bands(matrix: TopicMatrix, vector: str, percent: float) -> Column:
     """The band of a vector column, a struct of ``TopicMatrix.band_type``."""
     topics, fields = matrix.broadcast, matrix.band_type()
@@ -266,14 +281,16 @@ def vector_bands(matrix: TopicMatrix, vector: str, percent: float) -> Column:
 
     @F.pandas_udf(T.StructType(fields))
     def bands(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        for vectors in batches:
-            yield _frame(topics.value.bands(topics.value.slices(list(vectors), list), percent), names)
+        for batch in batches:
+            for vectors in _parts(batch, topics.value.texts_at_once):
+                yield _frame(topics.value.bands(topics.value.slices(list(vectors), list), percent), names)
 
     return bands(F.col(vector))
 
 
 def _per_variant(
-    encoder: Encoder, fields: list[T.StructField], measure: Callable[[Callable], Iterable[tuple]], title: Column, content: Column
+    topics: Broadcast, encoder: Encoder, fields: list[T.StructField], measure: Callable[[Callable], Iterable[tuple]],
+    title: Column, content: Column,
 ) -> Column:
     """``fields`` for the title (``t_``), the content (``c_``) and both together (``tc_``), in one pass.
 
@@ -284,16 +301,17 @@ def _per_variant(
 
     @F.pandas_udf(kind)
     def score(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for titles, contents in batches:
+        parts = (pair for batch in batches for pair in zip(*(_parts(texts, topics.value.texts_at_once) for texts in batch)))
+        for titles, contents in parts:
             t, c = titles.fillna("").tolist(), contents.fillna("").tolist()
             filled = [i for i, text in enumerate(c) if text]
-            parts = [_frame(measure(t, encoder.encode), names).add_prefix("t_")]
+            frames = [_frame(measure(t, encoder.encode), names).add_prefix("t_")]
             for prefix, texts in (("c_", [c[i] for i in filled]), ("tc_", [t[i] + c[i] for i in filled])):
                 rows = [(None,) * len(names)] * len(t)
                 for i, values in zip(filled, measure(texts, encoder.encode)):
                     rows[i] = values
-                parts.append(_frame(rows, names).add_prefix(prefix))
-            yield pd.concat(parts, axis=1)
+                frames.append(_frame(rows, names).add_prefix(prefix))
+            yield pd.concat(frames, axis=1)
 
     return score(title, content)
 
@@ -305,7 +323,7 @@ def variant_bands(matrix: TopicMatrix, encoder: Encoder, title: Column, content:
     def measure(texts, encode):
         return topics.value.bands(topics.value.slices(texts, encode), percent)
 
-    return _per_variant(encoder, matrix.band_type(), measure, title, content)
+    return _per_variant(topics, encoder, matrix.band_type(), measure, title, content)
 
 
 def variant_label_counts(
@@ -318,7 +336,7 @@ def variant_label_counts(
     def measure(texts, encode):
         return topics.value.label_counts(topics.value.slices(texts, encode), percents)
 
-    return _per_variant(encoder, fields, measure, title, content)
+    return _per_variant(topics, encoder, fields, measure, title, content)
 
 
 def pair_scores(texts: DataFrame, matrix: TopicMatrix, id_col: str, vector_col: str, percent: float) -> DataFrame:

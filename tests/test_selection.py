@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlens.operators import similarity
 from feedlens.operators.similarity import (
+    RESULT_TEXTS,
     SLICE_SCORES,
     pair_scores,
     topic_matrix,
@@ -162,3 +164,12 @@ def test_taxonomy_read_in_blocks_gives_the_same_results(spark):
     whole = topic_matrix(spark, topics)
     assert not whole.in_files
     assert results(in_blocks) == results(whole)
+
+
+def test_bands_return_for_a_bounded_number_of_texts(spark):
+    topics = spark.createDataFrame([(1, "a", [1.0, 0.0]), (2, "b", [0.0, 1.0])], TOPIC_SCHEMA)
+    held = topic_matrix(spark, topics).broadcast.value
+    batch = pd.Series([[1.0, float(i)] for i in range(2 * RESULT_TEXTS + 1)])
+    parts = list(similarity._parts(batch, held.texts_at_once))
+    assert [len(part) for part in parts] == [RESULT_TEXTS, RESULT_TEXTS, 1]
+    assert pd.concat(parts).equals(batch)
