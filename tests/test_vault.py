@@ -189,3 +189,17 @@ def test_a_table_with_a_folder_for_each_run_is_loaded_on(spark, scratch):
     for _ in range(2):
         jobs.load_general(spark, other, spark.createDataFrame(rows, GENERAL_STAGING))
     assert sorted(r.run_id for r in other.read("hub_content").collect()) == [0, 1, 2, 3]
+
+
+def test_run_records_share_files(spark, scratch):
+    vault = v.Vault(spark, f"{scratch}/vault").create()
+    jobs.load_general(spark, vault, spark.createDataFrame([(n, 1, "T", "OpenAI", '["AI"]', D1) for n in range(60)], GENERAL_STAGING))
+    records = spark.range(60).selectExpr(
+        "id AS run_id", "'load' AS hub_job_name", "date'2026-03-01' AS run_date_time", "'success' AS status", "1 AS attempts")
+    loaded = vault.read("link_classified_content").withColumn("model_name", F.lit("OpenAI"))
+    for _ in range(2):
+        v.record_jobs(vault, records, loaded, dt.datetime(2026, 3, 1), "u")
+    for table in ("hub_job", "sat_job_job_detail", "link_classified_content_job"):
+        assert vault.read(table).count() == 60
+        assert len(vault.read(table).inputFiles()) <= 16
+    assert v.check_constraints(vault).where("violations > 0").count() == 0
