@@ -294,7 +294,9 @@ def _per_variant(
 ) -> Column:
     """``fields`` for the title (``t_``), the content (``c_``) and both together (``tc_``), in one pass.
 
-    Those of the content and of both are null where the content is ''.
+    Those of the content and of both are null where the content is ''. Spark copies an
+    expression into the filters on its result, and would score every text once more there.
+    It copies none that is marked as nondeterministic.
     """
     names = [f.name for f in fields]
     kind = T.StructType([T.StructField(p + f.name, f.dataType) for p in ("t_", "c_", "tc_") for f in fields])
@@ -313,7 +315,7 @@ def _per_variant(
                 frames.append(_frame(rows, names).add_prefix(prefix))
             yield pd.concat(frames, axis=1)
 
-    return score(title, content)
+    return score.asNondeterministic()(title, content)
 
 
 def variant_bands(matrix: TopicMatrix, encoder: Encoder, title: Column, content: Column, percent: float) -> Column:

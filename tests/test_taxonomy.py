@@ -55,6 +55,17 @@ def test_only_open_entries_are_scored_again(spark, drop, add):
     assert _long(changed.select("entry_id", F.inline("changes"))) == {k: v for k, v in new.items() if v != old[k]}
 
 
+def test_a_filter_on_results_scores_no_text_again(spark, capsys):
+    topics = spark.createDataFrame([(1, "alpha"), (2, "beta")], "topic_id long, topic string")
+    texts = spark.createDataFrame([(1, "alpha", "beta"), (2, "none", "")], "entry_id long, title_text string, content_text string")
+    matched = cls.match_variants(texts, cls.taxonomy_matrix(topics, cls.HASHED), cls.HASHED, 10)
+    found = matched.where(F.size("t_matches") > 0)
+    assert [r.entry_id for r in found.collect()] == [1]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_adopted_topics_are_frequent_and_new(spark):
     replies = [(i, i, "AI , Data." if i % 2 else "ai, a:b, , Sports") for i in range(200)] + [(300, 300, "once"), (301, 301, "rare, rare"), (302, 302, None)]
     table = spark.createDataFrame(
