@@ -6,6 +6,7 @@ import random
 import re
 import time
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -48,6 +49,13 @@ def test_clean_html_column_matches_value(spark):
     assert got == [clean_html_value(v) for v in values]
 
 
+def test_a_batch_is_cleaned_as_it_lies_in_arrow():
+    values = ["<b>x</b> &amp; y", None, "plain \u6771\u4eac"] * 400
+    cleaned = clean_html.func(pa.array(values))
+    assert cleaned.to_pylist() == [clean_html_value(v) for v in values]
+    assert clean_html.func(pa.array([], pa.string())).to_pylist() == []
+
+
 def test_text_variants(spark):
     rows = [(1, "A & B", "xy"), (2, "T", ""), (3, "", "x")]
     df = spark.createDataFrame(rows, "entry_id bigint, title_text string, content_text string")
