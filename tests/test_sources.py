@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlens import jobs
-from feedlens.sources.tables import SchemaMismatchError, read_input
+from feedlens.sources.tables import CONTENTS_PER_PARTITION, SchemaMismatchError, read_entries, read_input
 
 
 def test_tables_may_lie_in_the_catalog_or_come_as_dataframes(spark, sf0001):
@@ -29,3 +29,13 @@ def test_a_column_of_another_type_is_refused(spark, sf0001):
         read_input(spark, {"taxonomy_topics": topics.withColumn("topic_id", F.col("topic_id").cast("string"))}, "taxonomy_topics")
     with pytest.raises(SchemaMismatchError, match="missing"):
         read_input(spark, {"taxonomy_topics": topics.drop("topic")}, "taxonomy_topics")
+
+
+def test_partitions_of_entries_do_not_grow_with_the_table(spark, sf0001):
+    # Entries made up for the test.
+    n = 20 * CONTENTS_PER_PARTITION
+    entry = read_input(spark, sf0001, "feed_entries").limit(1)
+    exports = spark.range(n).crossJoin(F.broadcast(entry.drop("entry_id"))).withColumnRenamed("id", "entry_id")
+    read = read_entries(spark, {"feed_entries": exports}, ("entry_id", "content"))
+    sizes = [r["count"] for r in read.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == n and max(sizes) < 1.5 * CONTENTS_PER_PARTITION
