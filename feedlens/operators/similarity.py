@@ -40,6 +40,8 @@ from feedlens.operators.encoders import Encoder
 MAX_TAXONOMY_BYTES = 512 * 1024 * 1024
 #: Texts that go through the blocks of a large taxonomy together.
 BLOCK_TEXTS = 10_000
+#: Topic vectors that are widened to float64 at once.
+WIDENED_TOPICS = 1_024
 #: Scores that a worker holds at once (one text's scores at least).
 SLICE_SCORES = 1_000_000
 #: Texts whose results a worker holds at once, unless the taxonomy is read in blocks.
@@ -67,8 +69,8 @@ class Topics:
         for width in np.unique(widths[widths > 0]).tolist():
             positions = np.flatnonzero(widths == width)
             values = vectors.take(pa.array(positions)).flatten().to_numpy(zero_copy_only=False)
-            distinct, which = np.unique(values.astype(np.float64).reshape(-1, width), axis=0, return_inverse=True)
-            self.groups.append((width, positions, which.reshape(-1), distinct, _lengths(distinct)))
+            distinct, which = np.unique(values.reshape(-1, width), axis=0, return_inverse=True)
+            self.groups.append((width, positions, which.reshape(-1), distinct, _lengths(distinct.astype(np.float64))))
 
     def scores(self, vectors: Sequence) -> np.ndarray:
         """One row for each vector with its score for every topic, NaN where there is none."""
@@ -78,9 +80,11 @@ class Topics:
             rows = np.flatnonzero(widths == width)
             if rows.size:
                 x = np.stack([np.asarray(vectors[i], dtype=np.float64) for i in rows])
-                norms = _lengths(x)[:, None] * topic_lengths
-                norms[norms == 0] = np.nan
-                out[np.ix_(rows, positions)] = (x @ topics.T / norms)[:, which]
+                # One text at a time, as each further matrix of this size would take as much room as the scores.
+                for row, products, length in zip(rows, _products(x, topics), _lengths(x)):
+                    norms = length * topic_lengths
+                    norms[norms == 0] = np.nan
+                    out[row, positions] = (products / norms)[which]
         return out
 
     def slices(self, items: Sequence, encode: Callable[[Sequence], Sequence]) -> Iterator[np.ndarray]:
@@ -188,6 +192,15 @@ def _best_of_labels(
     return best, np.searchsorted(text[best], np.arange(1, n_texts))
 
 
+def _products(x: np.ndarray, topics: np.ndarray) -> np.ndarray:
+    """``x @ topics.T`` in float64. Every worker keeps the topics in their stored type and widens a part of them at a time."""
+    out = np.empty((len(x), len(topics)))
+    for start in range(0, len(topics), WIDENED_TOPICS):
+        part = slice(start, start + WIDENED_TOPICS)
+        out[:, part] = x @ topics[part].astype(np.float64).T
+    return out
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
 

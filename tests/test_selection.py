@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -173,3 +176,18 @@ def test_bands_return_for_a_bounded_number_of_texts(spark):
     parts = list(similarity._parts(batch, held.texts_at_once))
     assert [len(part) for part in parts] == [RESULT_TEXTS, RESULT_TEXTS, 1]
     assert pd.concat(parts).equals(batch)
+
+
+def test_scoring_takes_little_more_room_than_the_scores():
+    r = np.random.default_rng(0)
+    vectors = r.integers(0, 5, (5_000, 8)).astype(np.float32)
+    topics = pa.table({"id": range(5_000), "label": ["x"] * 5_000, "vector": list(vectors)})
+    held, texts = similarity.Topics(topics), r.integers(1, 5, (200, 8)).astype(np.float32)
+    tracemalloc.start()
+    scores = held.scores(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2.5 * scores.nbytes
+    x, y = texts.astype(np.float64), vectors.astype(np.float64)
+    lengths = np.sqrt((x**2).sum(1))[:, None] * np.sqrt((y**2).sum(1))
+    assert np.array_equal(scores, x @ y.T / np.where(lengths == 0, np.nan, lengths), equal_nan=True)
