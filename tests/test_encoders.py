@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 
 import numpy as np
 import pandas as pd
@@ -74,3 +75,12 @@ def test_vectors_return_in_slices():
     slices = list(embed_udf(encoder).func(iter([texts])))
     assert max(map(len, slices)) * encoder.dim <= SLICE_COMPONENTS
     assert np.array_equal(np.stack([v for part in slices for v in part]), encoder.encode(texts.tolist()))
+
+
+@pytest.mark.parametrize("job", [jobs.embed_texts_hashed, jobs.classify_entries_long])
+def test_no_task_cleans_and_encodes(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    steps = [re.search(r"clean_html\(|embed\(|score\(|Repartition ", line) for line in plan if "EvalPython" in line or "Repartition " in line]
+    steps = [step.group() for step in steps if step]
+    cleaning = steps.index("clean_html(")
+    assert steps[cleaning - 1] == "Repartition " and steps[cleaning - 2] in ("embed(", "score(")
